@@ -246,6 +246,221 @@ SELECT p.criteria, p.quotes, p.groups, coalesce(k.kept, 0) AS kept,
        coalesce(k.kept, 0) / p.groups AS pairing_rate, coalesce(k.positive, 0) AS positive
 FROM per_code p LEFT JOIN kept k ON k.criteria IS NOT DISTINCT FROM p.criteria"""
 
+# Latest quotes restricted to two positive prices, one row per outcome position.
+TWO_WAY_OUTCOMES_CTE = """
+two_way AS (
+  SELECT * FROM latest_flat
+  WHERE criteria IS NOT NULL AND len(odds) = 2
+    AND len(list_filter(odds, lambda v: v IS NULL OR v <= 0)) = 0
+),
+outcomes AS (
+  SELECT participant1, participant2, criteria, line, source, 1 AS outcome, odds[1] AS price FROM two_way
+  UNION ALL
+  SELECT participant1, participant2, criteria, line, source, 2, odds[2] FROM two_way
+),
+best AS (
+  SELECT participant1, participant2, criteria, line, outcome,
+         max(price) AS best_price,
+         arg_min(source, struct_pack(p := -price, s := source)) AS best_source,
+         count(DISTINCT source) AS books, count(*) AS quotes
+  FROM outcomes GROUP BY ALL
+)"""
+
+BEST_PRICE_PER_OUTCOME_SQL = "WITH " + QUOTES_CTE + "," + LATEST_CTE + "," + TWO_WAY_OUTCOMES_CTE + """
+SELECT participant1, participant2, criteria, line, outcome, best_price, best_source, books, quotes
+FROM best"""
+
+ALIGNED_CTE = """
+aligned AS (
+  SELECT participant1, participant2, criteria, line,
+         max(best_price) FILTER (WHERE outcome = 1) AS price1,
+         max(best_source) FILTER (WHERE outcome = 1) AS source1,
+         max(best_price) FILTER (WHERE outcome = 2) AS price2,
+         max(best_source) FILTER (WHERE outcome = 2) AS source2,
+         max(books) AS books
+  FROM best GROUP BY ALL
+),
+aligned_scored AS (
+  SELECT participant1, participant2, criteria, line, price1, source1, price2, source2,
+         1.0 / price1 + 1.0 / price2 AS implied,
+         100.0 * (1.0 - (1.0 / price1 + 1.0 / price2)) AS margin,
+         100.0 * (1.0 / (1.0 / price1 + 1.0 / price2) - 1.0) AS roi
+  FROM aligned WHERE books >= 2
+)"""
+
+ALIGNED_ARBITRAGE_SQL = ("WITH " + QUOTES_CTE + "," + LATEST_CTE + "," + TWO_WAY_OUTCOMES_CTE + ","
+                         + ALIGNED_CTE + """
+SELECT * FROM aligned_scored""")
+
+ARBITRAGE_STAKES_SQL = ("WITH " + QUOTES_CTE + "," + LATEST_CTE + "," + TWO_WAY_OUTCOMES_CTE + ","
+                        + ALIGNED_CTE + """
+SELECT participant1, participant2, criteria, line,
+       source1, 100.0 * (1.0 / price1) / implied AS stake1,
+       source2, 100.0 * (1.0 / price2) / implied AS stake2,
+       100.0 / implied AS payout, 100.0 / implied - 100.0 AS profit
+FROM aligned_scored WHERE implied < 1""")
+
+BEST_PRICE_SHARE_SQL = "WITH " + QUOTES_CTE + "," + LATEST_CTE + "," + TWO_WAY_OUTCOMES_CTE + """,
+quoting AS (SELECT DISTINCT participant1, participant2, criteria, line, outcome, source FROM outcomes)
+SELECT q.criteria, q.source, count(*) AS contested,
+       count(*) FILTER (WHERE q.source = b.best_source) AS wins,
+       count(*) FILTER (WHERE q.source = b.best_source) / count(*) AS share
+FROM quoting q JOIN best b
+  ON q.participant1 IS NOT DISTINCT FROM b.participant1 AND q.participant2 IS NOT DISTINCT FROM b.participant2
+ AND q.criteria = b.criteria AND q.line IS NOT DISTINCT FROM b.line AND q.outcome = b.outcome
+WHERE b.books >= 2
+GROUP BY q.criteria, q.source"""
+
+BOOKMAKER_OVERROUND_SQL = "WITH " + QUOTES_CTE + "," + LATEST_CTE + """,
+q AS (SELECT source, criteria, 1.0 / odds[1] + 1.0 / odds[2] - 1.0 AS o FROM latest_flat
+      WHERE len(odds) = 2 AND len(list_filter(odds, lambda v: v IS NULL OR v <= 0)) = 0)
+SELECT source, criteria, count(*) AS quotes, avg(o) AS avg_overround, min(o) AS min_overround,
+       max(o) AS max_overround
+FROM q GROUP BY source, criteria"""
+
+OVERROUND_DAILY_SQL = "WITH " + QUOTES_CTE + """,
+crawls AS (SELECT DISTINCT source, matchId, betId, captured_at, odds FROM quotes),
+q AS (SELECT source, CAST(timezone('UTC', captured_at) AS DATE) AS day,
+             1.0 / odds[1] + 1.0 / odds[2] - 1.0 AS o FROM crawls
+      WHERE len(odds) = 2 AND len(list_filter(odds, lambda v: v IS NULL OR v <= 0)) = 0)
+SELECT source, day, count(*) AS quotes, avg(o) AS avg_overround FROM q GROUP BY source, day"""
+
+PAIRS_CTE = QUOTES_CTE + "," + LINKS_CTE + "," + pairing_sql("SELECT * FROM quotes", MATCH_KEY)
+
+TWO_WAY_PAIRS = """
+two_way_pairs AS (
+  SELECT *, grouped_odds[1] AS a, grouped_odds[2] AS b FROM pairs
+  WHERE len(grouped_odds[1]) = 2 AND len(grouped_odds[2]) = 2
+    AND len(list_filter(grouped_odds[1], lambda v: v IS NULL OR v <= 0)) = 0
+    AND len(list_filter(grouped_odds[2], lambda v: v IS NULL OR v <= 0)) = 0
+)"""
+
+PRICE_GAP_BY_MARKET_SQL = "WITH " + PAIRS_CTE + "," + TWO_WAY_PAIRS + """
+SELECT criteria, count(*) AS pairs,
+       avg((abs(1.0 / a[1] - 1.0 / b[1]) + abs(1.0 / a[2] - 1.0 / b[2])) / 2.0) AS avg_gap,
+       max((abs(1.0 / a[1] - 1.0 / b[1]) + abs(1.0 / a[2] - 1.0 / b[2])) / 2.0) AS max_gap
+FROM two_way_pairs GROUP BY criteria"""
+
+FAVOURITE_DISAGREEMENT_SQL = "WITH " + PAIRS_CTE + "," + TWO_WAY_PAIRS + """,
+fav AS (
+  SELECT *, CASE WHEN a[1] < a[2] THEN 1 WHEN a[2] < a[1] THEN 2 END AS fav_first,
+            CASE WHEN b[1] < b[2] THEN 1 WHEN b[2] < b[1] THEN 2 END AS fav_second
+  FROM two_way_pairs
+)
+SELECT participant1, participant2, line, criteria, fav_first, fav_second, arbitrage,
+       100.0 * (1.0 - (1.0 / greatest(a[1], b[1]) + 1.0 / greatest(a[2], b[2]))) AS aligned_margin
+FROM fav WHERE fav_first IS NOT NULL AND fav_second IS NOT NULL AND fav_first <> fav_second"""
+
+TOP_OPPORTUNITIES_PER_MARKET_SQL = "WITH " + PAIRS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY criteria ORDER BY arbitrage DESC,
+             participant1 ASC NULLS FIRST, participant2 ASC NULLS FIRST, line ASC NULLS FIRST) AS rank
+  FROM pairs WHERE arbitrage IS NOT NULL
+)
+SELECT criteria, CAST(rank AS INTEGER) AS rank, participant1, participant2, line, sources, matchIds,
+       grouped_odds, arbitrage
+FROM ranked WHERE rank <= 3"""
+
+CRAWLS_CTE = """
+crawls AS (
+  SELECT source, matchId, betId, captured_at, min(odds) AS odds
+  FROM quotes GROUP BY source, matchId, betId, captured_at
+),
+seq AS (
+  SELECT *, lag(odds) OVER w AS prev_odds, row_number() OVER w AS rn
+  FROM crawls WINDOW w AS (PARTITION BY source, matchId, betId ORDER BY captured_at)
+)"""
+
+ODDS_MOVEMENT_SQL = "WITH " + QUOTES_CTE + "," + CRAWLS_CTE + """
+SELECT source, matchId, betId, count(*) AS crawls, min(captured_at) AS first_captured,
+       max(captured_at) AS last_captured, arg_min(odds, captured_at) AS first_odds,
+       arg_max(odds, captured_at) AS last_odds,
+       count(*) FILTER (WHERE rn > 1 AND odds IS DISTINCT FROM prev_odds) AS changes
+FROM seq GROUP BY source, matchId, betId"""
+
+STEAM_MOVES_SQL = "WITH " + QUOTES_CTE + "," + CRAWLS_CTE + """,
+pos AS (
+  SELECT source, matchId, betId, captured_at, 1 AS outcome, prev_odds[1] AS prev_price, odds[1] AS price FROM seq
+  UNION ALL
+  SELECT source, matchId, betId, captured_at, 2, prev_odds[2], odds[2] FROM seq
+)
+SELECT source, matchId, betId, captured_at, outcome, prev_price, price, price / prev_price - 1.0 AS change
+FROM pos WHERE prev_price > 0 AND price > 0 AND price / prev_price - 1.0 <= -0.1"""
+
+ODDS_HISTORY_SCD_SQL = "WITH " + QUOTES_CTE + "," + CRAWLS_CTE + """,
+marked AS (
+  SELECT *, sum(CASE WHEN rn = 1 OR odds IS DISTINCT FROM prev_odds THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source, matchId, betId ORDER BY captured_at
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM seq
+),
+versions AS (
+  SELECT source, matchId, betId, version, min(captured_at) AS valid_from, count(*) AS crawls,
+         arg_min(odds, captured_at) AS odds
+  FROM marked GROUP BY ALL
+)
+SELECT source, matchId, betId, valid_from,
+       lead(valid_from) OVER (PARTITION BY source, matchId, betId ORDER BY version) AS valid_to,
+       odds, crawls
+FROM versions"""
+
+KICKOFF_CHANGES_SQL = "WITH " + OFFERS_CTE + """,
+per_value AS (
+  SELECT source, matchId, startDate, min(captured_at) AS first_cap, max(captured_at) AS last_cap
+  FROM offers WHERE startDate IS NOT NULL GROUP BY ALL
+),
+per_fixture AS (
+  SELECT source, matchId, count(*) AS n,
+         list(startDate ORDER BY first_cap, startDate) AS start_dates,
+         arg_min(startDate, struct_pack(c := first_cap, s := startDate)) AS first_start,
+         max(last_cap) AS max_last
+  FROM per_value GROUP BY source, matchId
+)
+SELECT f.source, f.matchId, f.start_dates, f.first_start,
+       (SELECT min(v.startDate) FROM per_value v
+         WHERE v.source = f.source AND v.matchId = f.matchId AND v.last_cap = f.max_last) AS last_start
+FROM per_fixture f WHERE n > 1"""
+
+UNMAPPED_LABEL_REPORT_SQL = "WITH " + QUOTES_CTE + """,
+near AS (
+  SELECT source, lower(regexp_replace(trim(label), ' +', ' ', 'g')) AS loose, min(label) AS near_alias
+  FROM market_aliases GROUP BY ALL
+),
+unmapped AS (
+  SELECT source, label, count(*) AS offers, count(DISTINCT matchId) AS fixtures
+  FROM quotes WHERE label IS NOT NULL AND criteria IS NULL GROUP BY source, label
+)
+SELECT u.source, u.label, u.offers, u.fixtures, n.near_alias
+FROM unmapped u LEFT JOIN near n
+  ON n.source = u.source AND n.loose = lower(regexp_replace(trim(u.label), ' +', ' ', 'g'))"""
+
+LINE_NUMBER_CTE = """
+numbered AS (
+  SELECT source, matchId, criteria, betId,
+         CAST(string_split(line[2:-2], ', ')[1] AS DOUBLE) AS number
+  FROM quotes
+  WHERE criteria IS NOT NULL AND line LIKE '[%]'
+    AND len(list_filter(string_split(line[2:-2], ', '),
+            lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))) = 0
+)"""
+
+LINE_LADDER_SQL = "WITH " + QUOTES_CTE + "," + LINE_NUMBER_CTE + """
+SELECT source, matchId, criteria, list_sort(list(DISTINCT number)) AS lines,
+       count(DISTINCT betId) AS offers
+FROM numbered GROUP BY source, matchId, criteria"""
+
+FIXTURE_CATALOG_SQL = "WITH " + OFFERS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, matchId ORDER BY captured_at DESC, betId ASC) AS rn,
+         min(captured_at) OVER (PARTITION BY source, matchId) AS first_seen,
+         max(captured_at) OVER (PARTITION BY source, matchId) AS last_seen
+  FROM offers
+),
+counts AS (SELECT source, matchId, count(DISTINCT betId) AS offers FROM offers GROUP BY ALL)
+SELECT r.source, r.matchId, r.matchName, r.participant1, r.participant2, r.startDate, r.competition,
+       r.region, r.first_seen, r.last_seen, c.offers
+FROM ranked r JOIN counts c USING (source, matchId) WHERE r.rn = 1"""
+
 REFERENCE_SQL = {
     "normalise_book_a": NORMALISE_BOOK_A_SQL,
     "normalise_book_b": NORMALISE_BOOK_B_SQL,
@@ -263,4 +478,20 @@ REFERENCE_SQL = {
     "market_depth_per_fixture": MARKET_DEPTH_PER_FIXTURE_SQL,
     "margin_distribution": MARGIN_DISTRIBUTION_SQL,
     "criteria_pairing_rate": CRITERIA_PAIRING_RATE_SQL,
+    "best_price_per_outcome": BEST_PRICE_PER_OUTCOME_SQL,
+    "aligned_arbitrage": ALIGNED_ARBITRAGE_SQL,
+    "arbitrage_stakes": ARBITRAGE_STAKES_SQL,
+    "best_price_share": BEST_PRICE_SHARE_SQL,
+    "bookmaker_overround": BOOKMAKER_OVERROUND_SQL,
+    "overround_daily": OVERROUND_DAILY_SQL,
+    "price_gap_by_market": PRICE_GAP_BY_MARKET_SQL,
+    "favourite_disagreement": FAVOURITE_DISAGREEMENT_SQL,
+    "top_opportunities_per_market": TOP_OPPORTUNITIES_PER_MARKET_SQL,
+    "odds_movement": ODDS_MOVEMENT_SQL,
+    "steam_moves": STEAM_MOVES_SQL,
+    "odds_history_scd": ODDS_HISTORY_SCD_SQL,
+    "kickoff_changes": KICKOFF_CHANGES_SQL,
+    "unmapped_label_report": UNMAPPED_LABEL_REPORT_SQL,
+    "line_ladder": LINE_LADDER_SQL,
+    "fixture_catalog": FIXTURE_CATALOG_SQL,
 }
