@@ -44,3 +44,4 @@ def api_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "events")
+
