@@ -15,8 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsflow.operators import history, pricing, reports
-from oddsflow.operators.matching import find_opportunities, group_quotes, mapped_only
+from oddsflow.operators import approx, history, persistence, pricing, reports, teams
+from oddsflow.operators.matching import (
+    OPPORTUNITY_COLUMNS,
+    find_opportunities,
+    group_quotes,
+    mapped_only,
+    rank_order,
+)
 from oddsflow.operators.normalise import (
     EVENT_QUOTE_COLUMNS,
     EVENT_SOURCE,
@@ -325,3 +331,67 @@ def fixture_coverage_by_competition(spark: SparkSession, tables_dir: str) -> Dat
 def cross_book_fixture_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cross_book_fixture_overlap(offers(spark, tables_dir))
 
+# --- estimates, team resolution, persistence ----------------------------------------------
+
+def approx_fixtures_per_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct fixtures per bookmaker and competition, estimated in one pass."""
+    return approx.approx_fixtures_per_group(offers(spark, tables_dir), ["source", "competition"])
+
+
+def approx_busiest_teams(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Teams in at least ``share`` of their bookmaker's appearances."""
+    return approx.busiest_teams(offers(spark, tables_dir), share)
+
+
+def team_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bookmaker spelling of a team with its resolved cluster."""
+    return teams.team_clusters(offers(spark, tables_dir))
+
+
+def clustered_team_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship pairing keyed by resolved team clusters instead of exact names."""
+    clusters = teams.team_clusters(offers(spark, tables_dir))
+    q = teams.with_team_clusters(quotes(spark, tables_dir), clusters)
+    return find_opportunities(q, T.bookmakers(spark, tables_dir),
+                              key=["team1", "team2", "line", "criteria"])
+
+
+def opportunity_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spell of positive margin per paired market: when it opened, closed, how long."""
+    return persistence.positive_spells(quotes(spark, tables_dir))
+
+
+# --- snapshot history ---------------------------------------------------------------------------
+
+def landed_cutoffs(spark: SparkSession, tables_dir: str, runs: int = 3) -> list[dt.datetime]:
+    """``runs`` run times splitting the offers' arrival span evenly; the last is the latest arrival."""
+    spans = [t.agg(F.min(F.unix_micros("landed_at")).alias("lo"),
+                   F.max(F.unix_micros("landed_at")).alias("hi")).first()
+             for t in (T.book_a_offers(spark, tables_dir), T.book_b_offers(spark, tables_dir))]
+    lo, hi = min(s["lo"] for s in spans), max(s["hi"] for s in spans)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return [epoch + dt.timedelta(microseconds=lo + (hi - lo) * k // runs) for k in range(1, runs + 1)]
+
+
+def archive_snapshot(spark: SparkSession, tables_dir: str, history_path: str,
+                     run_at: dt.datetime) -> None:
+    """Append the snapshot of every offer landed by ``run_at``; replaces only that run's rows."""
+    landed = F.col("landed_at") <= _ts(run_at)
+    q = all_quotes(T.book_a_offers(spark, tables_dir).where(landed),
+                   T.book_b_offers(spark, tables_dir).where(landed),
+                   T.market_aliases(spark, tables_dir))
+    snapshot = (find_opportunities(q, T.bookmakers(spark, tables_dir), ranked=False)
+                .withColumn("run_at", _ts(run_at))
+                .withColumn("run_id", F.unix_micros(_ts(run_at))))
+    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(history_path))
+
+
+def archive_opportunity_snapshots(spark: SparkSession, tables_dir: str,
+                                  run_times: list[dt.datetime] | None = None) -> DataFrame:
+    """Every run's ranked snapshot kept as history, partitioned by run."""
+    history = os.path.join(fresh_run_dir(spark, "archive_opportunity_snapshots"), "history")
+    for run_at in run_times or landed_cutoffs(spark, tables_dir):
+        archive_snapshot(spark, tables_dir, history, run_at)
+    stored = spark.read.parquet(history)
+    return stored.select("run_at", *OPPORTUNITY_COLUMNS).orderBy("run_at", *rank_order())

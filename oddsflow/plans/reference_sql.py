@@ -461,6 +461,19 @@ SELECT r.source, r.matchId, r.matchName, r.participant1, r.participant2, r.start
        r.region, r.first_seen, r.last_seen, c.offers
 FROM ranked r JOIN counts c USING (source, matchId) WHERE r.rn = 1"""
 
+# Run i snapshots every quote landed by cut-off i; cut-offs split the landed span in three.
+ARCHIVE_OPPORTUNITY_SNAPSHOTS_SQL = ("WITH " + QUOTES_CTE + "," + LINKS_CTE + """,
+span AS (
+  SELECT min(epoch_us(landed_at)) AS lo, max(epoch_us(landed_at)) AS hi
+  FROM (SELECT landed_at FROM book_a_offers UNION ALL SELECT landed_at FROM book_b_offers)
+),
+cuts AS (SELECT make_timestamp(lo + (hi - lo) * r // 3) AS run_at FROM span, range(1, 4) t(r)),
+run_quotes AS (
+  SELECT q.*, c.run_at FROM quotes q JOIN cuts c ON timezone('UTC', q.landed_at) <= c.run_at
+),""" + pairing_sql("SELECT * FROM run_quotes", ["run_at"] + MATCH_KEY) + """
+SELECT run_at, participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls,
+       arbitrage, sport FROM pairs""")
+
 REFERENCE_SQL = {
     "normalise_book_a": NORMALISE_BOOK_A_SQL,
     "normalise_book_b": NORMALISE_BOOK_B_SQL,
@@ -494,4 +507,5 @@ REFERENCE_SQL = {
     "unmapped_label_report": UNMAPPED_LABEL_REPORT_SQL,
     "line_ladder": LINE_LADDER_SQL,
     "fixture_catalog": FIXTURE_CATALOG_SQL,
+    "archive_opportunity_snapshots": ARCHIVE_OPPORTUNITY_SNAPSHOTS_SQL,
 }
