@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsflow.operators import approx, history, persistence, pricing, reports, teams
+from oddsflow.operators import alerts, approx, history, persistence, pricing, reports, teams
 from oddsflow.operators.matching import (
     OPPORTUNITY_COLUMNS,
     find_opportunities,
@@ -395,3 +395,14 @@ def archive_opportunity_snapshots(spark: SparkSession, tables_dir: str,
         archive_snapshot(spark, tables_dir, history, run_at)
     stored = spark.read.parquet(history)
     return stored.select("run_at", *OPPORTUNITY_COLUMNS).orderBy("run_at", *rank_order())
+
+
+def positive_margin_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.0) -> DataFrame:
+    """The first arrival instant at which each market's flagship margin exceeds ``threshold``.
+
+    Alerts are written to an alert table keyed by market; rerunning over the same
+    arrivals reproduces the same alerts, so each is emitted once.
+    """
+    path = os.path.join(fresh_run_dir(spark, "positive_margin_alerts"), "alerts")
+    alerts.first_alerts(quotes(spark, tables_dir), threshold).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
