@@ -474,6 +474,189 @@ run_quotes AS (
 SELECT run_at, participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls,
        arbitrage, sport FROM pairs""")
 
+# Stored responses, each distinct response once, with "is it a JSON object".
+DOCS_CTE = """
+docs AS (
+  SELECT DISTINCT payload_id, source, kind, captured_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
+  FROM api_payloads
+)"""
+
+QUARANTINE_CTE = DOCS_CTE + """,
+quarantine AS (
+  SELECT payload_id, source, kind, captured_at, body,
+    CASE
+      WHEN NOT ok THEN 'unparsable'
+      WHEN kind = 'listing' AND source = 'book_a' AND json_extract(body, '$.fixtures') IS NULL THEN 'no_ids'
+      WHEN kind = 'listing' AND source = 'book_b' AND json_extract(body, '$.events') IS NULL THEN 'no_ids'
+      WHEN kind = 'detail' AND source = 'book_a'
+           AND json_extract_string(body, '$.fixture.id') IS NULL THEN 'missing_id'
+      WHEN kind = 'detail' AND source = 'book_b'
+           AND json_extract_string(body, '$.events[0].id') IS NULL THEN 'missing_id'
+      WHEN kind = 'detail' AND source = 'book_a'
+           AND (coalesce(json_array_length(body, '$.fixture.participants'), 0) < 2
+                OR json_extract_string(body, '$.fixture.participants[0].name.value') IS NULL
+                OR json_extract_string(body, '$.fixture.participants[1].name.value') IS NULL)
+           THEN 'missing_team'
+      WHEN kind = 'detail' AND source = 'book_b'
+           AND (json_extract_string(body, '$.events[0].homeName') IS NULL
+                OR json_extract_string(body, '$.events[0].awayName') IS NULL) THEN 'missing_team'
+    END AS reason
+  FROM docs WHERE source IN ('book_a', 'book_b')
+)"""
+
+PAYLOAD_QUARANTINE_SQL = "WITH " + QUARANTINE_CTE + """
+SELECT payload_id, source, kind, captured_at, reason FROM quarantine WHERE reason IS NOT NULL"""
+
+LISTING_IDS_CTE = """
+listing_items AS (
+  SELECT payload_id, source,
+         CASE WHEN source = 'book_a' THEN json_extract(body, '$.fixtures[*]')
+              ELSE json_extract(body, '$.events[*]') END AS items
+  FROM docs WHERE ok AND kind = 'listing' AND source IN ('book_a', 'book_b')
+),
+listing_ids AS (
+  SELECT payload_id, source, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos,
+         unnest(items) AS item
+  FROM listing_items
+),
+listed AS (
+  SELECT payload_id, source, pos,
+         CASE WHEN source = 'book_a' THEN json_extract_string(item, '$.id')
+              ELSE json_extract_string(item, '$.event.id') END AS matchId
+  FROM listing_ids
+)"""
+
+LISTING_FIXTURE_IDS_SQL = "WITH " + DOCS_CTE + "," + LISTING_IDS_CTE + """
+SELECT payload_id, source, pos, matchId FROM listed WHERE pos < 1000"""
+
+MARKETS_CTE = """
+market_lists AS (
+  SELECT payload_id, source, captured_at, body,
+         CASE WHEN source = 'book_a' THEN json_extract(body, '$.fixture.optionMarkets[*]')
+              ELSE json_extract(body, '$.betOffers[*]') END AS ms
+  FROM docs WHERE ok AND kind = 'detail' AND source IN ('book_a', 'book_b')
+),
+markets AS (
+  SELECT payload_id, source, captured_at, body,
+         CAST(generate_subscripts(ms, 1) - 1 AS INTEGER) AS pos, unnest(ms) AS m
+  FROM market_lists
+),
+markets_tagged AS (
+  SELECT *, json_extract_string(m, '$.id') AS market_id,
+         CASE WHEN source = 'book_a' THEN coalesce(json_array_length(m, '$.options') = 2, false)
+              ELSE coalesce(len(list_filter(json_extract(m, '$.outcomes[*]'),
+                        lambda o: json_extract_string(o, '$.odds') IS NOT NULL)) = 2, false)
+         END AS qualifies
+  FROM markets
+)"""
+
+REPEATED_MARKET_IDS_IN_PAYLOADS_SQL = "WITH " + DOCS_CTE + "," + MARKETS_CTE + """
+SELECT payload_id, source, market_id, CAST(count(*) AS INTEGER) AS occurrences,
+       list_sort(list(pos)) AS positions,
+       CAST(max(pos) FILTER (WHERE qualifies) AS INTEGER) AS kept_position
+FROM markets_tagged GROUP BY payload_id, source, market_id HAVING count(*) > 1"""
+
+CRAWL_YIELD_REPORT_SQL = "WITH " + QUARANTINE_CTE + "," + MARKETS_CTE + """,
+per_detail AS (
+  SELECT payload_id, count(*) AS markets, count(*) FILTER (WHERE qualifies) AS two_way,
+         count(DISTINCT coalesce(market_id, '<null>')) FILTER (WHERE qualifies) AS offers
+  FROM markets_tagged GROUP BY payload_id
+)
+SELECT q.payload_id, q.source, q.captured_at, CAST(coalesce(d.markets, 0) AS INTEGER) AS markets,
+       CAST(coalesce(d.two_way, 0) AS INTEGER) AS two_way, CAST(coalesce(d.offers, 0) AS INTEGER) AS offers,
+       q.reason IS NULL AS valid
+FROM quarantine q LEFT JOIN per_detail d USING (payload_id)
+WHERE q.kind = 'detail' AND (q.reason IS NULL OR q.reason <> 'unparsable')"""
+
+FIXTURE_RAW_DATA = ('{"id":"BIGINT","name":{"value":"VARCHAR"},'
+                    '"options":[{"name":{"value":"VARCHAR"},"price":{"odds":"DOUBLE"}}]}')
+EVENT_RAW_DATA = ('{"id":"BIGINT","criterion":{"englishLabel":"VARCHAR"},'
+                  '"betOfferType":{"englishName":"VARCHAR"},'
+                  '"outcomes":[{"englishLabel":"VARCHAR","odds":"BIGINT","line":"BIGINT"}]}')
+
+KEPT_CTE = """
+kept AS (
+  SELECT t.* FROM markets_tagged t
+  JOIN (SELECT payload_id, market_id, max(pos) AS pos FROM markets_tagged WHERE qualifies
+        GROUP BY payload_id, market_id) k
+    ON k.payload_id = t.payload_id AND k.pos = t.pos
+)"""
+
+PAYLOAD_BASE_CTE = QUARANTINE_CTE + "," + LISTING_IDS_CTE + "," + MARKETS_CTE + "," + KEPT_CTE
+
+CRAWL_A_BODY = """
+crawl_a AS (
+  SELECT k.payload_id, json_extract_string(k.body, '$.fixture.id') AS matchId,
+         json_extract_string(k.body, '$.fixture.name.value') AS matchName,
+         json_extract_string(k.body, '$.fixture.participants[0].name.value') AS participant1,
+         json_extract_string(k.body, '$.fixture.participants[1].name.value') AS participant2,
+         json_extract_string(k.body, '$.fixture.startDate') AS startDate,
+         json_extract_string(k.body, '$.fixture.cutOffDate') AS cutOffDate,
+         json_extract_string(k.body, '$.fixture.sport.name.value') AS sport,
+         json_extract_string(k.body, '$.fixture.stage') AS stage,
+         json_extract_string(k.body, '$.fixture.competition.name.value') AS competition,
+         json_extract_string(k.body, '$.fixture.region.code') AS region,
+         k.market_id AS betId, json_transform(k.m, '""" + FIXTURE_RAW_DATA + """') AS rawData
+  FROM kept k JOIN quarantine q ON q.payload_id = k.payload_id AND q.reason IS NULL
+  WHERE k.source = 'book_a'
+    AND lower(json_extract_string(k.body, '$.fixture.sport.name.value')) = 'football'
+    AND json_extract_string(k.body, '$.fixture.id') IN
+        (SELECT matchId FROM listed WHERE source = 'book_a' AND pos < 1000 AND matchId IS NOT NULL)
+)"""
+
+CRAWL_BOOK_A_SQL = "WITH " + PAYLOAD_BASE_CTE + "," + CRAWL_A_BODY + """
+SELECT * FROM crawl_a"""
+
+# The kick-off window starts at the midpoint of the responses' capture span.
+CRAWL_B_BODY = """
+as_of AS (
+  SELECT make_timestamp((min(epoch_us(captured_at)) + max(epoch_us(captured_at))) // 2) AS t
+  FROM api_payloads
+),
+crawl_b AS (
+  SELECT k.payload_id, json_extract_string(k.body, '$.events[0].id') AS matchId,
+         json_extract_string(k.body, '$.events[0].name') AS matchName,
+         json_extract_string(k.body, '$.events[0].homeName') AS participant1,
+         json_extract_string(k.body, '$.events[0].awayName') AS participant2,
+         json_extract_string(k.body, '$.events[0].start') AS startDate,
+         json_extract_string(k.body, '$.events[0].sport') AS sport,
+         json_extract_string(k.body, '$.events[0].state') AS stage,
+         json_extract_string(k.body, '$.events[0].group') AS competition,
+         json_extract_string(k.body, '$.events[0].path[1].englishName') AS region,
+         k.market_id AS betId, json_transform(k.m, '""" + EVENT_RAW_DATA + """') AS rawData
+  FROM kept k JOIN quarantine q ON q.payload_id = k.payload_id AND q.reason IS NULL, as_of
+  WHERE k.source = 'book_b'
+    AND lower(json_extract_string(k.body, '$.events[0].sport')) = 'football'
+    AND json_extract_string(k.body, '$.events[0].id') IN
+        (SELECT matchId FROM listed WHERE source = 'book_b' AND matchId IS NOT NULL)
+    AND regexp_full_match(json_extract_string(k.body, '$.events[0].start'),
+          '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
+    AND timezone('UTC', TRY_CAST(json_extract_string(k.body, '$.events[0].start') AS TIMESTAMPTZ))
+        >= as_of.t
+    AND timezone('UTC', TRY_CAST(json_extract_string(k.body, '$.events[0].start') AS TIMESTAMPTZ))
+        < as_of.t + INTERVAL 24 HOUR
+)"""
+
+CRAWL_BOOK_B_SQL = "WITH " + PAYLOAD_BASE_CTE + "," + CRAWL_B_BODY + """
+SELECT * FROM crawl_b"""
+
+# The whole chain: crawled raw offers, normalised by the same rules, then paired.
+END_TO_END_FROM_PAYLOADS_SQL = ("WITH " + PAYLOAD_BASE_CTE + "," + CRAWL_A_BODY + "," + CRAWL_B_BODY + """,
+crawl_a_t AS (SELECT *, CAST(NULL AS TIMESTAMPTZ) AS captured_at, CAST(NULL AS TIMESTAMPTZ) AS landed_at
+              FROM crawl_a),
+crawl_b_t AS (SELECT *, CAST(NULL AS TIMESTAMPTZ) AS captured_at, CAST(NULL AS TIMESTAMPTZ) AS landed_at
+              FROM crawl_b),""" + ALIASES_CTE + ","
+    + QUOTES_A_CTE.replace("FROM book_a_offers", "FROM crawl_a_t") + ","
+    + QUOTES_B_CTE.replace("FROM book_b_offers", "FROM crawl_b_t") + """,
+quotes AS (
+  SELECT source, matchId, betId, participant1, participant2, criteria, line, odds FROM qa
+  UNION ALL
+  SELECT source, matchId, betId, participant1, participant2, criteria, line, odds FROM qb
+),""" + LINKS_CTE + "," + pairing_sql("SELECT * FROM quotes", MATCH_KEY) + """
+SELECT participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls,
+       arbitrage, sport FROM pairs""")
+
 REFERENCE_SQL = {
     "normalise_book_a": NORMALISE_BOOK_A_SQL,
     "normalise_book_b": NORMALISE_BOOK_B_SQL,
@@ -508,4 +691,11 @@ REFERENCE_SQL = {
     "line_ladder": LINE_LADDER_SQL,
     "fixture_catalog": FIXTURE_CATALOG_SQL,
     "archive_opportunity_snapshots": ARCHIVE_OPPORTUNITY_SNAPSHOTS_SQL,
+    "payload_quarantine": PAYLOAD_QUARANTINE_SQL,
+    "listing_fixture_ids": LISTING_FIXTURE_IDS_SQL,
+    "repeated_market_ids_in_payloads": REPEATED_MARKET_IDS_IN_PAYLOADS_SQL,
+    "crawl_yield_report": CRAWL_YIELD_REPORT_SQL,
+    "crawl_book_a": CRAWL_BOOK_A_SQL,
+    "crawl_book_b": CRAWL_BOOK_B_SQL,
+    "end_to_end_from_payloads": END_TO_END_FROM_PAYLOADS_SQL,
 }

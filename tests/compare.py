@@ -30,7 +30,7 @@ def canon(value, digits: int = 9):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, dict):
-        return tuple((k, canon(v, digits)) for k, v in value.items())
+        return tuple(canon(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(canon(v, digits) for v in value)
     if hasattr(value, "asDict"):
