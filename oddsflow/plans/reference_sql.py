@@ -657,6 +657,138 @@ quotes AS (
 SELECT participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls,
        arbitrage, sport FROM pairs""")
 
+ISO_INSTANT_RE = ("[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
+                  "(Z|[+-][0-9]{2}(:?[0-9]{2})?)")
+
+
+def _instant(text: str) -> str:
+    """ISO-8601 instant text to a UTC timestamp, null when malformed."""
+    return (f"CASE WHEN regexp_full_match({text}, '{ISO_INSTANT_RE}') "
+            f"THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ)) END")
+
+
+def _canonical_decimal(x: str) -> str:
+    integer = f"regexp_extract({x}, '^[+-]?0*([0-9]*)', 1)"
+    fraction = f"regexp_extract({x}, '[.]([0-9]*?)0*$', 1)"
+    body = (f"(CASE WHEN {integer} = '' THEN '0' ELSE {integer} END || "
+            f"CASE WHEN {fraction} = '' THEN '' ELSE '.' || {fraction} END)")
+    return f"(CASE WHEN starts_with({x}, '-') AND {body} <> '0' THEN '-' ELSE '' END || {body})"
+
+
+NUMERIC_LINE_CTE = """
+numeric_quotes AS (
+  SELECT * REPLACE (
+    CASE WHEN line LIKE '[%]' AND len(list_filter(string_split(line[2:-2], ', '),
+                lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))) = 0
+         THEN '[' || array_to_string(list_transform(string_split(line[2:-2], ', '),
+                lambda x: """ + _canonical_decimal("x") + """), ', ') || ']'
+         ELSE line END AS line)
+  FROM quotes
+)"""
+
+NUMERIC_LINE_PAIRING_SQL = ("WITH " + QUOTES_CTE + "," + NUMERIC_LINE_CTE + "," + LINKS_CTE + ","
+                            + pairing_sql("SELECT * FROM numeric_quotes", MATCH_KEY) + """
+SELECT participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls,
+       arbitrage, sport FROM pairs""")
+
+KICKOFF_AWARE_PAIRING_SQL = ("WITH " + QUOTES_CTE + """,
+kicked AS (SELECT *, """ + _instant("startDate") + """ AS kickoff FROM quotes),""" + LINKS_CTE + ","
+    + pairing_sql("SELECT * FROM kicked WHERE kickoff IS NOT NULL",
+                  ["participant1", "participant2", "kickoff", "line", "criteria"]) + """
+SELECT participant1, participant2, kickoff, line, criteria, grouped_odds, sources, matchIds, urls,
+       arbitrage, sport FROM pairs""")
+
+# Reference time: midpoint of the offers' capture span.
+AS_OF_CTE = """
+as_of AS (
+  SELECT make_timestamp((min(us) + max(us)) // 2) AS t
+  FROM (SELECT epoch_us(captured_at) AS us FROM book_a_offers
+        UNION ALL SELECT epoch_us(captured_at) FROM book_b_offers)
+),
+known AS (SELECT q.* FROM quotes q, as_of WHERE timezone('UTC', q.captured_at) <= as_of.t)"""
+
+LATEST_KNOWN_CTE = LATEST_CTE.replace("startDate, captured_at FROM quotes)",
+                                      "startDate, captured_at FROM known)")
+
+UPCOMING_FIXTURE_QUOTES_SQL = "WITH " + QUOTES_CTE + "," + AS_OF_CTE + "," + LATEST_KNOWN_CTE + """
+SELECT source, matchId, betId, """ + _instant("startDate") + """ AS kickoff, participant1, participant2,
+       criteria, line, odds, captured_at
+FROM latest_flat, as_of
+WHERE """ + _instant("startDate") + """ >= as_of.t
+  AND """ + _instant("startDate") + """ < as_of.t + INTERVAL 24 HOUR"""
+
+POINT_IN_TIME_OPPORTUNITIES_SQL = ("WITH " + QUOTES_CTE + "," + AS_OF_CTE + "," + LATEST_KNOWN_CTE + ","
+    + LINKS_CTE + "," + pairing_sql(
+        "SELECT l.* FROM latest_flat l, as_of WHERE " + _instant("l.startDate") + " >= as_of.t",
+        MATCH_KEY) + """
+SELECT participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls,
+       arbitrage, sport FROM pairs""")
+
+THREE_WAY_PARTIAL_OFFERS_SQL = "WITH " + ALIASES_CTE + """,
+wide AS (
+  SELECT concat_ws(' ', replace(replace(rawData.criterion.englishLabel, participant1, 'Team 1'),
+                                participant2, 'Team 2'),
+                   rawData.betOfferType.englishName) AS label,
+         len(rawData.outcomes) AS outcomes,
+         len(list_filter(rawData.outcomes, lambda o: o.odds IS NULL OR o.odds = 0)) > 0 AS unpriced
+  FROM book_b_offers WHERE len(rawData.outcomes) > 2
+)
+SELECT a.criteria, w.label, count(*) AS rows, count(*) FILTER (WHERE w.unpriced) AS unpriced_rows,
+       list_sort(list(DISTINCT CAST(w.outcomes AS INTEGER))) AS outcome_counts
+FROM wide w LEFT JOIN aliases a ON a.source = 'book_b' AND a.label = w.label
+GROUP BY a.criteria, w.label"""
+
+OFFER_VALIDATION_REPORT_SQL = "WITH " + ALIASES_CTE + """,
+a_rows AS (
+  SELECT o.participant1, o.participant2, o.startDate, o.sport, a.criteria, o.rawData
+  FROM book_a_offers o
+  LEFT JOIN aliases a ON a.source = 'book_a' AND a.label =
+      replace(replace(o.rawData.name.value, o.participant1, 'Team 1'), o.participant2, 'Team 2')
+),
+flags AS (
+  SELECT 'book_a' AS source, participant1 IS NULL OR participant2 IS NULL AS null_team,
+         """ + _instant("startDate") + """ IS NULL AS bad_start,
+         coalesce(lower(sport) <> 'football', true) AS not_football,
+         criteria IS NULL AS unmapped,
+         coalesce(len(list_filter(rawData.options,
+             lambda o: o IS NULL OR o.price IS NULL OR o.price.odds IS NULL)) > 0, false) AS missing_price,
+         false AS zero_price,
+         coalesce(len(rawData.options) <> 2, true) AS not_two_way
+  FROM a_rows
+  UNION ALL
+  SELECT 'book_b', b.participant1 IS NULL OR b.participant2 IS NULL,
+         """ + _instant("b.startDate") + """ IS NULL,
+         coalesce(lower(b.sport) <> 'football', true),
+         a.criteria IS NULL,
+         coalesce(len(list_filter(b.rawData.outcomes, lambda o: o IS NULL OR o.odds IS NULL)) > 0, false),
+         coalesce(len(list_filter(b.rawData.outcomes, lambda o: o.odds = 0)) > 0, false),
+         coalesce(len(list_filter(b.rawData.outcomes, lambda o: o.odds IS NOT NULL)) <> 2, true)
+  FROM book_b_offers b
+  LEFT JOIN aliases a ON a.source = 'book_b' AND a.label = concat_ws(' ',
+      replace(replace(b.rawData.criterion.englishLabel, b.participant1, 'Team 1'), b.participant2, 'Team 2'),
+      b.rawData.betOfferType.englishName)
+)
+SELECT source, issue, count(*) AS rows FROM (
+  SELECT source, 'null_team' AS issue FROM flags WHERE null_team
+  UNION ALL SELECT source, 'bad_start' FROM flags WHERE bad_start
+  UNION ALL SELECT source, 'not_football' FROM flags WHERE not_football
+  UNION ALL SELECT source, 'unmapped' FROM flags WHERE unmapped
+  UNION ALL SELECT source, 'missing_price' FROM flags WHERE missing_price
+  UNION ALL SELECT source, 'zero_price' FROM flags WHERE zero_price
+  UNION ALL SELECT source, 'not_two_way' FROM flags WHERE not_two_way
+) GROUP BY source, issue"""
+
+PREVIEW_TOP_OPPORTUNITIES_SQL = ("WITH " + QUOTES_CTE + "," + LINKS_CTE + ","
+                                 + pairing_sql("SELECT * FROM quotes", MATCH_KEY) + """,
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY arbitrage DESC NULLS LAST, participant1 ASC NULLS FIRST,
+         participant2 ASC NULLS FIRST, line ASC NULLS FIRST, criteria ASC NULLS FIRST) AS rank
+  FROM pairs
+)
+SELECT CAST(rank AS INTEGER) AS rank, participant1, participant2, line, criteria, grouped_odds,
+       sources, matchIds, urls, arbitrage, sport
+FROM ranked WHERE rank <= 200""")
+
 REFERENCE_SQL = {
     "normalise_book_a": NORMALISE_BOOK_A_SQL,
     "normalise_book_b": NORMALISE_BOOK_B_SQL,
@@ -698,4 +830,11 @@ REFERENCE_SQL = {
     "crawl_book_a": CRAWL_BOOK_A_SQL,
     "crawl_book_b": CRAWL_BOOK_B_SQL,
     "end_to_end_from_payloads": END_TO_END_FROM_PAYLOADS_SQL,
+    "numeric_line_pairing": NUMERIC_LINE_PAIRING_SQL,
+    "kickoff_aware_pairing": KICKOFF_AWARE_PAIRING_SQL,
+    "upcoming_fixture_quotes": UPCOMING_FIXTURE_QUOTES_SQL,
+    "point_in_time_opportunities": POINT_IN_TIME_OPPORTUNITIES_SQL,
+    "three_way_partial_offers": THREE_WAY_PARTIAL_OFFERS_SQL,
+    "offer_validation_report": OFFER_VALIDATION_REPORT_SQL,
+    "preview_top_opportunities": PREVIEW_TOP_OPPORTUNITIES_SQL,
 }
