@@ -249,18 +249,20 @@ def cross_book_fixture_overlap(offers: DataFrame, sources: Sequence[str] = (FIXT
 
 
 def line_ladder(quotes: DataFrame) -> DataFrame:
-    """Distinct numeric lines per bookmaker, fixture and market code."""
+    """Distinct numeric lines per bookmaker, fixture and market code.
+
+    Quotes without a numeric line are dropped after the aggregation (null numbers
+    are skipped by it), so the line parsing runs once per quote instead of once
+    in a pushed-down filter and again in the projection.  The list of lines is
+    bounded by the output row itself.
+    """
     numbered = (quotes.where(F.col("criteria").isNotNull())
-                .withColumn("number", first_line_number(F.col("line")))
-                .where(F.col("number").isNotNull())
-                .withColumn("number", F.col("number") + F.lit(0.0)))
-    lines = (numbered.groupBy("source", "matchId", "criteria", "number").count()
-             .groupBy("source", "matchId", "criteria")
-             .agg(F.array_sort(F.collect_list("number")).alias("lines")))
-    offers = (numbered.groupBy("source", "matchId", "criteria", "betId").count()
-              .groupBy("source", "matchId", "criteria").agg(F.count(F.lit(1)).alias("offers")))
-    return lines.join(offers, ["source", "matchId", "criteria"]).select(
-        "source", "matchId", "criteria", "lines", "offers")
+                .select("source", "matchId", "criteria", "betId",
+                        (first_line_number(F.col("line")) + F.lit(0.0)).alias("number")))
+    grouped = numbered.groupBy("source", "matchId", "criteria").agg(
+        F.array_sort(F.collect_set("number")).alias("lines"),
+        F.count_distinct(F.when(F.col("number").isNotNull(), F.col("betId"))).alias("offers"))
+    return grouped.where(F.size("lines") > 0)
 
 
 def three_way_partial_offers(quotes: DataFrame) -> DataFrame:
