@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsflow.functions.time import parse_instant
+from oddsflow.operators.dimensions import checked_broadcast
 
 
 def node_id(source, team):
@@ -92,9 +93,13 @@ def team_clusters(offers: DataFrame) -> DataFrame:
 
 
 def with_team_clusters(quotes: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add ``team1``/``team2``: the clusters of the quote's home and away spellings."""
-    lookup = clusters.select(F.col("source").alias("c_source"), F.col("team").alias("c_team"),
-                             "cluster")
+    """Add ``team1``/``team2``: the clusters of the quote's home and away spellings.
+
+    The cluster table has one row per spelling, so it is broadcast after a size
+    check; a team appearing in a large share of quotes then never skews a join.
+    """
+    lookup = checked_broadcast(clusters.select(F.col("source").alias("c_source"),
+                                               F.col("team").alias("c_team"), "cluster"))
     home = lookup.select(F.col("c_source").alias("h_source"), F.col("c_team").alias("h_team"),
                          F.col("cluster").alias("team1"))
     away = lookup.select(F.col("c_source").alias("w_source"), F.col("c_team").alias("w_team"),
