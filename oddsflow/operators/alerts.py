@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from oddsflow.functions.odds import arbitrage_margin
 from oddsflow.operators.history import OFFER_KEY
 from oddsflow.schemas import MATCH_KEY
+from oddsflow.session import reliable_checkpoint
 
 SOURCES = ("book_a", "book_b")
 ID_TYPE = "decimal(38,0)"
@@ -44,9 +45,8 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
         *OFFER_KEY, F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(by_arrival).alias("valid_to"),
         *[F.col(f"cur.{k}").alias(k) for k in MATCH_KEY], F.col("cur.odds").alias("odds"))
-    return (versions.where(F.col("criteria").isNotNull())
-            .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE))
-            .checkpoint(eager=True))
+    return reliable_checkpoint(versions.where(F.col("criteria").isNotNull())
+                               .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE)))
 
 
 def market_states(versions: DataFrame) -> DataFrame:

@@ -14,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsflow.session import reliable_checkpoint
+
 ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add a dense 1..n ``rank`` following ``order``.  Checkpoints the sorted rows."""
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = reliable_checkpoint(df.orderBy(*order))
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

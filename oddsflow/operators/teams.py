@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from oddsflow.functions.time import parse_instant
 from oddsflow.operators.dimensions import checked_broadcast
+from oddsflow.session import reliable_checkpoint
 
 
 def node_id(source, team):
@@ -69,13 +70,13 @@ def team_edges(offers: DataFrame, a: str = "book_a", b: str = "book_b") -> DataF
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, cluster)``: the smallest node id reachable from each node."""
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("cluster")).checkpoint(eager=True)
+    edges = reliable_checkpoint(edges)
+    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("cluster")))
     while True:
         offered = edges.join(labels, edges.src == labels.id).select(
             F.col("dst").alias("id"), F.col("cluster"))
-        updated = (labels.unionByName(offered).groupBy("id")
-                   .agg(F.min("cluster").alias("cluster")).checkpoint(eager=True))
+        updated = reliable_checkpoint(labels.unionByName(offered).groupBy("id")
+                                      .agg(F.min("cluster").alias("cluster")))
         changed = (updated.alias("n").join(labels.alias("o"), "id")
                    .where(F.col("n.cluster") != F.col("o.cluster")).limit(1).count())
         labels = updated

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all timestamp arithmetic and ANSI
 # semantics (Spark's default) so bad casts surface instead of silently wrapping.
@@ -64,3 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return os.path.join(checkpoint_root(spark), "runs", job, uuid.uuid4().hex)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives executor loss, unlike a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

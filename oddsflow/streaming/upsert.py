@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow.operators.history import LATEST_COLUMNS, OFFER_KEY, latest_per_offer
+from oddsflow.session import reliable_checkpoint
 from oddsflow.streaming.incremental import path_exists
 from oddsflow.streaming.sources import quote_stream
 
@@ -43,9 +44,8 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_path: str,
         stored = (spark.read.schema(LATEST_DDL + ", bucket INT").parquet(table_path)
                   .where(F.col("bucket").isin(touched)))
         fresh = fresh.unionByName(stored)
-    merged = (latest_per_offer(fresh.drop("bucket")).select(*LATEST_COLUMNS)
-              .withColumn("bucket", bucket_of(buckets))
-              .checkpoint(eager=True))
+    merged = reliable_checkpoint(latest_per_offer(fresh.drop("bucket")).select(*LATEST_COLUMNS)
+                                 .withColumn("bucket", bucket_of(buckets)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_path))
 
