@@ -67,7 +67,7 @@ def odds_movement(quotes: DataFrame) -> DataFrame:
 def steam_moves(quotes: DataFrame, drop: float = 0.10) -> DataFrame:
     """Sharp price drops between consecutive crawls of one offer, per outcome position."""
     seq = crawls(quotes).withColumn("prev_odds", F.lag("odds").over(_offer_window()))
-    seq = seq.where(F.col("prev_odds").isNotNull() | F.col("odds").isNotNull())
+    seq = seq.where(F.col("prev_odds").isNotNull() & F.col("odds").isNotNull())
     positions = F.array(*[
         F.struct(F.lit(i + 1).alias("outcome"),
                  F.get("prev_odds", i).alias("prev_price"),
