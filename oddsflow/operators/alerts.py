@@ -4,8 +4,7 @@ Replaying arrivals in ``landed_at`` order, an offer's *current* quote at arrival
 instant ``L`` is its latest capture among rows landed by ``L``.  Each change of
 an offer's current quote is a *version* valid over ``[from, to)`` in arrival
 time.  A market's members at ``L`` are the versions with its key valid at
-``L``; it is an opportunity when it has exactly one member from each of the two
-bookmakers.
+``L``; it is an opportunity when exactly two bookmakers have one member each.
 
 Per market, a sweep over enter/leave events keeps, per bookmaker, a running
 member count and a running sum of member ids.  Whenever a bookmaker has exactly
@@ -24,8 +23,8 @@ from oddsflow.operators.history import OFFER_KEY
 from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
 
-SOURCES = ("book_a", "book_b")
 ID_TYPE = "decimal(38,0)"
+MAX_BOOKMAKERS = 1000
 
 
 def offer_versions(quotes: DataFrame) -> DataFrame:
@@ -49,7 +48,16 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
                                .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE)))
 
 
-def market_states(versions: DataFrame) -> DataFrame:
+def bookmaker_tags(versions: DataFrame, limit: int = MAX_BOOKMAKERS) -> list[str]:
+    """The bookmakers present, ascending (a small dimension, size-checked)."""
+    tags = [r.source for r in versions.select("source").distinct().orderBy("source")
+            .limit(limit + 1).collect()]
+    if len(tags) > limit:
+        raise ValueError("more bookmakers than a dimension should hold")
+    return tags
+
+
+def market_states(versions: DataFrame, sources: list[str]) -> DataFrame:
     """Per market and change instant: each bookmaker's member count and member-id sum."""
     enter = versions.select(*MATCH_KEY, "source", "vid", F.col("valid_from").alias("at"),
                             F.lit(1).alias("sign"))
@@ -57,34 +65,41 @@ def market_states(versions: DataFrame) -> DataFrame:
              .select(*MATCH_KEY, "source", "vid", F.col("valid_to").alias("at"), F.lit(-1).alias("sign")))
     events = enter.unionByName(leave)
     deltas = []
-    for i, s in enumerate(SOURCES):
+    for i, s in enumerate(sources):
         mine = F.col("source") == F.lit(s)
         deltas += [F.sum(F.when(mine, F.col("sign")).otherwise(0)).alias(f"dn{i}"),
                    F.sum(F.when(mine, F.col("sign") * F.col("vid")).otherwise(0)).cast(ID_TYPE).alias(f"dv{i}")]
     per_instant = events.groupBy(*MATCH_KEY, "at").agg(*deltas)
     upto = Window.partitionBy(*MATCH_KEY).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    states = per_instant
-    for i in range(len(SOURCES)):
-        states = (states.withColumn(f"n{i}", F.sum(f"dn{i}").over(upto))
-                  .withColumn(f"v{i}", F.sum(f"dv{i}").over(upto).cast(ID_TYPE)))
-    return states.select(*MATCH_KEY, "at", *[f"n{i}" for i in range(len(SOURCES))],
-                         *[f"v{i}" for i in range(len(SOURCES))])
+    books = F.array(*[
+        F.struct(F.lit(s).alias("source"), F.sum(f"dn{i}").over(upto).alias("n"),
+                 F.sum(f"dv{i}").over(upto).cast(ID_TYPE).alias("vid"))
+        for i, s in enumerate(sources)])
+    return per_instant.select(*MATCH_KEY, "at", books.alias("books"))
 
 
 def first_alerts(quotes: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """One row per market whose flagship margin ever exceeds ``threshold``, at its first such instant."""
+    """One row per market whose flagship margin ever exceeds ``threshold``, at its first such instant.
+
+    A market qualifies at an instant when exactly two bookmakers have one member
+    each and no other bookmaker has any; whenever a bookmaker has exactly one
+    member its id sum is that member's id.
+    """
     versions = offer_versions(quotes)
-    states = market_states(versions).where((F.col("n0") == 1) & (F.col("n1") == 1))
-    members = versions.select("vid", "source", "matchId", "odds")
-    a = members.select(F.col("vid").alias("v0"), F.col("matchId").alias("m0"), F.col("odds").alias("o0"))
-    b = members.select(F.col("vid").alias("v1"), F.col("matchId").alias("m1"), F.col("odds").alias("o1"))
-    scored = (states.join(a, "v0").join(b, "v1")
-              .withColumn("arbitrage", arbitrage_margin(F.col("o0"), F.col("o1")))
+    states = market_states(versions, bookmaker_tags(versions))
+    single = F.filter("books", lambda b: b["n"] == 1)
+    states = (states.where((F.size(single) == 2) & F.forall("books", lambda b: b["n"] <= 1))
+              .select(*MATCH_KEY, "at", F.get(single, 0).alias("x"), F.get(single, 1).alias("y")))
+    members = versions.select("vid", "matchId", "odds")
+    a = members.select(F.col("vid").alias("vx"), F.col("matchId").alias("mx"), F.col("odds").alias("ox"))
+    b = members.select(F.col("vid").alias("vy"), F.col("matchId").alias("my"), F.col("odds").alias("oy"))
+    scored = (states.join(a, F.col("x.vid") == F.col("vx")).join(b, F.col("y.vid") == F.col("vy"))
+              .withColumn("arbitrage", arbitrage_margin(F.col("ox"), F.col("oy")))
               .where(F.col("arbitrage") > F.lit(threshold)))
     first = scored.groupBy(*MATCH_KEY).agg(
-        F.min(F.struct("at", "arbitrage", "m0", "m1")).alias("hit"))
+        F.min(F.struct("at", "arbitrage", F.col("x.source").alias("sx"), F.col("y.source").alias("sy"),
+                       "mx", "my")).alias("hit"))
     return first.select(
         *MATCH_KEY, F.col("hit.at").alias("alert_at"), F.col("hit.arbitrage").alias("arbitrage"),
-        F.array(*[F.lit(s) for s in SOURCES]).alias("sources"),
-        F.array("hit.m0", "hit.m1").alias("matchIds"))
-
+        F.array("hit.sx", "hit.sy").alias("sources"),
+        F.array("hit.mx", "hit.my").alias("matchIds"))

@@ -31,7 +31,7 @@ scored AS (
   FROM grouped WHERE n = 2 AND qs[1].source <> qs[2].source
 )
 SELECT participant1, participant2, line, criteria, min(inst) AS alert_at,
-       arg_min(arbitrage, inst) AS arbitrage, ['book_a', 'book_b'] AS sources,
+       arg_min(arbitrage, inst) AS arbitrage, arg_min([qs[1].source, qs[2].source], inst) AS sources,
        arg_min([qs[1].matchId, qs[2].matchId], inst) AS matchIds
 FROM scored WHERE arbitrage > 0
 GROUP BY participant1, participant2, line, criteria"""
@@ -44,3 +44,32 @@ def test_alerts_match_brute_force_replay(spark, data_root):
     got = spark_rows(queries.positive_margin_alerts(spark, path), columns)
     want = duck_rows(con, BRUTE_FORCE_ALERTS_SQL, columns)
     assert got == want, diff(got, want)
+
+
+def test_alerts_with_a_third_bookmaker(spark):
+    import datetime as dt
+
+    from oddsflow.operators.alerts import first_alerts
+
+    t = [dt.datetime(2026, 9, 1, h) for h in range(6)]
+    schema = ("source STRING, matchId STRING, betId STRING, participant1 STRING, participant2 STRING, "
+              "line STRING, criteria STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP")
+    key = ("H", "A", "[2.5, 2.5]", "GOALS_OU")
+    rows = [
+        # market 1: book_a then book_c -> positive pair at t1
+        ("book_a", "1", "1", *key, [2.3, 1.65], t[0], t[0]),
+        ("book_c", "9", "9", *key, [2.0, 1.9], t[1], t[1]),
+        # market 2: three bookmakers at once, never exactly two
+        ("book_a", "2", "2", "H2", "A2", "[2.5, 2.5]", "GOALS_OU", [2.3, 1.65], t[0], t[2]),
+        ("book_b", "3", "3", "H2", "A2", "[2.5, 2.5]", "GOALS_OU", [2.0, 1.9], t[0], t[2]),
+        ("book_c", "4", "4", "H2", "A2", "[2.5, 2.5]", "GOALS_OU", [2.0, 1.9], t[0], t[2]),
+        # market 3: two from book_b only
+        ("book_b", "5", "5", "H3", "A3", "[Yes, No]", "BTTS", [3.0, 3.0], t[0], t[3]),
+        ("book_b", "6", "6", "H3", "A3", "[Yes, No]", "BTTS", [3.0, 3.0], t[0], t[3]),
+    ]
+    alerts = first_alerts(spark.createDataFrame(rows, schema)).collect()
+    assert len(alerts) == 1
+    alert = alerts[0]
+    assert (alert.participant1, alert.alert_at) == ("H", t[1])
+    assert alert.sources == ["book_a", "book_c"] and alert.matchIds == ["1", "9"]
+    assert abs(alert.arbitrage - 3.89016) < 1e-5
