@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from oddsflow.plans import crawl, queries
 from oddsflow.session import build_session
 
@@ -22,8 +24,10 @@ def available() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and returns in (
+                    "DataFrame", DataFrame):
                 found[name] = fn
     return found
 
