@@ -43,10 +43,12 @@ from oddsflow.sources import tables as T
 # --- shared inputs ------------------------------------------------------------------
 
 def quotes_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """book_a quotes, every crawl."""
     return fixture_quotes(T.book_a_offers(spark, tables_dir), T.market_aliases(spark, tables_dir))
 
 
 def quotes_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """book_b quotes, every crawl."""
     return event_quotes(T.book_b_offers(spark, tables_dir), T.market_aliases(spark, tables_dir))
 
 
@@ -77,6 +79,7 @@ def opportunities(spark: SparkSession, tables_dir: str, ranked: bool = False) ->
 
 def latest_quotes(spark: SparkSession, tables_dir: str, as_of=None,
                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """The latest crawl of every offer, optionally as known at ``as_of``."""
     return history.latest_per_offer(quotes(spark, tables_dir), as_of, carry)
 
 
@@ -89,6 +92,7 @@ def capture_midpoint(df: DataFrame) -> dt.datetime:
 
 
 def default_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
+    """Default reference time: midpoint of the offers' capture span."""
     return capture_midpoint(offers(spark, tables_dir))
 
 
@@ -225,71 +229,87 @@ def overround_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_gap_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the two bookmakers' implied probabilities are on paired markets."""
     return pricing.price_gap_by_market(opportunities(spark, tables_dir))
 
 
 def favourite_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired markets whose bookmakers disagree on the favourite, with the aligned margin."""
     return pricing.favourite_disagreement(opportunities(spark, tables_dir))
 
 
 def top_opportunities_per_market(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best flagship opportunities for each market code."""
     return pricing.top_per_market(opportunities(spark, tables_dir), k)
 
 
 def margin_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship margins per market code in one-point buckets."""
     return pricing.margin_distribution(opportunities(spark, tables_dir))
 
 
 def approx_margin_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile margins per market code."""
     return pricing.margin_quantiles(opportunities(spark, tables_dir))
 
 
 # --- price history -------------------------------------------------------------------------
 
 def odds_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offer: crawls, first and last prices and the number of price changes."""
     return history.odds_movement(quotes(spark, tables_dir))
 
 
 def steam_moves(spark: SparkSession, tables_dir: str, drop: float = 0.10) -> DataFrame:
+    """Price drops of at least ``drop`` between consecutive crawls of an offer."""
     return history.steam_moves(quotes(spark, tables_dir), drop)
 
 
 def odds_history_scd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of each offer's prices, rebuilt from every crawl."""
     return history.odds_versions(quotes(spark, tables_dir))
 
 
 def kickoff_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixtures whose announced kick-off text changed between crawls."""
     return history.kickoff_changes(offers(spark, tables_dir))
 
 
 # --- groups and markets ------------------------------------------------------------------
 
 def discarded_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped markets the flagship pairing drops, with the reason."""
     return reports.discarded_group_report(quotes(spark, tables_dir))
 
 
 def criteria_pairing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market code: quotes, groups, kept pairs, pairing rate, positive pairs."""
     q = mapped_only(quotes(spark, tables_dir)).withColumn("url", F.lit(None).cast("string"))
     return reports.criteria_pairing_rate(group_quotes(q))
 
 
 def unmapped_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market labels no alias maps, with volume and the likely intended alias."""
     return reports.unmapped_label_report(quotes(spark, tables_dir), T.market_aliases(spark, tables_dir))
 
 
 def alias_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alias entries that lose or corrupt matches, with their issues."""
     return reports.alias_table_audit(T.market_aliases(spark, tables_dir))
 
 
 def shared_market_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market codes with each bookmaker's labels; pairable when both have one."""
     return reports.shared_market_codes(T.market_aliases(spark, tables_dir))
 
 
 def line_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct numeric lines per bookmaker, fixture and market code."""
     return reports.line_ladder(quotes(spark, tables_dir))
 
 
 def three_way_partial_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """book_b offers with more than two outcomes that passed the two-price rule."""
     return reports.three_way_partial_offers(quotes_b(spark, tables_dir))
 
 
@@ -305,30 +325,37 @@ def offer_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, limit_seconds: int = 3600) -> DataFrame:
+    """How late raw offer files land after capture, per bookmaker and day."""
     return reports.late_arrival_report(offers(spark, tables_dir), limit_seconds)
 
 
 def recrawl_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed rows and re-crawled offers per bookmaker."""
     return reports.recrawl_report(offers(spark, tables_dir))
 
 
 def fixture_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per fixture and bookmaker, with first and last sighting."""
     return reports.fixture_catalog(offers(spark, tables_dir))
 
 
 def event_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bookmaker's event link for every fixture seen."""
     return reports.event_links(offers(spark, tables_dir), T.bookmakers(spark, tables_dir))
 
 
 def market_depth_per_fixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets, mapped markets, market codes, crawls and rows per fixture."""
     return reports.market_depth_per_fixture(quotes(spark, tables_dir))
 
 
 def fixture_coverage_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixtures, offers and mapped share per competition and bookmaker."""
     return reports.fixture_coverage_by_competition(quotes(spark, tables_dir))
 
 
 def cross_book_fixture_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team pairings quoted by both bookmakers or by one only."""
     return reports.cross_book_fixture_overlap(offers(spark, tables_dir))
 
 # --- estimates, team resolution, persistence ----------------------------------------------
