@@ -789,6 +789,29 @@ SELECT CAST(rank AS INTEGER) AS rank, participant1, participant2, line, criteria
        sources, matchIds, urls, arbitrage, sport
 FROM ranked WHERE rank <= 200""")
 
+def _json_field(name: str) -> str:
+    return f"CASE WHEN {name} IS NOT NULL THEN '\"{name}\":' || CAST(to_json({name}) AS VARCHAR) END"
+
+
+EXPORT_FIELDS = ["arbitrage", "criteria", "grouped_odds", "line", "matchIds", "participant1",
+                 "participant2", "sources", "sport", "urls"]
+
+# Lines of 1,000 ranked rows, each row a JSON object with sorted keys and no null fields.
+EXPORT_OPPORTUNITIES_SQL = ("WITH " + QUOTES_CTE + "," + LINKS_CTE + ","
+                            + pairing_sql("SELECT * FROM quotes", MATCH_KEY) + """,
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY arbitrage DESC NULLS LAST, participant1 ASC NULLS FIRST,
+         participant2 ASC NULLS FIRST, line ASC NULLS FIRST, criteria ASC NULLS FIRST) AS rank
+  FROM pairs
+),
+objects AS (
+  SELECT rank, '{' || array_to_string(list_filter([""" + ", ".join(_json_field(f) for f in EXPORT_FIELDS) + """],
+                                                  lambda x: x IS NOT NULL), ',') || '}' AS obj
+  FROM ranked
+)
+SELECT CAST((rank - 1) // 1000 AS BIGINT) AS bucket, '[' || string_agg(obj, ', ' ORDER BY rank) || ']' AS json
+FROM objects GROUP BY 1""")
+
 REFERENCE_SQL = {
     "normalise_book_a": NORMALISE_BOOK_A_SQL,
     "normalise_book_b": NORMALISE_BOOK_B_SQL,
@@ -837,4 +860,5 @@ REFERENCE_SQL = {
     "three_way_partial_offers": THREE_WAY_PARTIAL_OFFERS_SQL,
     "offer_validation_report": OFFER_VALIDATION_REPORT_SQL,
     "preview_top_opportunities": PREVIEW_TOP_OPPORTUNITIES_SQL,
+    "export_opportunities": EXPORT_OPPORTUNITIES_SQL,
 }
