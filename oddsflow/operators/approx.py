@@ -54,6 +54,8 @@ def busiest_teams(offers: DataFrame, share: float = 0.01) -> DataFrame:
                    .where(F.col("team").isNotNull()))
     per_team = appearances.groupBy("source", "team").agg(F.count(F.lit(1)).alias("n"))
     totals = per_team.groupBy("source").agg(F.sum("n").alias("total"))
+    # Exact decimal comparison: a team at exactly ``share`` is reported.
+    threshold = F.lit(str(share)).cast("decimal(20,10)") * F.col("total").cast("decimal(20,0)")
     return (per_team.join(totals, "source")
-            .where(F.col("n") >= F.lit(share) * F.col("total"))
+            .where(F.col("n").cast("decimal(20,0)") >= threshold)
             .select("source", "team", F.col("n").cast("double").alias("appearances_estimate")))

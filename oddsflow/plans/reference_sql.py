@@ -812,6 +812,17 @@ objects AS (
 SELECT CAST((rank - 1) // 1000 AS BIGINT) AS bucket, '[' || string_agg(obj, ', ' ORDER BY rank) || ']' AS json
 FROM objects GROUP BY 1""")
 
+# Teams with at least 1% of their bookmaker's appearances (counted exactly).
+APPROX_BUSIEST_TEAMS_SQL = "WITH " + OFFERS_CTE + """,
+appearances AS (
+  SELECT source, participant1 AS team FROM offers WHERE participant1 IS NOT NULL
+  UNION ALL SELECT source, participant2 FROM offers WHERE participant2 IS NOT NULL
+),
+per_team AS (SELECT source, team, count(*) AS n FROM appearances GROUP BY ALL),
+totals AS (SELECT source, sum(n) AS total FROM per_team GROUP BY source)
+SELECT p.source, p.team, CAST(p.n AS DOUBLE) AS appearances_estimate
+FROM per_team p JOIN totals t USING (source) WHERE p.n >= 0.01 * t.total"""
+
 REFERENCE_SQL = {
     "normalise_book_a": NORMALISE_BOOK_A_SQL,
     "normalise_book_b": NORMALISE_BOOK_B_SQL,
@@ -861,4 +872,5 @@ REFERENCE_SQL = {
     "offer_validation_report": OFFER_VALIDATION_REPORT_SQL,
     "preview_top_opportunities": PREVIEW_TOP_OPPORTUNITIES_SQL,
     "export_opportunities": EXPORT_OPPORTUNITIES_SQL,
+    "approx_busiest_teams": APPROX_BUSIEST_TEAMS_SQL,
 }

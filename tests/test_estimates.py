@@ -67,3 +67,12 @@ def test_margin_quantiles_rank_error(spark, data_root):
             assert ranks, (r.criteria, q, v)
             best = min(abs(k - target) for k in ranks)
             assert best <= (0 if n <= 100 else 0.01 * n), (r.criteria, q, n, best)
+
+
+def test_team_at_exactly_the_share_is_reported(spark):
+    from oddsflow.operators.approx import busiest_teams
+
+    # Made-up appearances: one team holds exactly 1% of 6,100.
+    rows = [("s", "T1", None)] * 61 + [("s", f"X{i}", None) for i in range(6100 - 61)]
+    df = spark.createDataFrame(rows, "source string, participant1 string, participant2 string")
+    assert [r.team for r in busiest_teams(df, 0.01).collect()] == ["T1"]
