@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsflow.llm.decontamination import find_contamination
+from oddsflow.llm.labelled import held_out, labelled_sample
+from oddsflow.llm.language import detect_language, fit_languages
 from oddsflow.llm.mixing import mix_sources
+from oddsflow.llm.near_duplicates import near_duplicate_groups
+from oddsflow.llm.quality import fit_quality, score_quality
 from oddsflow.llm.sharding import shard_documents, text_bytes
 from oddsflow.sources.tables import table_path
 
@@ -27,3 +32,36 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (shard_documents(documents)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies each document belongs to."""
+    return near_duplicate_groups(stored(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    documents = stored(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_contamination(documents, stored(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, tables_dir: str, per_language: int = 40) -> DataFrame:
+    """The language of every document, learned from ``per_language`` labelled ones not held out."""
+    documents = stored(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    labels = documents.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("lang").alias("label"))
+    model = fit_languages(labelled_sample(labels, documents.select("doc_id", "text"), per_language))
+    return (detect_language(documents.select("doc_id", "text"), model)
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str, per_label: int = 800) -> DataFrame:
+    """The quality of every document, learned from ``per_label`` good and as many bad ones not held out."""
+    documents = stored(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = (stored(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+              .select("doc_id", F.col("quality").alias("label")))
+    network = fit_quality(labelled_sample(labels, documents, per_label))
+    return (score_quality(documents, network, "score")
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
