@@ -15,9 +15,11 @@ prefix is extended by as many shingles as the pairs need to stay exact:
   two that partners, being of similar size, have in common.
 
 Sets found under the same entry are compared with the smallest of them.  Only sets that
-are unlike it are compared with others, and only where the distances to the smallest
-allow a link (Jaccard distance obeys the triangle inequality).  A group of many
-near-copies thus costs one comparison per copy, and no link between components is lost.
+are unlike it are compared with others, only across components, and only where the
+distances to the smallest allow a link (Jaccard distance obeys the triangle inequality).  A
+group of many near-copies thus costs about one comparison per copy, and no link between
+components is lost.  Before full sets are fetched, coarse histograms of their shingles rule
+out most pairs: two sets differ by at least as much as their histograms do.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsflow.llm.text_bytes import mix, shingle_sets, slices, utf8
@@ -55,26 +57,50 @@ def _each(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[pa.Record
                 yield batch, i, found
 
 
+PROFILE = ["doc_id", "n_shingles", "set_id", "cut", "counts"]
+
+
+def set_id(found: np.ndarray) -> int:
+    return int(mix(found + np.uint64(len(found))).sum(dtype=np.uint64).view(np.int64))
+
+
+def histogram(found: np.ndarray) -> bytes:
+    """Shingles per hash class, with a quarter to an eighth as many classes (a power of two) as shingles."""
+    classes = 1 << max(len(found).bit_length() - 3, 0)
+    counts = np.bincount((found & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
+def least_difference(a: pa.Array, b: pa.Array) -> pa.Array:
+    """A lower bound for the shingles that only one of two sets has, from their histograms."""
+    out = []
+    for x, y in zip(a.to_pylist(), b.to_pylist()):
+        x, y = np.frombuffer(x, np.uint16).astype(np.int64), np.frombuffer(y, np.uint16).astype(np.int64)
+        classes = min(len(x), len(y))
+        out.append(int(np.abs(x.reshape(-1, classes).sum(axis=0) - y.reshape(-1, classes).sum(axis=0)).sum()))
+    return pa.array(out, pa.int64())
+
+
 def _profiles(k: int):
     """Per document its set's size and fingerprint, then the partition's counts per hash cell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int32)
-        ids, sizes, prints = [], [], []
+        ids, sizes, prints, coarse = [], [], [], []
 
         def flush():
-            n = len(ids)
             return pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["doc_id", "n_shingles", "set_id", "cut", "counts"])
+                pa.nulls(len(ids), pa.int32()), pa.array(coarse, pa.binary())], PROFILE)
 
         for batch, i, found in _each(batches, k):
             ids.append(batch.column("doc_id")[i].as_py())
             sizes.append(len(found))
-            prints.append(int(mix(found + np.uint64(len(found))).sum(dtype=np.uint64).view(np.int64)) if len(found) else None)
+            prints.append(set_id(found) if len(found) else None)
+            coarse.append(histogram(found))
             np.add.at(counts, (found >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
             if len(ids) >= 10_000:
                 yield flush()
-                ids, sizes, prints = [], [], []
+                ids, sizes, prints, coarse = [], [], [], []
         if ids:
             yield flush()
         if counts.any():
@@ -82,7 +108,7 @@ def _profiles(k: int):
             yield pa.RecordBatch.from_arrays(
                 [nothing, nothing, nothing, pa.array(range(CUTS), pa.int32()),
                  pa.array([c.tobytes() for c in np.split(counts, CUTS)], pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "cut", "counts"])
+                PROFILE)
     return run
 
 
@@ -142,21 +168,21 @@ def entries(found: np.ndarray, ranks: np.ndarray, frequent: int, percent: int) -
 
 
 def _index(k: int, ranks, frequent: int, percent: int):
+    """The entries of every set, ``(entry, set_id)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ranks.value
         ids, lists, held = [], [], 0
 
         def flush():
-            flat = np.concatenate(lists).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, flat)], ["set_id", "entries"])
+            owners = np.repeat(np.array(ids, np.int64), [len(x) for x in lists])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists).view(np.int64)), pa.array(owners)], ["entry", "set_id"])
 
         for _, _, found in _each(batches, k):
             if len(found):
-                ids.append(int(mix(found + np.uint64(len(found))).sum(dtype=np.uint64).view(np.int64)))
+                ids.append(set_id(found))
                 lists.append(entries(found, table, frequent, percent))
                 held += len(lists[-1])
-                if held > 1_000_000:
+                if held > 200_000:
                     yield flush()
                     ids, lists, held = [], [], 0
         if ids:
@@ -177,13 +203,33 @@ def _sets(k: int):
     return run
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``union`` sizes to pairs ``(a, b)`` of set ids."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
-            .withColumn("union", F.size("_a") + F.size("_b") - F.col("shared")).drop("_a", "_b"))
+def _compare(pairs: DataFrame, owners: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Add ``far``, ``exact`` and ``linked`` to distinct pairs ``(a, b)`` of set ids.
+
+    ``far`` is the Jaccard distance if ``exact``, else a lower bound that is too far for a link.
+    """
+    of = lambda side: owners.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                    F.col("histogram").alias(f"h_{side}"))
+    both = F.col("n_a") + F.col("n_b")
+    apart = F.arrow_udf(least_difference, "bigint")("h_a", "h_b")
+    bounded = reliable_checkpoint(
+        pairs.join(of("a"), "a").join(of("b"), "b").withColumn("apart", apart)
+        .select("a", "b", both.alias("both"), (2 * F.col("apart") / (both + F.col("apart"))).alias("far")))
+    possible = F.col("far") <= 1 - percent / 100 + 1e-9
+    close = bounded.where(possible).select("a", "b", "both")
+
+    wanted = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    keepers = owners.join(wanted, "set_id").select("set_id", "doc_id")
+    sets = reliable_checkpoint(texts.join(keepers, "doc_id").select("set_id", "text")
+                               .mapInArrow(_sets(k), "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
+    compared = (close.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a")), "a")
+                .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b")), "b")
+                .withColumn("shared", F.size(F.array_intersect("_a", "_b"))))
+    union = F.col("both") - F.col("shared")
+    return reliable_checkpoint(
+        compared.select("a", "b", (1 - F.col("shared") / union).alias("far"), F.lit(True).alias("exact"),
+                        (100 * F.col("shared") >= percent * union).alias("linked"))
+        .unionByName(bounded.where(~possible).select("a", "b", "far", F.lit(False).alias("exact"), F.lit(False).alias("linked"))))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
@@ -200,37 +246,36 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, k: int = 5) -
     profiles = reliable_checkpoint(texts.mapInArrow(
         _profiles(k), "doc_id long, n_shingles long, set_id long, cut int, counts binary"))
     ranks, frequent = shingle_order(profiles)
-    owners = profiles.where("cut IS NULL").select("doc_id", "n_shingles", "set_id")
-
-    index = reliable_checkpoint(texts.select("text").mapInArrow(
-        _index(k, spark.sparkContext.broadcast(ranks), frequent, percent), "set_id long, entries array<long>"))
-    posted = index.select("set_id", F.explode("entries").alias("entry"))
-    # Copies have one set id, so an entry is shared only if its smallest and largest set differ.
-    shared = (posted.groupBy("entry").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last"))
-              .where(F.col("hub") != F.col("_last")).select("entry", "hub"))
-    met = reliable_checkpoint(posted.join(shared, "entry").where(F.col("set_id") != F.col("hub")).distinct())
-
-    wanted = met.select("set_id").union(met.select("hub")).distinct()
-    keepers = (owners.where("doc_id IS NOT NULL").join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    sets = reliable_checkpoint(texts.join(keepers, "doc_id").select("set_id", "text").mapInArrow(
-        _sets(k), "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
-
-    to_hub = reliable_checkpoint(_distances(met.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), sets))
-    linked = 100 * F.col("shared") >= percent * F.col("union")
-    near = to_hub.withColumn("linked", linked).withColumn("far", 1 - F.col("shared") / F.col("union"))
-    around = met.join(near.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "linked", "far"), ["hub", "set_id"])
-    stray = around.where(~F.col("linked")).select("entry", F.col("set_id").alias("a"), F.col("far").alias("_far"))
-    other = around.select("entry", F.col("set_id").alias("b"), "far", "linked")
+    rows = profiles.where("cut IS NULL").select("doc_id", "n_shingles", "set_id", F.col("counts").alias("histogram"))
+    owners = reliable_checkpoint(
+        rows.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("histogram").alias("histogram")))
+
+    # An entry's sets come sorted, so its smallest one is at hand without holding the others.  A group
+    # of near-copies shares many entries, which spreads it over as many tasks.
+    index = texts.select("text").mapInArrow(
+        _index(k, spark.sparkContext.broadcast(ranks), frequent, percent), "entry long, set_id long")
+    smallest = F.first("set_id").over(Window.partitionBy("entry").orderBy("set_id"))
+    met = reliable_checkpoint(index.withColumn("hub", smallest).where(F.col("set_id") != F.col("hub")).distinct())
+
+    near = _compare(met.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), owners, texts, k, percent)
+    links = near.where("linked").select("a", "b")
+    so_far = connected_components(links, "a", "b").withColumnRenamed("id", "set_id")
+    around = (met.join(near.withColumnsRenamed({"a": "hub", "b": "set_id"}), ["hub", "set_id"])
+              .join(so_far, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    stray = around.where(~F.col("linked")).select("entry", *[F.col(c).alias(f"_{c}") for c in ("set_id", "far", "exact", "component")])
     reach = 1 - percent / 100 + 1e-9
-    rest = (stray.join(other, "entry")
-            .where((F.col("linked") | (F.col("a") < F.col("b"))) & (F.abs(F.col("far") - F.col("_far")) <= reach))
-            .select("a", "b").distinct())
-    links = (near.where("linked").select("a", "b").unionByName(_distances(rest, sets).where(linked).select("a", "b")))
-
-    # Ids are joined through their sets: every document points at the smallest id with its set.
-    first = owners.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    rest = (stray.join(around, "entry")
+            .where((F.col("component") != F.col("_component")) & (F.col("linked") | (F.col("_set_id") < F.col("set_id")))
+                   & (~F.col("exact") | (F.col("_far") - F.col("far") <= reach))
+                   & (~F.col("_exact") | (F.col("far") - F.col("_far") <= reach)))
+            .select(F.col("_set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+    links = links.unionByName(_compare(rest, owners, texts, k, percent).where("linked").select("a", "b"))
+
+    # Documents with the same set follow their set's smallest id.
     components = connected_components(links, "a", "b").select(F.col("id").alias("set_id"), F.col("component").alias("_set"))
-    named = first.join(components, "set_id", "left").withColumn("_set", F.coalesce("_set", "set_id"))
-    smallest = named.groupBy("_set").agg(F.min("first").alias("component_id"))
-    return (owners.join(named.join(smallest, "_set").select("set_id", "component_id"), "set_id", "left")
+    named = (owners.select("set_id", F.col("doc_id").alias("first")).join(components, "set_id", "left")
+             .withColumn("_set", F.coalesce("_set", "set_id")))
+    smallest_id = named.groupBy("_set").agg(F.min("first").alias("component_id"))
+    return (rows.join(named.join(smallest_id, "_set").select("set_id", "component_id"), "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
