@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from oddsflow.llm.labelled import held_out, labelled_sample
 from oddsflow.llm.language import detect_language, fit_languages
 from oddsflow.llm.mixing import mix_sources
 from oddsflow.llm.near_duplicates import near_duplicate_groups
+from oddsflow.llm.nearest import nearest_neighbours
 from oddsflow.llm.quality import fit_quality, score_quality
 from oddsflow.llm.sharding import shard_documents, text_bytes
+from oddsflow.llm.token_counts import count_tokens
 from oddsflow.sources.tables import table_path
 
 
@@ -65,3 +69,17 @@ def document_quality(spark: SparkSession, tables_dir: str, per_label: int = 800)
     return (score_quality(documents, network, "score")
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Tokens per document under a stored vocabulary, by default one in the folder ``TOKENIZER_DIR``."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        model = file.read()
+    return count_tokens(stored(spark, tables_dir, "documents").select("doc_id", "text"), model).select("doc_id", "n_tokens")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    vectors = stored(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
