@@ -115,18 +115,22 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """``struct<lang, score>`` per text; the score compares the best language with the next."""
-        data, offsets = letters_only(texts)
-        parts = [self.phrases(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slices(offsets)]
+        offsets = utf8(texts)[1]
+        parts = [self._predict(texts.slice(a, b - a)) for a, b in slices(offsets)]
+        names, scores = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(names.tolist(), pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+    def _predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         readable = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-        if not self.languages or not parts:
-            return pa.StructArray.from_arrays([pa.array([UNKNOWN] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))], ["lang", "score"])
-        need = np.concatenate(parts) / np.maximum(np.diff(offsets), 1)[:, None]
-        best = need.argmin(axis=1)
+        if not self.languages:
+            return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        data, offsets = letters_only(texts)
+        need = self.phrases(data, offsets) / np.maximum(np.diff(offsets), 1)[:, None]
         order = np.sort(need, axis=1)
         other = order[:, 1] if order.shape[1] > 1 else np.full(len(need), 1.0)
         score = np.where(readable, other / np.maximum(order[:, 0] + other, 1e-9), 0.0)
-        names = np.where(readable, np.array(self.languages, object)[best], UNKNOWN)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))], ["lang", "score"])
+        names = np.where(readable, np.array(self.languages, object)[need.argmin(axis=1)], UNKNOWN)
+        return names, np.clip(score, 0, 1)
 
 
 def fit_languages(rows: list, sample_bytes: int = 20_000) -> LanguageModel:

@@ -13,6 +13,7 @@ from oddsflow.llm.language import detect_language, fit_languages
 from oddsflow.llm.mixing import mix_sources
 from oddsflow.llm.near_duplicates import near_duplicate_groups
 from oddsflow.llm.nearest import nearest_neighbours
+from oddsflow.llm.personal_data import KINDS, find_personal_data, fit_tagger
 from oddsflow.llm.quality import fit_quality, score_quality
 from oddsflow.llm.sharding import shard_documents, text_bytes
 from oddsflow.llm.token_counts import count_tokens
@@ -83,3 +84,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     vectors = stored(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str, sample: int = 1500) -> DataFrame:
+    """Personal data in every document, with a network fitted on the texts of ``sample`` documents.
+
+    The counts and ``base_sha256`` cover the fixed patterns, ``spans`` the network's additions as well.
+    """
+    documents = stored(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = documents.where(F.col("text").rlike(r"[0-9]")).select("doc_id", F.lit("digits").alias("label"))
+    tagger = fit_tagger([row["text"] for row in labelled_sample(marked, documents, sample)])
+    base = F.filter("personal_data", lambda s: ~s["added"])
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return (find_personal_data(documents, tagger).withColumn("base", base)
+            .select("doc_id", *map(number, KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("personal_data").alias("spans")))
