@@ -33,7 +33,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of equal bytes over all documents, with each document's place."""
     documents = (stored(spark, tables_dir, "documents")
-                 .select("doc_id", "text", text_bytes(F.col("text")).alias("size"), F.crc32("text").alias("text_crc32")))
+                 .select("doc_id", "text", text_bytes(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")))
     return (shard_documents(documents)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
