@@ -18,8 +18,6 @@ EVENT = "event"
 # Feed shape of each bookmaker in the stored tables (their ``feed_format``).
 KNOWN_FEEDS = {"book_a": FIXTURE, "book_b": EVENT}
 
-MAX_BOOKMAKERS = 10_000
-
 
 def feed_of(source: str, feed: str | None = None) -> str:
     """The feed shape of ``source``: ``feed`` if given, else the known shape."""
@@ -30,9 +28,6 @@ def feed_of(source: str, feed: str | None = None) -> str:
 
 
 def feeds_from_table(bookmakers: DataFrame) -> dict[str, str]:
-    """``source -> feed_format`` from a bookmakers table (a small, size-checked dimension)."""
-    rows = (bookmakers.where("feed_format IS NOT NULL").select("source", "feed_format")
-            .limit(MAX_BOOKMAKERS + 1).collect())
-    if len(rows) > MAX_BOOKMAKERS:
-        raise ValueError("bookmakers table is larger than a dimension should be")
+    """``source -> feed_format`` from the bookmakers table, one row per bookmaker."""
+    rows = bookmakers.where("feed_format IS NOT NULL").select("source", "feed_format").collect()
     return {r.source: r.feed_format for r in rows}

@@ -24,7 +24,6 @@ from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
 
 ID_TYPE = "decimal(38,0)"
-MAX_BOOKMAKERS = 1000
 
 
 def offer_versions(quotes: DataFrame) -> DataFrame:
@@ -48,13 +47,9 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
                                .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE)))
 
 
-def bookmaker_tags(versions: DataFrame, limit: int = MAX_BOOKMAKERS) -> list[str]:
-    """The bookmakers present, ascending (a small dimension, size-checked)."""
-    tags = [r.source for r in versions.select("source").distinct().orderBy("source")
-            .limit(limit + 1).collect()]
-    if len(tags) > limit:
-        raise ValueError("more bookmakers than a dimension should hold")
-    return tags
+def bookmaker_tags(versions: DataFrame) -> list[str]:
+    """The bookmakers present, ascending."""
+    return [r.source for r in versions.select("source").distinct().orderBy("source").collect()]
 
 
 def market_states(versions: DataFrame, sources: list[str]) -> DataFrame:

@@ -1,46 +1,18 @@
-"""One-pass estimates over large offer histories.
-
-Distinct fixtures per competition use HyperLogLog++ (``approx_count_distinct``)
-for every group; groups the sketch places at or below a small-group cut-off are
-then counted exactly from their own rows only, so small groups are exact and
-large groups never pay for an exact distinct count.
-"""
+"""Cheap summaries over large offer histories, each from one read of the offers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RELATIVE_SD = 0.01
-# Groups estimated at or below this many fixtures are recounted exactly.  It
-# sits far above 100 so that, at 1% relative error, every group whose true
-# count is at most 100 is recounted.
-EXACT_BELOW = 400
-
+def fixtures_per_group(offers: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, its number of distinct fixtures.
 
-def approx_fixtures_per_group(offers: DataFrame, group: list[str],
-                              rsd: float = RELATIVE_SD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group: an estimate of distinct ``matchId`` (exact for small groups)."""
-    estimates = offers.groupBy(*group).agg(
-        F.approx_count_distinct("matchId", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") <= exact_below).select(
-        *[F.col(g).alias(f"s_{g}") for g in group])
-    cond = None
-    for g in group:
-        c = F.col(g).eqNullSafe(F.col(f"s_{g}"))
-        cond = c if cond is None else cond & c
-    exact = (offers.join(small, cond, "left_semi")
-             .groupBy(*group, "matchId").count()
-             .groupBy(*group).agg(F.count(F.lit(1)).alias("exact")))
-    left = estimates.alias("e")
-    right = exact.alias("x")
-    on = None
-    for g in group:
-        c = F.col(f"e.{g}").eqNullSafe(F.col(f"x.{g}"))
-        on = c if on is None else on & c
-    return left.join(right, on, "left").select(
-        *[F.col(f"e.{g}").alias(g) for g in group],
-        F.coalesce(F.col("x.exact"), F.col("e.estimate")).cast("double").alias("fixtures_estimate"))
+    Offers are combined map-side to one row per fixture before they move, so the exact
+    count costs about as much as a sketch.
+    """
+    return (offers.groupBy(*group, "matchId").agg(F.lit(1).alias("one"))
+            .groupBy(*group).agg(F.count("matchId").cast("double").alias("fixtures_estimate")))
 
 
 def busiest_teams(offers: DataFrame, share: float = 0.01) -> DataFrame:

@@ -1,9 +1,7 @@
 """Small dimension tables (market aliases, bookmakers) and how they are joined.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to Spark's shuffle strategies (and to
-AQE's runtime re-planning), so a dimension that unexpectedly grows degrades to a
-slower plan instead of an executor out-of-memory.
+The joins carry no hints: Spark broadcasts a dimension when its measured size allows,
+and otherwise shuffles and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -11,17 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that the jobs broadcast.  Alias and bookmaker rows
-# are short strings, so this bound keeps a broadcast well under 100 MB.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def market_lookup(aliases: DataFrame, source: str) -> DataFrame:
     """One row per alias label of ``source``: ``(alias_label, criteria)``.
 
@@ -37,10 +24,9 @@ def map_market(df: DataFrame, aliases: DataFrame, source: str,
                label_col: str = "label") -> DataFrame:
     """Add ``criteria``: the canonical market of ``label_col``, null when unmapped.
 
-    Exact text match: no trimming or case folding.  A left broadcast hash join
-    against the (size-checked) alias table, so the quote side never shuffles.
+    Exact text match: no trimming or case folding.
     """
-    lookup = checked_broadcast(market_lookup(aliases, source))
+    lookup = market_lookup(aliases, source)
     return (df.join(lookup, F.col(label_col) == F.col("alias_label"), "left")
             .drop("alias_label"))
 
@@ -57,7 +43,7 @@ def with_event_url(df: DataFrame, bookmakers: DataFrame, out: str = "url",
 
     Null when the source has no bookmaker row, a null prefix, or a null id.
     """
-    prefixes = checked_broadcast(link_prefixes(bookmakers))
+    prefixes = link_prefixes(bookmakers)
     return (df.join(prefixes, F.col(source_col) == F.col("link_source"), "left")
             .withColumn(out, F.concat(F.col("link_prefix"), F.col(match_col).cast("string")))
             .drop("link_source", "link_prefix"))

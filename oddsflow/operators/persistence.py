@@ -74,12 +74,3 @@ def positive_spells(quotes: DataFrame) -> DataFrame:
          - F.unix_seconds("opened_at")).alias("open_seconds"),
         "crawls_open", "peak_arbitrage")
 
-
-def persistence_summary(spells: DataFrame) -> DataFrame:
-    """Per market code: spells, how many are still open, and open time statistics."""
-    return spells.groupBy("criteria").agg(
-        F.count(F.lit(1)).alias("spells"),
-        F.count(F.when(F.col("still_open"), 1)).alias("still_open"),
-        F.avg("open_seconds").alias("avg_open_seconds"),
-        F.max("open_seconds").alias("max_open_seconds"))
-

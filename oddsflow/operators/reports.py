@@ -149,7 +149,7 @@ def offer_issues(book_a: DataFrame, book_b: DataFrame) -> DataFrame:
         issues = F.filter(F.array(*rules), lambda x: x.isNotNull())
         return df.select("source", "matchId", "betId", "captured_at", "landed_at",
                          "participant1", "participant2", "startDate", "sport", "label",
-                         issues.alias("issues"))
+                         issues.alias("issues"), F.to_json(F.struct("*")).alias("offer"))
 
     return tag(book_a, a_rules).unionByName(tag(book_b, b_rules))
 

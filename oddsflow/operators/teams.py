@@ -8,10 +8,8 @@ their smallest ``source|team`` string.
 
 Fixture links come from two equi-joins on (kick-off, competition, home name) and
 (kick-off, competition, away name), never from pairing every fixture of a
-kick-off with every other.  Components are found by min-label propagation:
-each round is one join and one aggregation (combined map-side), lineage is
-cut with a reliable checkpoint each round, and rounds continue until no label
-changes.
+kick-off with every other.  Components come from alternating star
+contractions, whose rounds grow with the logarithm of the longest chain of names.
 """
 
 from __future__ import annotations
@@ -20,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsflow.functions.time import parse_instant
-from oddsflow.operators.dimensions import checked_broadcast
-from oddsflow.session import reliable_checkpoint
+from oddsflow.operators.components import connected_components
 
 
 def node_id(source, team):
@@ -44,7 +41,7 @@ def fixtures(offers: DataFrame) -> DataFrame:
 
 
 def team_edges(offers: DataFrame, a: str = "book_a", b: str = "book_b") -> DataFrame:
-    """Undirected links between spellings, as directed ``(src, dst)`` pairs both ways."""
+    """Links between spellings, ``(src, dst)``."""
     nodes = team_nodes(offers)
     same = (nodes.where(F.col("source") == a).select("team")
             .join(nodes.where(F.col("source") == b).select("team"), "team")
@@ -64,30 +61,14 @@ def team_edges(offers: DataFrame, a: str = "book_a", b: str = "book_b") -> DataF
     fixture_links = (sides.where(F.col("e.x").isNotNull() & F.col("e.y").isNotNull())
                      .select(node_id(F.lit(a), F.col("e.x")).alias("src"),
                              node_id(F.lit(b), F.col("e.y")).alias("dst")))
-    one_way = same.unionByName(fixture_links).distinct()
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, cluster)``: the smallest node id reachable from each node."""
-    edges = reliable_checkpoint(edges)
-    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("cluster")))
-    while True:
-        offered = edges.join(labels, edges.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("cluster"))
-        updated = reliable_checkpoint(labels.unionByName(offered).groupBy("id")
-                                      .agg(F.min("cluster").alias("cluster")))
-        changed = (updated.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.cluster") != F.col("o.cluster")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
+    return same.unionByName(fixture_links).distinct()
 
 
 def team_clusters(offers: DataFrame) -> DataFrame:
     """One row per spelling: its cluster label and the cluster's size."""
     nodes = team_nodes(offers)
-    labels = connected_components(nodes.select("id"), team_edges(offers))
+    linked = connected_components(team_edges(offers))
+    labels = nodes.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"))
     sized = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (nodes.join(labels, "id").join(sized, "cluster")
             .select("source", "team", "cluster", "cluster_size"))
@@ -96,11 +77,9 @@ def team_clusters(offers: DataFrame) -> DataFrame:
 def with_team_clusters(quotes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Add ``team1``/``team2``: the clusters of the quote's home and away spellings.
 
-    The cluster table has one row per spelling, so it is broadcast after a size
-    check; a team appearing in a large share of quotes then never skews a join.
+    The cluster table has one row per spelling, so the joins never multiply quotes.
     """
-    lookup = checked_broadcast(clusters.select(F.col("source").alias("c_source"),
-                                               F.col("team").alias("c_team"), "cluster"))
+    lookup = clusters.select(F.col("source").alias("c_source"), F.col("team").alias("c_team"), "cluster")
     home = lookup.select(F.col("c_source").alias("h_source"), F.col("c_team").alias("h_team"),
                          F.col("cluster").alias("team1"))
     away = lookup.select(F.col("c_source").alias("w_source"), F.col("c_team").alias("w_team"),

@@ -35,6 +35,7 @@ from oddsflow.operators.normalise import (
 from oddsflow.functions.text import numeric_line_key
 from oddsflow.functions.time import parse_instant
 from oddsflow.plans import jobs
+from oddsflow.schemas import OPPORTUNITY_DDL
 from oddsflow.session import fresh_run_dir
 from oddsflow.sources import sinks
 from oddsflow.sources import tables as T
@@ -362,7 +363,7 @@ def cross_book_fixture_overlap(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_fixtures_per_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct fixtures per bookmaker and competition, estimated in one pass."""
-    return approx.approx_fixtures_per_group(offers(spark, tables_dir), ["source", "competition"])
+    return approx.fixtures_per_group(offers(spark, tables_dir), ["source", "competition"])
 
 
 def approx_busiest_teams(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
@@ -408,10 +409,10 @@ def archive_snapshot(spark: SparkSession, tables_dir: str, history_path: str,
                    T.book_b_offers(spark, tables_dir).where(landed),
                    T.market_aliases(spark, tables_dir))
     snapshot = (find_opportunities(q, T.bookmakers(spark, tables_dir), ranked=False)
-                .withColumn("run_at", _ts(run_at))
-                .withColumn("run_id", F.unix_micros(_ts(run_at))))
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(history_path))
+                .withColumn("run_at", _ts(run_at)))
+    run_id = int(run_at.timestamp() * 1_000_000)
+    # The run's own folder is replaced, so a rerun without opportunities leaves none behind.
+    snapshot.write.mode("overwrite").parquet(os.path.join(history_path, f"run_id={run_id}"))
 
 
 def archive_opportunity_snapshots(spark: SparkSession, tables_dir: str,
@@ -420,7 +421,7 @@ def archive_opportunity_snapshots(spark: SparkSession, tables_dir: str,
     history = os.path.join(fresh_run_dir(spark, "archive_opportunity_snapshots"), "history")
     for run_at in run_times or landed_cutoffs(spark, tables_dir):
         archive_snapshot(spark, tables_dir, history, run_at)
-    stored = spark.read.parquet(history)
+    stored = spark.read.schema(f"{OPPORTUNITY_DDL}, run_at TIMESTAMP, run_id BIGINT").parquet(history)
     return stored.select("run_at", *OPPORTUNITY_COLUMNS).orderBy("run_at", *rank_order())
 
 

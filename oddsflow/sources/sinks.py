@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsflow.schemas import OPPORTUNITY_DDL, QUARANTINE_DDL, QUOTE_DDL
 
@@ -17,6 +18,10 @@ from oddsflow.schemas import OPPORTUNITY_DDL, QUARANTINE_DDL, QUOTE_DDL
 RAW_BATCH_SIZE = 50
 
 
+# Spark writes milliseconds unless told otherwise.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def source_folder(root: str, source: str) -> str:
     """The folder holding one bookmaker's part of a per-source dataset."""
     return os.path.join(root, f"source={source}")
@@ -24,8 +29,12 @@ def source_folder(root: str, source: str) -> str:
 
 def write_raw_batches(offers: DataFrame, root: str, source: str,
                       batch_size: int = RAW_BATCH_SIZE) -> None:
-    """Append raw offers as UTF-8 JSON Lines, at most ``batch_size`` per file."""
-    (offers.write.mode("append").option("maxRecordsPerFile", batch_size)
+    """Append raw offers as UTF-8 JSON Lines, at most ``batch_size`` per file, with their time of landing.
+
+    The folder is a landing folder: incremental runs read it as it is.
+    """
+    (offers.withColumn("landed_at", F.current_timestamp())
+     .write.mode("append").option("maxRecordsPerFile", batch_size).option("timestampFormat", MICROSECONDS)
      .json(source_folder(root, source)))
 
 

@@ -1,118 +1,76 @@
-"""Positive-margin alerts as a stateful stream over landing offer files.
-
-State is kept per team pair ``(participant1, participant2)``: every market of a
-fixture, and every line an offer moves between, shares that key.  The state
-holds each offer's current quote (its latest capture so far) and the markets
-already alerted, so it is bounded by the offers quoted for one pairing.  Within
-a micro-batch the key's rows are applied in arrival order, instant by instant;
-after each instant every market whose membership or prices changed is
-re-evaluated under the flagship rule, and the first time its margin exceeds the
-threshold an alert is emitted and remembered.  The checkpointed state makes
-each alert appear once, across restarts and replays.
+"""First-time positive-margin alerts while offers land.
+
+Every micro-batch is added to a stored quote history.  The markets it can have changed are
+those that any of its offers belongs or ever belonged to; for these alone the sweep over
+arrivals runs again, and markets that have had their alert stay silent.  The result is the
+same however the arrivals are cut into batches.  All steps are joins and aggregations, so a
+pairing that holds a large share of all offers is spread like any other.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from oddsflow.operators.alerts import first_alerts
+from oddsflow.operators.history import OFFER_KEY
+from oddsflow.schemas import MATCH_KEY
+from oddsflow.streaming.incremental import path_exists
 from oddsflow.streaming.sources import quote_stream
 
-ALERT_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, "
-             "alert_at TIMESTAMP, arbitrage DOUBLE, sources ARRAY<STRING>, matchIds ARRAY<STRING>")
-STATE_DDL = "offers STRING, alerted STRING"
-ALERT_COLUMNS = ["participant1", "participant2", "line", "criteria", "alert_at", "arbitrage",
-                 "sources", "matchIds"]
-
-
-def flagship_margin(first: list | None, second: list | None) -> float | None:
-    """The flagship margin of two odds lists (same rule as the batch expression)."""
-    def unusable(odds):
-        return odds is None or len(odds) == 0 or any(x is None or x <= 0 for x in odds)
-
-    if unusable(first) or unusable(second):
-        return None
-    if max(first) > max(second):
-        hi, lo = max(first), min(second)
-    else:
-        hi, lo = max(second), min(first)
-    return 100.0 - 100.0 * (1.0 / hi + 1.0 / lo)
-
-
-def _alerts_for_pair(threshold: float):
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        offers, alerted = {}, set()
-        if state.exists:
-            stored_offers, stored_alerted = state.get
-            offers = json.loads(stored_offers)
-            alerted = set(json.loads(stored_alerted))
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("landed_us", kind="stable")
-        out = []
-        for landed_us, instant in rows.groupby("landed_us", sort=True):
-            touched = set()
-            for r in instant.itertuples(index=False):
-                oid = json.dumps([r.source, r.matchId, r.betId])
-                current = offers.get(oid)
-                if current is not None and r.captured_us <= current["captured_us"]:
-                    continue
-                if current is not None:
-                    touched.add(current["market"])
-                market = json.dumps([r.line, r.criteria])
-                odds = None if r.odds is None else [None if pd.isna(x) else float(x) for x in r.odds]
-                offers[oid] = {"captured_us": int(r.captured_us), "market": market, "odds": odds,
-                               "source": r.source, "matchId": r.matchId}
-                touched.add(market)
-            for market in touched:
-                line, criteria = json.loads(market)
-                if criteria is None or market in alerted:
-                    continue
-                members = sorted((o for o in offers.values() if o["market"] == market),
-                                 key=lambda o: (o["source"], o["matchId"] or ""))
-                if len(members) != 2 or members[0]["source"] == members[1]["source"]:
-                    continue
-                margin = flagship_margin(members[0]["odds"], members[1]["odds"])
-                if margin is not None and margin > threshold:
-                    alerted.add(market)
-                    out.append((key[0], key[1], line, criteria, int(landed_us), margin,
-                                [members[0]["source"], members[1]["source"]],
-                                [members[0]["matchId"], members[1]["matchId"]]))
-        state.update((json.dumps(offers), json.dumps(sorted(alerted))))
-        frame = pd.DataFrame(out, columns=["participant1", "participant2", "line", "criteria",
-                                           "alert_us", "arbitrage", "sources", "matchIds"])
-        frame["alert_at"] = pd.to_datetime(frame["alert_us"], unit="us", utc=True)
-        yield frame[ALERT_COLUMNS]
-
-    return track
+QUOTE_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "
+             "betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP")
+ALERT_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, alert_at TIMESTAMP, "
+             "arbitrage DOUBLE, sources ARRAY<STRING>, matchIds ARRAY<STRING>")
+
+
+def matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows with (or, as ``left_anti``, without) an equal in ``keys``; nulls equal nulls."""
+    other = keys.select(*[F.col(n).alias(f"_{n}") for n in names])
+    same = F.lit(True)
+    for n in names:
+        same = same & F.col(n).eqNullSafe(F.col(f"_{n}"))
+    return rows.join(other, same, how)
+
+
+def new_alerts(history: DataFrame, landed: DataFrame, alerted: DataFrame, threshold: float) -> DataFrame:
+    """Alerts that the ``landed`` quotes (already part of ``history``) give rise to."""
+    offer, market = list(OFFER_KEY), list(MATCH_KEY)
+    touched = matching(history, landed, offer).where("criteria IS NOT NULL").select(*market).distinct()
+    silent = matching(touched, alerted, market, "left_anti")
+    members = matching(history, silent, market).select(*offer).distinct()
+    return matching(first_alerts(matching(history, members, offer), threshold), silent, market)
 
 
 def run_alerts(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str,
                threshold: float = 0.0) -> None:
-    """Emit first-time alerts for every newly landed offer file (append, checkpointed).
+    """Emit first-time alerts for every newly landed offer file.
 
-    The per-pairing function is shipped to the Python workers by value, so
-    executors need this module importable only on the driver.
+    A batch writes only folders of its own number, so a batch that is run again replaces itself.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    history_root, alert_root = os.path.join(work_root, "history"), os.path.join(work_root, "alerts")
+
+    def track(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(history_root, f"batch={batch_id}"))
+        history = spark.read.schema(f"{QUOTE_DDL}, batch BIGINT").parquet(history_root).where(F.col("batch") <= batch_id)
+        before = read_alerts(spark, work_root, batch_id)
+        (new_alerts(history.drop("batch"), history.where(F.col("batch") == batch_id), before, threshold)
+         .write.mode("overwrite").parquet(os.path.join(alert_root, f"batch={batch_id}")))
+
     quotes = quote_stream(spark, landing_root, aliases).select(
-        "participant1", "participant2", "line", "criteria", "source", "matchId", "betId", "odds",
-        F.unix_micros("captured_at").alias("captured_us"),
-        F.unix_micros("landed_at").alias("landed_us"))
-    alerts = quotes.groupBy("participant1", "participant2").applyInPandasWithState(
-        _alerts_for_pair(threshold), ALERT_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
-    query = (alerts.writeStream.outputMode("append").format("parquet")
-             .option("path", os.path.join(work_root, "alerts"))
-             .option("checkpointLocation", os.path.join(work_root, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def read_alerts(spark: SparkSession, work_root: str) -> DataFrame:
-    return spark.read.schema(ALERT_DDL).parquet(os.path.join(work_root, "alerts"))
+        *[F.col(c) for c in ("participant1", "participant2", "line", "criteria", "source")],
+        F.col("matchId").cast("string").alias("matchId"), F.col("betId").cast("string").alias("betId"),
+        F.col("odds").cast("array<double>").alias("odds"), "captured_at", "landed_at")
+    (quotes.writeStream.foreachBatch(track).option("checkpointLocation", os.path.join(work_root, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def read_alerts(spark: SparkSession, work_root: str, before: int | None = None) -> DataFrame:
+    """All alerts so far, or those of batches ``before`` a given one."""
+    path = os.path.join(work_root, "alerts")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ALERT_DDL)
+    stored = spark.read.schema(f"{ALERT_DDL}, batch BIGINT").parquet(path)
+    return (stored if before is None else stored.where(F.col("batch") < before)).drop("batch")

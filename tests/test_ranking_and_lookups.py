@@ -4,10 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from builders import a_offer, aliases, book_a, bookmakers
+from builders import bookmakers
 from oddsflow.operators import dimensions
 from oddsflow.operators.export import global_rank, pack_json_arrays
-from oddsflow.operators.normalise import fixture_quotes
 
 
 def test_global_rank_is_dense_and_ordered_across_partitions(spark):
@@ -34,15 +33,7 @@ def test_packed_lines_hold_at_most_per_line_rows(spark):
     assert lines[-1].json.count('"id"') == 5 and lines[0].json.startswith('[{"id":0,')
 
 
-def test_lookups_above_the_broadcast_bound_give_the_same_rows(spark, monkeypatch):
-    rows = [a_offer(f"2:{i}", i, "H", "A", label, [("Over 2,5", 2.0), ("Under 2,5", 1.8)])
-            for i, label in enumerate(["Total Goals", "Both Teams Score", "Unknown", "H Total Goals "])]
-    offers = book_a(spark, rows)
-    small = fixture_quotes(offers, aliases(spark)).collect()
-    original = dimensions.checked_broadcast
-    monkeypatch.setattr(dimensions, "checked_broadcast", lambda df, max_rows=0: original(df, 0))
-    large = fixture_quotes(offers, aliases(spark))
-    assert sorted(map(str, large.collect())) == sorted(map(str, small))
+def test_unknown_bookmakers_have_no_link(spark):
     linked = dimensions.with_event_url(spark.createDataFrame([("book_a", "1"), ("book_z", "2")],
                                                              "source STRING, matchId STRING"),
                                        bookmakers(spark))
