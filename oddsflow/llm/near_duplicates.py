@@ -14,12 +14,12 @@ prefix is extended by as many shingles as the pairs need to stay exact:
   shingle to the prefix.  The number of classes follows the set's size, up to powers of
   two that partners, being of similar size, have in common.
 
-Sets found under the same entry are compared with the smallest of them.  Only sets that
-are unlike it are compared with others, only across components, and only where the
-distances to the smallest allow a link (Jaccard distance obeys the triangle inequality).  A
-group of many near-copies thus costs about one comparison per copy, and no link between
-components is lost.  Before full sets are fetched, coarse histograms of their shingles rule
-out most pairs: two sets differ by at least as much as their histograms do.
+Sets found under the same entry gather around the smallest of them.  Coarse histograms of
+their shingles first rule out members that differ too much from all others: two sets differ
+by at least as much as their histograms do.  The full sets of the rest are then compared, but
+never both ways and not among those that already belong together, so a group of many
+near-copies costs about one comparison per copy.  A group too large for one task is compared
+in blocks.  Only links leave the tasks, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from oddsflow.session import reliable_checkpoint
 
 CELL_BITS = 19  # cells of the frequency table: its size is fixed, 4 bytes a cell
 CUTS = 64  # pieces in which partial tables are added up
+BLOCK_SHINGLES = 2_000_000  # of one block of sets, 8 bytes each
 PAIRED_FROM = 16  # shingles from which frequent ones are paired
 
 # Bytes as words see them: A-Z lower-cased, white space (9 to 13 and 32) between words.
@@ -71,16 +72,6 @@ def histogram(found: np.ndarray) -> bytes:
     return np.minimum(counts, 65535).astype(np.uint16).tobytes()
 
 
-def least_difference(a: pa.Array, b: pa.Array) -> pa.Array:
-    """A lower bound for the shingles that only one of two sets has, from their histograms."""
-    out = []
-    for x, y in zip(a.to_pylist(), b.to_pylist()):
-        x, y = np.frombuffer(x, np.uint16).astype(np.int64), np.frombuffer(y, np.uint16).astype(np.int64)
-        classes = min(len(x), len(y))
-        out.append(int(np.abs(x.reshape(-1, classes).sum(axis=0) - y.reshape(-1, classes).sum(axis=0)).sum()))
-    return pa.array(out, pa.int64())
-
-
 def _profiles(k: int):
     """Per document its set's size and fingerprint, then the partition's counts per hash cell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,33 +194,91 @@ def _sets(k: int):
     return run
 
 
-def _compare(pairs: DataFrame, owners: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Add ``far``, ``exact`` and ``linked`` to distinct pairs ``(a, b)`` of set ids.
-
-    ``far`` is the Jaccard distance if ``exact``, else a lower bound that is too far for a link.
+def alike(histograms: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of some sets could link with another, by their histograms and sizes."""
+    rows = [np.frombuffer(h, np.uint16).astype(np.int32) for h in histograms]
+    classes = np.array([len(r) for r in rows])
+    out = np.zeros(len(rows), bool)
+    most = (100 - percent) / (100 + percent) + 1e-9  # of both sizes, that the sets may differ in
+    for width in np.unique(classes):
+        # Sizes of partners are close, so a partner has as many classes or half as many.
+        wide = np.flatnonzero(classes == width)
+        for other in {width, width // 2} - {0}:
+            own = np.array([rows[i].reshape(-1, other).sum(axis=0) for i in wide])
+            partners = wide if other == width else np.flatnonzero(classes == other)
+            table = own if other == width else np.array([rows[i] for i in partners]).reshape(-1, other)
+            for i, row in zip(wide, own):
+                near = np.abs(table - row).sum(axis=1) <= most * (sizes[partners] + sizes[i])
+                near &= partners != i
+                out[partners[near]] = True
+                out[i] |= near.any()
+    return out
+
+
+def _plausible(percent: int):
+    def keep(group: pa.Table) -> pa.Table:
+        possible = alike(group.column("histogram").to_pylist(), group.column("n_shingles").to_numpy(), percent)
+        return group.select(["hub", "set_id"]).filter(pa.array(possible))
+    return keep
+
+
+def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets belonging together, as pairs of places in the list.
+
+    A set is skipped once it belongs with the first one: its links to others show when those are compared.
+    """
+    parent = list(range(len(sets)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    sizes = np.array([len(s) for s in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
+    posted = owners[np.argsort(number, kind="stable")]
+    ends = np.cumsum(np.bincount(number, minlength=len(shingles)))
+    counts = np.diff(ends, prepend=0)
+    own = np.cumsum(sizes) - sizes
+    out = []
+    for i in range(len(sets)):
+        if i and root(i) == root(0):
+            continue
+        mine = number[own[i]:own[i] + sizes[i]]
+        many = counts[mine]
+        at = np.repeat(ends[mine] - np.cumsum(many), many) + np.arange(many.sum())
+        shared = np.bincount(posted[at], minlength=len(sets))
+        for j in np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared)).tolist():
+            if root(i) != root(j):
+                parent[root(j)] = root(i)
+                out.append((i, j))
+    return out
+
+
+def _links(percent: int):
+    def link(group: pa.Table) -> pa.Table:
+        ids = group.column("set_id").to_pylist()
+        lists = group.column("shingles").combine_chunks()
+        ends = np.asarray(lists.offsets)
+        flat = np.asarray(lists.values)
+        pairs = linked([flat[a:b] for a, b in zip(ends, ends[1:])], percent)
+        return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
+    return link
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members of each hub into groups ``(hub, i, j)`` in which every two of them meet.
+
+    Nearly all hubs have one group; a block holds about ``BLOCK_SHINGLES``.
     """
-    of = lambda side: owners.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                    F.col("histogram").alias(f"h_{side}"))
-    both = F.col("n_a") + F.col("n_b")
-    apart = F.arrow_udf(least_difference, "bigint")("h_a", "h_b")
-    bounded = reliable_checkpoint(
-        pairs.join(of("a"), "a").join(of("b"), "b").withColumn("apart", apart)
-        .select("a", "b", both.alias("both"), (2 * F.col("apart") / (both + F.col("apart"))).alias("far")))
-    possible = F.col("far") <= 1 - percent / 100 + 1e-9
-    close = bounded.where(possible).select("a", "b", "both")
-
-    wanted = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    keepers = owners.join(wanted, "set_id").select("set_id", "doc_id")
-    sets = reliable_checkpoint(texts.join(keepers, "doc_id").select("set_id", "text")
-                               .mapInArrow(_sets(k), "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
-    compared = (close.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a")), "a")
-                .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b")), "b")
-                .withColumn("shared", F.size(F.array_intersect("_a", "_b"))))
-    union = F.col("both") - F.col("shared")
-    return reliable_checkpoint(
-        compared.select("a", "b", (1 - F.col("shared") / union).alias("far"), F.lit(True).alias("exact"),
-                        (100 * F.col("shared") >= percent * union).alias("linked"))
-        .unionByName(bounded.where(~possible).select("a", "b", "far", F.lit(False).alias("exact"), F.lit(False).alias("linked"))))
+    blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "hub").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("blocks", "own", "other"))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
@@ -256,21 +305,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, k: int = 5) -
     index = texts.select("text").mapInArrow(
         _index(k, spark.sparkContext.broadcast(ranks), frequent, percent), "entry long, set_id long")
     smallest = F.first("set_id").over(Window.partitionBy("entry").orderBy("set_id"))
-    met = reliable_checkpoint(index.withColumn("hub", smallest).where(F.col("set_id") != F.col("hub")).distinct())
-
-    near = _compare(met.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), owners, texts, k, percent)
-    links = near.where("linked").select("a", "b")
-    so_far = connected_components(links, "a", "b").withColumnRenamed("id", "set_id")
-    around = (met.join(near.withColumnsRenamed({"a": "hub", "b": "set_id"}), ["hub", "set_id"])
-              .join(so_far, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    stray = around.where(~F.col("linked")).select("entry", *[F.col(c).alias(f"_{c}") for c in ("set_id", "far", "exact", "component")])
-    reach = 1 - percent / 100 + 1e-9
-    rest = (stray.join(around, "entry")
-            .where((F.col("component") != F.col("_component")) & (F.col("linked") | (F.col("_set_id") < F.col("set_id")))
-                   & (~F.col("exact") | (F.col("_far") - F.col("far") <= reach))
-                   & (~F.col("_exact") | (F.col("far") - F.col("_far") <= reach)))
-            .select(F.col("_set_id").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = links.unionByName(_compare(rest, owners, texts, k, percent).where("linked").select("a", "b"))
+    met = reliable_checkpoint(index.withColumn("hub", smallest).where(F.col("set_id") != F.col("hub"))
+                              .select("hub", "set_id").distinct())
+    members = (met.unionByName(met.select("hub", F.col("hub").alias("set_id")).distinct())
+               .join(owners.select("set_id", "n_shingles", "histogram"), "set_id"))
+    possible = reliable_checkpoint(
+        _in_blocks(members).groupBy("hub", "i", "j").applyInArrow(_plausible(percent), "hub long, set_id long").distinct())
+
+    wanted = owners.join(possible.select("set_id").distinct(), "set_id").select("set_id", "doc_id", "n_shingles")
+    sets = (texts.join(wanted.select("set_id", "doc_id"), "doc_id").select("set_id", "text")
+            .mapInArrow(_sets(k), "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
+    compared = _in_blocks(possible.join(wanted.select("set_id", "n_shingles"), "set_id")).join(sets, "set_id")
+    links = reliable_checkpoint(compared.groupBy("hub", "i", "j").applyInArrow(_links(percent), "a long, b long"))
 
     # Documents with the same set follow their set's smallest id.
     components = connected_components(links, "a", "b").select(F.col("id").alias("set_id"), F.col("component").alias("_set"))
