@@ -33,8 +33,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Documents without id cannot be told apart by it and all stay.
     """
     copies = near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    own = Window.partitionBy(F.coalesce(F.col("doc_id"), -1 - F.monotonically_increasing_id())).orderBy(F.xxhash64("text"))
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_row", F.row_number().over(own)).where("_row = 1").drop("_row")
+    # The window's keys extend the join's, so the texts move once for both.
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    own = Window.partitionBy("doc_id", "_nameless").orderBy(F.xxhash64("text"))
+    return (docs.withColumn("_nameless", nameless).join(copies, "doc_id", "left_anti")
+            .withColumn("_row", F.row_number().over(own)).where("_row = 1").drop("_row", "_nameless"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
