@@ -5,7 +5,7 @@ crawls of both offers form one timeline.  At each crawl instant both offers'
 latest known prices are carried forward and the flagship margin is computed;
 a *spell* is a maximal run of instants with a positive margin.  It opens at
 its first instant and closes at the first later instant whose margin is not
-positive; a spell still positive at the last crawl is open.
+positive, or when an offer leaves the market; a spell still positive at the last crawl is open.
 
 All windows are per market, and a market's timeline holds only its two offers'
 crawls, so no window grows with the table.
@@ -17,14 +17,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsflow.functions.odds import arbitrage_margin
+from oddsflow.operators.history import OFFER_KEY
 from oddsflow.schemas import MATCH_KEY
 
 
 def market_crawls(quotes: DataFrame) -> DataFrame:
-    """Each mapped offer crawl once, with its market key."""
-    mapped = quotes.where(F.col("criteria").isNotNull())
-    return mapped.groupBy("source", "matchId", "betId", "captured_at", *MATCH_KEY).agg(
-        F.min("odds").alias("odds"))
+    """Each mapped offer crawl once, with its market key.
+
+    Where an offer's next crawl belongs to another market, or to none, the market it left gets a
+    row without prices at that time.
+    """
+    rows = quotes.groupBy(*OFFER_KEY, "captured_at", *MATCH_KEY).agg(F.min("odds").alias("odds"))
+    by_time = Window.partitionBy(*OFFER_KEY).orderBy("captured_at")
+    market = F.struct(*MATCH_KEY)
+    rows = (rows.withColumn("next_at", F.lead("captured_at").over(by_time))
+            .withColumn("next_market", F.lead(market).over(by_time)))
+    leaves = F.col("next_at").isNotNull() & ~F.col("next_market").eqNullSafe(market)
+    left = F.when(leaves, F.struct(F.col("next_at").alias("captured_at"), F.lit(None).cast("array<double>").alias("odds")))
+    return (rows.where(F.col("criteria").isNotNull())
+            .select(*OFFER_KEY, *MATCH_KEY, F.inline(F.array_compact(F.array(F.struct("captured_at", "odds"), left)))))
 
 
 def positive_spells(quotes: DataFrame) -> DataFrame:
@@ -43,8 +54,8 @@ def positive_spells(quotes: DataFrame) -> DataFrame:
     first = F.col("source") == F.col("first_source")
     tagged = rows.join(paired, on).select(
         *MATCH_KEY, "captured_at",
-        F.when(first, F.col("odds")).alias("odds1"),
-        F.when(~first, F.col("odds")).alias("odds2"))
+        F.when(first, F.struct("odds")).alias("odds1"),
+        F.when(~first, F.struct("odds")).alias("odds2"))
     instants = tagged.groupBy(*MATCH_KEY, "captured_at").agg(
         F.first("odds1", ignorenulls=True).alias("odds1"),
         F.first("odds2", ignorenulls=True).alias("odds2"))
@@ -54,7 +65,7 @@ def positive_spells(quotes: DataFrame) -> DataFrame:
              .withColumn("odds1", F.last("odds1", ignorenulls=True).over(upto))
              .withColumn("odds2", F.last("odds2", ignorenulls=True).over(upto))
              .where(F.col("odds1").isNotNull() & F.col("odds2").isNotNull())
-             .withColumn("arbitrage", arbitrage_margin(F.col("odds1"), F.col("odds2")))
+             .withColumn("arbitrage", arbitrage_margin(F.col("odds1.odds"), F.col("odds2.odds")))
              .withColumn("positive", F.coalesce(F.col("arbitrage") > 0, F.lit(False))))
     state = (state.withColumn("prev_positive", F.lag("positive").over(market))
              .withColumn("next_at", F.lead("captured_at").over(market))
@@ -73,4 +84,3 @@ def positive_spells(quotes: DataFrame) -> DataFrame:
         (F.unix_seconds(F.coalesce(closed_at, F.col("last.captured_at")))
          - F.unix_seconds("opened_at")).alias("open_seconds"),
         "crawls_open", "peak_arbitrage")
-

@@ -1,65 +1,45 @@
 """Validity-interval price history maintained incrementally as offer files land.
 
-Two bucketed Parquet tables are kept: every distinct crawl of every offer, and
-the versions derived from them (one row per run of unchanged odds).  Each
-micro-batch merges its crawls into the buckets it touches and rebuilds the
-versions of exactly those buckets, so a newer crawl with a changed price
-closes the open version, and a late crawl lands in its place by capture
-time.  Both rewrites are dynamic partition overwrites of the touched buckets,
-checkpointed first so a write never reads the folder it replaces; replaying a
-batch rewrites the same rows.
+Two keyed tables are kept: every distinct crawl of every offer, and the versions derived from
+them (one row per run of unchanged odds).  Each micro-batch adds its crawls and derives the
+versions anew for just the offers in it, so a newer crawl with a changed price closes the open
+version, and a late crawl takes its place by capture time.  Of an offer's versions those of
+its newest batch hold.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsflow.operators.history import OFFER_KEY, crawls, odds_versions
-from oddsflow.session import reliable_checkpoint
-from oddsflow.streaming.incremental import path_exists
+from oddsflow.streaming.alerts import matching
+from oddsflow.streaming.keyed_table import BATCHES_PER_WHOLE, add_batch, read_rows
 from oddsflow.streaming.sources import quote_stream
 
-BUCKETS = 64
 CRAWL_DDL = "source STRING, matchId STRING, betId STRING, captured_at TIMESTAMP, odds ARRAY<DOUBLE>"
 VERSION_COLUMNS = ["source", "matchId", "betId", "valid_from", "valid_to", "odds", "crawls"]
 VERSION_DDL = ("source STRING, matchId STRING, betId STRING, valid_from TIMESTAMP, "
                "valid_to TIMESTAMP, odds ARRAY<DOUBLE>, crawls BIGINT")
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64(*OFFER_KEY), F.lit(buckets)).cast("int")
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def merge_history(spark: SparkSession, incoming: DataFrame, root: str, buckets: int = BUCKETS) -> None:
-    """Merge ``incoming`` quotes into the crawl store and rebuild the touched buckets' versions."""
-    crawl_path, version_path = os.path.join(root, "crawls"), os.path.join(root, "versions")
-    fresh = crawls(incoming).withColumn("bucket", bucket_of(buckets))
-    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, crawl_path):
-        stored = (spark.read.schema(CRAWL_DDL + ", bucket INT").parquet(crawl_path)
-                  .where(F.col("bucket").isin(touched)))
-        fresh = fresh.unionByName(stored)
-    merged = reliable_checkpoint(crawls(fresh.drop("bucket")).withColumn("bucket", bucket_of(buckets)))
-    _overwrite_buckets(merged, crawl_path)
-    versions = odds_versions(merged.drop("bucket")).withColumn("bucket", bucket_of(buckets))
-    _overwrite_buckets(versions, version_path)
+def newest_versions(rows: DataFrame) -> DataFrame:
+    newest = F.max("batch").over(Window.partitionBy(*OFFER_KEY))
+    return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).select(*VERSION_COLUMNS)
 
 
 def run_history(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str,
-                buckets: int = BUCKETS) -> None:
+                batches_per_whole: int = BATCHES_PER_WHOLE) -> None:
     """Fold every newly landed offer file into the price history."""
+    crawl_root, version_root = os.path.join(work_root, "crawls"), os.path.join(work_root, "versions")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_history(spark, batch, work_root, buckets)
+        add_batch(spark, crawls(batch), crawl_root, CRAWL_DDL, batch_id, crawls, batches_per_whole)
+        touched = spark.read.schema(CRAWL_DDL).parquet(os.path.join(crawl_root, "batches", f"batch={batch_id}"))
+        seen = matching(read_rows(spark, crawl_root, CRAWL_DDL), touched, OFFER_KEY)
+        add_batch(spark, odds_versions(seen), version_root, VERSION_DDL, batch_id, newest_versions, batches_per_whole)
 
     query = (quote_stream(spark, landing_root, aliases).writeStream.foreachBatch(merge)
              .option("checkpointLocation", os.path.join(work_root, "checkpoint"))
@@ -68,5 +48,4 @@ def run_history(spark: SparkSession, landing_root: str, aliases: DataFrame, work
 
 
 def read_history(spark: SparkSession, work_root: str) -> DataFrame:
-    return (spark.read.schema(VERSION_DDL + ", bucket INT")
-            .parquet(os.path.join(work_root, "versions")).select(*VERSION_COLUMNS))
+    return newest_versions(read_rows(spark, os.path.join(work_root, "versions"), VERSION_DDL))

@@ -1,13 +1,8 @@
-"""A keyed latest-quote table kept current as raw offer files land.
+"""A latest-quote table kept current as raw offer files land.
 
-The table is Parquet, hash-partitioned into ``bucket=<n>`` folders by offer key.
-Each micro-batch reduces its quotes to the latest per offer, reads only the
-buckets it touches, keeps the later capture per key, and rewrites exactly
-those buckets (dynamic partition overwrite).  Taking the maximum capture is
-idempotent, so a replayed batch, a late row with an older capture or an
-identical repeat leaves the table unchanged.  The merged buckets are
-checkpointed before the overwrite so the write never reads the folder it
-replaces.
+Each micro-batch adds its latest quote per offer to a keyed table; readers take the latest
+capture of each offer.  A replayed batch, a late row with an older capture or an identical
+repeat leaves the result unchanged.
 """
 
 from __future__ import annotations
@@ -15,48 +10,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oddsflow.operators.history import LATEST_COLUMNS, OFFER_KEY, latest_per_offer
-from oddsflow.session import reliable_checkpoint
-from oddsflow.streaming.incremental import path_exists
+from oddsflow.operators.history import LATEST_COLUMNS, latest_per_offer
+from oddsflow.streaming.keyed_table import BATCHES_PER_WHOLE, add_batch, read_rows
 from oddsflow.streaming.sources import quote_stream
 
-BUCKETS = 64
 LATEST_DDL = ("source STRING, matchId STRING, betId STRING, participant1 STRING, "
               "participant2 STRING, criteria STRING, line STRING, odds ARRAY<DOUBLE>, "
               "captured_at TIMESTAMP")
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64(*OFFER_KEY), F.lit(buckets)).cast("int")
-
-
-def merge_latest(spark: SparkSession, incoming: DataFrame, table_path: str,
-                 buckets: int = BUCKETS) -> None:
-    """Upsert ``incoming`` quotes into the latest-quote table at ``table_path``."""
-    fresh = (latest_per_offer(incoming).select(*LATEST_COLUMNS)
-             .withColumn("bucket", bucket_of(buckets)))
-    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table_path):
-        stored = (spark.read.schema(LATEST_DDL + ", bucket INT").parquet(table_path)
-                  .where(F.col("bucket").isin(touched)))
-        fresh = fresh.unionByName(stored)
-    merged = reliable_checkpoint(latest_per_offer(fresh.drop("bucket")).select(*LATEST_COLUMNS)
-                                 .withColumn("bucket", bucket_of(buckets)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+def latest_rows(quotes: DataFrame) -> DataFrame:
+    return latest_per_offer(quotes).select(*LATEST_COLUMNS)
 
 
 def run_upsert(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str,
-               buckets: int = BUCKETS) -> None:
+               batches_per_whole: int = BATCHES_PER_WHOLE) -> None:
     """Merge every newly landed offer file into the latest-quote table."""
     table = os.path.join(work_root, "latest")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table, buckets)
+        add_batch(spark, latest_rows(batch), table, LATEST_DDL, batch_id, latest_rows, batches_per_whole)
 
     query = (quote_stream(spark, landing_root, aliases).writeStream.foreachBatch(merge)
              .option("checkpointLocation", os.path.join(work_root, "checkpoint"))
@@ -65,5 +39,4 @@ def run_upsert(spark: SparkSession, landing_root: str, aliases: DataFrame, work_
 
 
 def read_latest(spark: SparkSession, work_root: str) -> DataFrame:
-    return (spark.read.schema(LATEST_DDL + ", bucket INT")
-            .parquet(os.path.join(work_root, "latest")).select(*LATEST_COLUMNS))
+    return latest_rows(read_rows(spark, os.path.join(work_root, "latest"), LATEST_DDL))

@@ -1,10 +1,12 @@
 """Positive-margin spells against a brute-force walk of each market's crawl timeline."""
 
+import datetime as dt
 import os
 from collections import defaultdict
 
 import pytest
 
+from oddsflow.operators.persistence import positive_spells
 from oddsflow.plans import queries
 
 
@@ -16,10 +18,17 @@ def margin(a, b):
 
 
 def brute_force_spells(rows):
-    """rows: mapped crawls (key, source, offer, captured_at, odds), each crawl once."""
-    offers = defaultdict(set)
-    for key, source, offer, _, _ in rows:
-        offers[key].add((source, offer))
+    """rows: crawls (key, source, offer, captured_at, odds), each crawl once; keys end with the market code."""
+    offers, seen, left = defaultdict(set), defaultdict(list), defaultdict(list)
+    for key, source, offer, at, _ in rows:
+        seen[source, offer].append((at, key))
+        if key[3] is not None:
+            offers[key].add((source, offer))
+    for (source, _), visits in seen.items():
+        visits.sort(key=lambda v: v[0])
+        for (_, old), (at, new) in zip(visits, visits[1:]):
+            if new != old:
+                left[old].append((at, source))
     result = {}
     for key, members in offers.items():
         sources = sorted({s for s, _ in members})
@@ -29,6 +38,8 @@ def brute_force_spells(rows):
         for k, source, _, at, odds in rows:
             if k == key:
                 timeline[at][source] = odds
+        for at, source in left[key]:
+            timeline[at][source] = None
         current = {}
         states = []
         for at in sorted(timeline):
@@ -51,10 +62,10 @@ def brute_force_spells(rows):
     return result
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_spells_match_brute_force(spark, data_root, scale):
     path = os.path.join(data_root, scale)
-    q = queries.quotes(spark, path).where("criteria IS NOT NULL")
+    q = queries.quotes(spark, path)
     crawls = (q.select("participant1", "participant2", "line", "criteria", "source", "matchId", "betId",
                        "captured_at", "odds").distinct().collect())
     rows = [((r.participant1, r.participant2, r.line, r.criteria), r.source, (r.matchId, r.betId),
@@ -66,3 +77,15 @@ def test_spells_match_brute_force(spark, data_root, scale):
             (r.opened_at, r.closed_at, r.crawls_open, round(r.peak_arbitrage, 9)))
         assert r.still_open == (r.closed_at is None)
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_spell_ends_when_an_offer_changes_its_line(spark):
+    def crawl(source, line, hour, odds):
+        return ("H", "A", line, "GOALS", source, "m", f"bet-{source}", odds, dt.datetime(2026, 9, 1, hour))
+
+    rows = [crawl("book_a", "2.5", 1, [2.2, 2.1]), crawl("book_b", "2.5", 2, [2.3, 2.2]),
+            crawl("book_b", "3.5", 4, [2.3, 2.2]), crawl("book_a", "2.5", 6, [2.2, 2.1])]
+    quotes = spark.createDataFrame(rows, "participant1 STRING, participant2 STRING, line STRING, criteria STRING, "
+                                         "source STRING, matchId STRING, betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP")
+    spell, = positive_spells(quotes).collect()
+    assert (spell.line, spell.open_seconds, spell.crawls_open, spell.still_open) == ("2.5", 7200, 1, False)
