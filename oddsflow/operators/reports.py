@@ -209,21 +209,12 @@ def fixture_catalog(offers: DataFrame) -> DataFrame:
 
 def market_depth_per_fixture(quotes: DataFrame) -> DataFrame:
     """Per bookmaker and fixture: markets, mapped markets, market codes, crawls and rows."""
-    per_offer = quotes.groupBy("source", "matchId", "betId").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("criteria").isNotNull().cast("int")).alias("mapped"))
-    offers = per_offer.groupBy("source", "matchId").agg(
-        F.count(F.lit(1)).alias("markets"),
-        F.sum("mapped").cast("bigint").alias("mapped_markets"),
-        F.sum("rows").cast("bigint").alias("rows"))
-    codes = (quotes.where(F.col("criteria").isNotNull()).groupBy("source", "matchId", "criteria").count()
-             .groupBy("source", "matchId").agg(F.count(F.lit(1)).alias("criteria_count")))
-    caps = (quotes.groupBy("source", "matchId", "captured_at").count()
-            .groupBy("source", "matchId").agg(F.count(F.lit(1)).alias("crawls")))
-    return (offers.join(codes, ["source", "matchId"], "left").join(caps, ["source", "matchId"], "left")
-            .select("source", "matchId", "markets", "mapped_markets",
-                    F.coalesce("criteria_count", F.lit(0)).cast("bigint").alias("criteria_count"),
-                    F.col("crawls").cast("bigint").alias("crawls"), "rows"))
+    return quotes.groupBy("source", "matchId").agg(
+        F.count_distinct("betId").alias("markets"),
+        F.count_distinct(F.when(F.col("criteria").isNotNull(), F.col("betId"))).alias("mapped_markets"),
+        F.count_distinct("criteria").alias("criteria_count"),
+        F.count_distinct("captured_at").alias("crawls"),
+        F.count(F.lit(1)).alias("rows"))
 
 
 def fixture_coverage_by_competition(quotes: DataFrame) -> DataFrame:

@@ -61,3 +61,9 @@ def test_payload_filters_reach_the_scan_and_parse_once(spark, sf):
     assert "PushedFilters: [IsNotNull(source), EqualTo(source,book_a)]" in plan
     assert plan.count("from_json") == 1
     assert plan.count("array_sort") == 1
+
+
+@pytest.mark.parametrize("query", [queries.market_depth_per_fixture, queries.approx_fixtures_per_competition])
+def test_counts_per_fixture_read_each_offer_table_once(spark, sf, query):
+    plan = plan_of(query(spark, sf))
+    assert plan.count("book_a_offers.parquet") == plan.count("book_b_offers.parquet") == 1
