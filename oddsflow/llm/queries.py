@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsflow.llm.byte_pairs import BytePairs, decode_tokens, encode_texts, read_ranks
 from oddsflow.llm.decontamination import find_contamination
 from oddsflow.llm.labelled import held_out, labelled_sample
 from oddsflow.llm.language import detect_language, fit_languages
@@ -15,7 +16,9 @@ from oddsflow.llm.near_duplicates import near_duplicate_groups
 from oddsflow.llm.nearest import nearest_neighbours
 from oddsflow.llm.personal_data import KINDS, find_personal_data, fit_tagger
 from oddsflow.llm.quality import fit_quality, score_quality
+from oddsflow.llm.repetition import find_repetition
 from oddsflow.llm.sharding import shard_documents, text_bytes
+from oddsflow.llm.token_alignment import align_tokenizers
 from oddsflow.llm.token_counts import count_tokens
 from oddsflow.sources.tables import table_path
 
@@ -72,11 +75,46 @@ def document_quality(spark: SparkSession, tables_dir: str, per_label: int = 800)
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
+def tokenizer_file(name: str, path: str | None = None) -> bytes:
+    """The content of ``path``, by default of the file ``name`` in the folder ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """The byte-pair tokens of every document, and the text that they decode to, as digests."""
+    encoding = BytePairs(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", ranks_file)))
+    encoded = encode_texts(stored(spark, tables_dir, "documents").select("doc_id", "text"), encoding)
+    return (decode_tokens(encoded, encoding)
+            .select("doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document how many passages repeat themselves, the one that does so most often, and digests of
+    all runs and of the text without the repeats."""
+    runs = F.col("repetition.runs")
+    # The most turns, as exact fractions; the runs are in order, so the first one wins ties.
+    longest = F.aggregate(runs, F.get(runs, F.lit(0)),
+                          lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (find_repetition(documents.select("doc_id", "text")).withColumn("most", longest)
+            .select("doc_id", F.size(runs).cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("repetition.collapsed", 256).alias("collapsed_sha256")))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, first_file: str | None = None, second_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are."""
+    first, second = tokenizer_file("byte_bpe_50k.json", first_file), tokenizer_file("piece_bpe_32k.model", second_file)
+    aligned = align_tokenizers(stored(spark, tables_dir, "documents").select("doc_id", "text"), first, second)
+    digest = F.when(F.col("alignment.groups") == "", "").otherwise(F.sha2("alignment.groups", 256))
+    return aligned.select("doc_id", *(f"alignment.{n}" for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")), digest.alias("groups_sha256"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Tokens per document under a stored vocabulary, by default one in the folder ``TOKENIZER_DIR``."""
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as file:
-        model = file.read()
+    model = tokenizer_file("piece_bpe_32k.model", model_file)
     return count_tokens(stored(spark, tables_dir, "documents").select("doc_id", "text"), model).select("doc_id", "n_tokens")
 
 
