@@ -132,7 +132,8 @@ def encode_texts(documents: DataFrame, encoding: BytePairs, name: str = "tokens"
     def encode(text: pa.Array) -> pa.Array:
         return shared.value.encode(text)
 
-    return documents.withColumn(name, F.arrow_udf(encode, "binary")("text"))
+    # Spark would otherwise encode the text again for each column that uses the tokens.
+    return documents.withColumn(name, F.arrow_udf(encode, "binary").asNondeterministic()("text"))
 
 
 def decode_tokens(documents: DataFrame, encoding: BytePairs, tokens: str = "tokens", name: str = "decoded") -> DataFrame:
