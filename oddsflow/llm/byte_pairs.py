@@ -24,7 +24,7 @@ from oddsflow.llm.text_words import WordIds, binary, joined, token_words
 
 # The split pattern that the published rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE = 1 << 23  # bytes of text worked on at a time
+SLICE = 1 << 22  # bytes of text worked on at a time
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -105,20 +105,22 @@ class BytePairs:
         """The packed ids of each text."""
         self.words = self.words or WordIds(self.encode_words)
         data, offsets = utf8(texts)
-        out = [pa.array([], pa.large_binary())]
+        out = [pa.array([], pa.binary())]
         for a, b in slices(offsets, SLICE):
             codes, distinct, firsts = token_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            out.append(joined(self.words(distinct).take(pa.array(codes)), firsts))
-        return pa.concat_arrays(out).cast(pa.binary())
+            out.append(joined(self.words(distinct).take(pa.array(codes)), firsts).cast(pa.binary()))
+        return pa.concat_arrays(out)
 
     def decode(self, tokens: pa.Array) -> pa.Array:
         """The bytes of packed ids."""
-        table = np.full(int(self.ids.max()) + 1, -1, np.int64)
+        table = np.full(int(self.ids.max()) + 1, -1, np.int32)
         table[self.ids] = np.arange(len(self.ids))
-        ids = [np.frombuffer(t.as_buffer(), "<u4") if t.is_valid else np.zeros(0, "<u4") for t in tokens]
-        firsts = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64))
-        values = self.keys.take(pa.array(table[np.concatenate(ids)] if ids else table[:0]))
-        return joined(values, firsts).cast(pa.binary())
+        tokens = pc.fill_null(tokens.cast(pa.large_binary()), b"")
+        out, offsets = [pa.array([], pa.binary())], np.frombuffer(tokens.buffers()[1] or bytes(8), np.int64)[tokens.offset:]
+        for a, b in slices(offsets[:len(tokens) + 1], SLICE):
+            ids = np.frombuffer(tokens.buffers()[2], "<u4", (offsets[b] - offsets[a]) // 4, offsets[a])
+            out.append(joined(self.keys.take(pa.array(table[ids])), (offsets[a:b + 1] - offsets[a]) // 4).cast(pa.binary()))
+        return pa.concat_arrays(out)
 
 
 def encode_texts(documents: DataFrame, encoding: BytePairs, name: str = "tokens") -> DataFrame:
@@ -132,8 +134,21 @@ def encode_texts(documents: DataFrame, encoding: BytePairs, name: str = "tokens"
     def encode(text: pa.Array) -> pa.Array:
         return shared.value.encode(text)
 
-    # Spark would otherwise encode the text again for each column that uses the tokens.
-    return documents.withColumn(name, F.arrow_udf(encode, "binary").asNondeterministic()("text"))
+    return documents.withColumn(name, F.arrow_udf(encode, "binary")("text"))
+
+
+def round_trip(documents: DataFrame, encoding: BytePairs, name: str = "round_trip") -> DataFrame:
+    """Add ``name``, a struct of the ``tokens`` of the whole text and the bytes that they are ``decoded`` to.
+
+    Rules as for ``encode_texts``.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(encoding)
+
+    def both(text: pa.Array) -> pa.Array:
+        tokens = shared.value.encode(text)
+        return pa.StructArray.from_arrays([tokens, shared.value.decode(tokens)], ["tokens", "decoded"])
+
+    return documents.withColumn(name, F.arrow_udf(both, "tokens binary, decoded binary")("text"))
 
 
 def decode_tokens(documents: DataFrame, encoding: BytePairs, tokens: str = "tokens", name: str = "decoded") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsflow.llm.byte_pairs import BytePairs, decode_tokens, encode_texts, read_ranks
+from oddsflow.llm.byte_pairs import BytePairs, read_ranks, round_trip
 from oddsflow.llm.decontamination import find_contamination
 from oddsflow.llm.labelled import held_out, labelled_sample
 from oddsflow.llm.language import detect_language, fit_languages
@@ -84,10 +84,10 @@ def tokenizer_file(name: str, path: str | None = None) -> bytes:
 def token_round_trip(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """The byte-pair tokens of every document, and the text that they decode to, as digests."""
     encoding = BytePairs(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", ranks_file)))
-    encoded = encode_texts(stored(spark, tables_dir, "documents").select("doc_id", "text"), encoding)
-    return (decode_tokens(encoded, encoding)
-            .select("doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    documents = stored(spark, tables_dir, "documents").select("doc_id", "text")
+    return (round_trip(documents, encoding)
+            .select("doc_id", (F.octet_length("round_trip.tokens") / 4).cast("bigint").alias("n_tokens"),
+                    F.sha2("round_trip.tokens", 256).alias("ids_sha256"), F.sha2("round_trip.decoded", 256).alias("decoded_sha256")))
 
 
 def repetition_report(documents: DataFrame) -> DataFrame:

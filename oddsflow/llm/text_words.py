@@ -11,7 +11,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-REMEMBERED = 400_000  # words per worker and tokenizer, of up to 40 bytes
+REMEMBERED = 300_000  # words per worker, of up to 40 bytes
+AT_ONCE = 20_000  # words given to a tokenizer together
 GAPS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])  # bytes that separate words
 # The last bytes of the other characters that count as white space, in UTF-8.
 WIDE_GAPS = np.array([int.from_bytes(chr(c).encode()) for c in
@@ -76,9 +77,12 @@ class WordIds:
         words = words.to_pylist()
         ids = list(map(self.seen.get, words))
         new = [i for i, known in enumerate(ids) if known is None]
-        for i, found in zip(new, self.encode([words[i] for i in new])):
-            ids[i] = found
-        if len(self.seen) + len(new) > REMEMBERED:
-            self.seen.clear()
-        self.seen.update((words[i], ids[i]) for i in new[:REMEMBERED] if len(words[i]) <= 40)
+        for start in range(0, len(new), AT_ONCE):
+            some = new[start:start + AT_ONCE]
+            if len(self.seen) > REMEMBERED:
+                self.seen.clear()
+            for i, found in zip(some, self.encode([words[i] for i in some])):
+                ids[i] = found
+                if len(words[i]) <= 40:
+                    self.seen[words[i]] = found
         return pa.array(ids, pa.large_binary())

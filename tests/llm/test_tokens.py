@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from oddsflow.llm.byte_pairs import PATTERN, BytePairs, decode_tokens, encode_texts, read_ranks
+from oddsflow.llm.byte_pairs import PATTERN, BytePairs, decode_tokens, encode_texts, read_ranks, round_trip
 from oddsflow.llm.perfect_hash import PerfectHash
 from oddsflow.llm.queries import repetition_report, tokenizer_file
 from oddsflow.llm.repetition import find_repetition, repetition_of
@@ -42,6 +42,7 @@ def test_byte_pairs_equal_the_public_library(spark):
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.tokens, "<u4").tolist() == public.encode_ordinary(text), text
         assert r.decoded == text.encode()
+    assert all(tuple(r.round_trip) == (r.tokens, (r.text or "").encode()) for r in round_trip(encode_texts(table, encoding), encoding).collect())
     assert encode_texts(table.limit(0), encoding).collect() == []
 
 
