@@ -12,7 +12,6 @@ again and looks the counts up.  Both passes look at each distinct word once per
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -23,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsflow.llm.byte_pairs import PATTERN
 from oddsflow.llm.perfect_hash import PerfectHash
 from oddsflow.llm.text_bytes import slices, utf8
 from oddsflow.llm.text_words import WordIds, binary, joined, token_words
 from oddsflow.session import reliable_checkpoint
 
-SLICE = 1 << 23  # bytes of text worked on at a time
+SLICE = 1 << 22  # bytes of text worked on at a time
 PAIRS_AT_ONCE = 4_000_000  # distinct id pairs whose counts are held in memory together
 CHUNK, BRANCHES = 1 << 16, 32  # counts in a row while vectors are summed; sums on the way to the total
 NOTHING = pa.scalar("", pa.large_string())
@@ -51,19 +51,25 @@ def token_table(tokens: dict[int, bytes]) -> pa.LargeBinaryArray:
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer file (JSON).  Special tokens inside texts are plain text."""
+    """A byte-level tokenizer file (JSON) whose ids follow the order of its merges, as published ones do.
+
+    Special tokens inside texts are plain text.
+    """
 
     def __init__(self, content: bytes):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = True
-        letters = byte_letters()
-        self.tokens = token_table({i: bytes(letters[c] for c in token)
-                                   for token, i in json.loads(content)["model"]["vocab"].items() if all(c in letters for c in token)})
+        model, letters = json.loads(content)["model"], byte_letters()
+        vocabulary = {token: i for token, i in model["vocab"].items() if all(c in letters for c in token)}
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids do not follow the order of merges")
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+        self.tokens = token_table({i: token for token, i in ranks.items()})
+        self.tokenizer = Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [word.ids for word in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return list(map(self.tokenizer.encode_ordinary, words))
 
 
 class PieceTokenizer:
@@ -121,7 +127,6 @@ class Aligner:
         return {"files": self.files, "tokenizers": None}
 
     def load(self) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks share the cores already
         self.tokenizers = ByteTokenizer(self.files[0]), PieceTokenizer(self.files[1])
         self.lengths = [np.diff(np.frombuffer(t.tokens.buffers()[1], np.int64)) for t in self.tokenizers]
         self.known = WordIds(self.encode)
