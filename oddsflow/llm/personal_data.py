@@ -56,10 +56,15 @@ def digits_in(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all pattern matches, by kind, then start."""
     out = [("email", a, b) for a, b in emails(text)]
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(at_most_255(p) for p in m[0].split("."))]
     out += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := digits_in(m[0])) <= 19 and luhn(d)]
     return out + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_in(m[0])) <= 15]
 

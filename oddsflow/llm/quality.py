@@ -21,11 +21,14 @@ SIZE, FILTERS, HIDDEN = 8, 24, 16  # of a byte's vector; filters; kinds of evide
 
 
 def half_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as rows of ``HALF`` bytes, padded with zeros, and the rows of each text."""
+    """The texts as rows of ``HALF`` bytes, padded with zeros, and the rows of each text.
+
+    A row of zeros follows each text, so that no filter sees the next one.
+    """
     lengths = np.diff(offsets)
     rows = np.maximum((lengths + WIDTH + HALF - 1) // HALF, 2)
-    starts = np.cumsum(rows) - rows
-    padded = np.zeros((int(rows.sum()) + 1) * HALF, np.uint8)
+    starts = np.cumsum(rows + 1) - rows - 1
+    padded = np.zeros((int((rows + 1).sum()) + 1) * HALF, np.uint8)
     padded[np.arange(len(data)) + np.repeat(starts * HALF - offsets[:-1], lengths)] = data
     return padded, rows
 
@@ -52,9 +55,9 @@ class QualityNetwork:
     def _forward(self, padded: np.ndarray, rows: np.ndarray, answers: np.ndarray):
         w = self.weights
         chunks = np.maximum(answers[:-1], answers[1:])
-        starts = np.cumsum(rows) - rows
+        ends = np.cumsum(rows + 1) - 1
         inside = np.ones(len(answers), bool)
-        inside[starts + rows - 1] = False  # the last half chunk of a text begins no chunk
+        inside[ends - 1] = inside[ends] = False  # the last half chunk of a text and the zeros begin no chunk
         chunks = chunks[inside[:-1]]
         active = np.maximum(chunks + w["shift"], 0)
         evidence = active @ w["evidence"] + w["evidence_shift"]

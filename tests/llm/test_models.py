@@ -14,7 +14,7 @@ from oddsflow.llm.fm_index import PhraseIndex
 from oddsflow.llm.language import detect_language, fit_languages
 from oddsflow.llm.nearest import nearest_neighbours
 from oddsflow.llm.personal_data import Tagger, base_spans, find_personal_data, fit_tagger
-from oddsflow.llm.quality import QualityNetwork, fit_quality, score_quality
+from oddsflow.llm.quality import HALF, STRIDE, WIDTH, QualityNetwork, fit_quality, score_quality
 from oddsflow.llm.text_bytes import utf8
 from oddsflow.llm.token_counts import TokenCounter, count_tokens
 
@@ -78,6 +78,27 @@ def test_quality_network_learns_and_its_gradient_is_right(spark):
         fresh.weights[name][at] += 1e-3
 
 
+def plain_score(network: QualityNetwork, text: str) -> float:
+    """One text, window by window."""
+    w, data = network.weights, text.encode()
+    halves = max((len(data) + WIDTH + HALF - 1) // HALF, 2)
+    vectors = w["bytes"][np.frombuffer(data.ljust((halves + 1) * HALF, b"\0"), np.uint8)]
+    answers = [max((vectors[i:i + WIDTH].reshape(-1) @ w["filters"] for i in range(h * HALF, (h + 1) * HALF, STRIDE)), key=lambda a: a[f])[f]
+               for h in range(halves) for f in range(w["filters"].shape[1])]
+    answers = np.array(answers).reshape(halves, -1)
+    evidence = [np.maximum(np.maximum(a, b) + w["shift"], 0) @ w["evidence"] + w["evidence_shift"] for a, b in zip(answers, answers[1:])]
+    logit = np.maximum(np.max(evidence, axis=0), 0) @ w["last"] + w["last_shift"]
+    return float(1 / (1 + np.exp(-logit[0])))
+
+
+def test_a_text_scores_the_same_beside_any_other():
+    network, texts = QualityNetwork(4), ["", "x" * 118, "y" * 121, "z" * 250, *sentences("abcdefgh", 6, 9)]
+    score = lambda some: network.score(*utf8(pa.array(some)))
+    for neighbour in ("", "!" * 300, texts[-1]):
+        for text, got in zip(texts, score([t for text in texts for t in (text, neighbour)])[::2]):
+            assert got == pytest.approx(plain_score(network, text), abs=1e-5)
+
+
 def test_nearest_neighbours_with_odd_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = {i: draw.standard_normal(6).round(2).tolist() for i in range(300)}
@@ -121,6 +142,8 @@ MADE_UP = "write to a.b+c@mail.example.com, 10.0.0.256 or 10.0.0.25; card 4111 1
 def test_patterns():
     assert [(k, MADE_UP[a:b]) for k, a, b in base_spans(MADE_UP)] == [
         ("email", "a.b+c@mail.example.com"), ("ip", "10.0.0.25"), ("card", "4111 1111-1111 1111"), ("phone", "+1 (555) 010-9999")]
+    zeros = "0" * 5000
+    assert base_spans(f"{zeros}1.2.3.4 {zeros}256.1.1.1") == [("ip", 0, 5007)]
     assert base_spans("x@y@z.w") == [("email", 2, 7)] and base_spans("é 1.2.3.4")[0] == ("ip", 2, 9)
 
 
