@@ -41,6 +41,16 @@ def crawls(quotes: DataFrame) -> DataFrame:
             .agg(F.min("odds").alias("odds")))
 
 
+def standing_quotes(quotes: DataFrame, columns: list[str]) -> DataFrame:
+    """Each crawl of an offer with the time in which it stands: ``[valid_from, valid_to)``.
+
+    ``valid_to`` is the offer's next crawl, null for its latest one.
+    """
+    rows = quotes.groupBy(*OFFER_KEY, "captured_at").agg(F.min(F.struct(*columns)).alias("q"))
+    return rows.select(*OFFER_KEY, F.col("captured_at").alias("valid_from"),
+                       F.lead("captured_at").over(_offer_window()).alias("valid_to"), *(F.col(f"q.{c}").alias(c) for c in columns))
+
+
 def _offer_window() -> Window:
     return Window.partitionBy(*OFFER_KEY).orderBy("captured_at")
 

@@ -1,14 +1,10 @@
 """How long positive opportunities stay open across successive crawls.
 
-For every market quoted by exactly one offer of each of two bookmakers, the
-crawls of both offers form one timeline.  At each crawl instant both offers'
-latest known prices are carried forward and the flagship margin is computed;
-a *spell* is a maximal run of instants with a positive margin.  It opens at
-its first instant and closes at the first later instant whose margin is not
-positive, or when an offer leaves the market; a spell still positive at the last crawl is open.
-
-All windows are per market, and a market's timeline holds only its two offers'
-crawls, so no window grows with the table.
+An offer's prices stand from one crawl to the next.  At each crawl instant a market is an
+opportunity when exactly two bookmakers have one standing offer each; their margin is the
+flagship one.  A *spell* is a maximal run of instants with a positive margin.  It opens at its
+first instant and closes at the first later instant without one, be it that prices changed, an
+offer left the market or another one joined it.  A spell still positive at the last instant is open.
 """
 
 from __future__ import annotations
@@ -17,70 +13,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsflow.functions.odds import arbitrage_margin
-from oddsflow.operators.history import OFFER_KEY
+from oddsflow.operators.alerts import ID_TYPE, bookmaker_tags, market_states
+from oddsflow.operators.history import standing_quotes
 from oddsflow.schemas import MATCH_KEY
+from oddsflow.session import reliable_checkpoint
 
 
-def market_crawls(quotes: DataFrame) -> DataFrame:
-    """Each mapped offer crawl once, with its market key.
-
-    Where an offer's next crawl belongs to another market, or to none, the market it left gets a
-    row without prices at that time.
-    """
-    rows = quotes.groupBy(*OFFER_KEY, "captured_at", *MATCH_KEY).agg(F.min("odds").alias("odds"))
-    by_time = Window.partitionBy(*OFFER_KEY).orderBy("captured_at")
-    market = F.struct(*MATCH_KEY)
-    rows = (rows.withColumn("next_at", F.lead("captured_at").over(by_time))
-            .withColumn("next_market", F.lead(market).over(by_time)))
-    leaves = F.col("next_at").isNotNull() & ~F.col("next_market").eqNullSafe(market)
-    left = F.when(leaves, F.struct(F.col("next_at").alias("captured_at"), F.lit(None).cast("array<double>").alias("odds")))
-    return (rows.where(F.col("criteria").isNotNull())
-            .select(*OFFER_KEY, *MATCH_KEY, F.inline(F.array_compact(F.array(F.struct("captured_at", "odds"), left)))))
+def market_margins(quotes: DataFrame) -> DataFrame:
+    """The flagship margin of each market at each of its instants, null where it is no opportunity."""
+    # Checkpointed, so that the ids are the same for every use.
+    standing = reliable_checkpoint(standing_quotes(quotes, [*MATCH_KEY, "odds"]).where(F.col("criteria").isNotNull())
+                                   .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE)))
+    single = F.filter("books", lambda b: b["n"] == 1)
+    pair = F.when((F.size(single) == 2) & F.forall("books", lambda b: b["n"] <= 1), single)
+    states = (market_states(standing, bookmaker_tags(standing))
+              .select(*MATCH_KEY, "at", F.get(pair, 0)["vid"].alias("x"), F.get(pair, 1)["vid"].alias("y")))
+    odds = lambda vid, name: standing.select(F.col("vid").alias(vid), F.col("odds").alias(name))
+    return (states.join(odds("x", "odds1"), "x", "left").join(odds("y", "odds2"), "y", "left")
+            .select(*MATCH_KEY, "at", arbitrage_margin(F.col("odds1"), F.col("odds2")).alias("arbitrage")))
 
 
 def positive_spells(quotes: DataFrame) -> DataFrame:
-    """One row per spell of positive margin, per paired market."""
-    rows = market_crawls(quotes)
-    offers = (rows.groupBy(*MATCH_KEY, "source", "matchId", "betId").count()
-              .groupBy(*MATCH_KEY).agg(F.count(F.lit(1)).alias("offers"),
-                                       F.min("source").alias("first_source"),
-                                       F.max("source").alias("second_source")))
-    paired = (offers.where((F.col("offers") == 2) & (F.col("first_source") != F.col("second_source")))
-              .select(*[F.col(k).alias(f"p_{k}") for k in MATCH_KEY], "first_source"))
-    on = None
-    for k in MATCH_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"p_{k}"))
-        on = c if on is None else on & c
-    first = F.col("source") == F.col("first_source")
-    tagged = rows.join(paired, on).select(
-        *MATCH_KEY, "captured_at",
-        F.when(first, F.struct("odds")).alias("odds1"),
-        F.when(~first, F.struct("odds")).alias("odds2"))
-    instants = tagged.groupBy(*MATCH_KEY, "captured_at").agg(
-        F.first("odds1", ignorenulls=True).alias("odds1"),
-        F.first("odds2", ignorenulls=True).alias("odds2"))
-    market = Window.partitionBy(*MATCH_KEY).orderBy("captured_at")
-    upto = market.rowsBetween(Window.unboundedPreceding, 0)
-    state = (instants
-             .withColumn("odds1", F.last("odds1", ignorenulls=True).over(upto))
-             .withColumn("odds2", F.last("odds2", ignorenulls=True).over(upto))
-             .where(F.col("odds1").isNotNull() & F.col("odds2").isNotNull())
-             .withColumn("arbitrage", arbitrage_margin(F.col("odds1.odds"), F.col("odds2.odds")))
-             .withColumn("positive", F.coalesce(F.col("arbitrage") > 0, F.lit(False))))
-    state = (state.withColumn("prev_positive", F.lag("positive").over(market))
-             .withColumn("next_at", F.lead("captured_at").over(market))
+    """One row per spell of positive margin, per market."""
+    market = Window.partitionBy(*MATCH_KEY).orderBy("at")
+    state = (market_margins(quotes)
+             .withColumn("positive", F.coalesce(F.col("arbitrage") > 0, F.lit(False)))
+             .withColumn("prev_positive", F.lag("positive").over(market))
+             .withColumn("next_at", F.lead("at").over(market))
              .withColumn("starts", F.when(F.col("positive") & ~F.coalesce("prev_positive", F.lit(False)), 1)
                          .otherwise(0))
-             .withColumn("spell", F.sum("starts").over(upto)))
+             .withColumn("spell", F.sum("starts").over(market.rowsBetween(Window.unboundedPreceding, 0))))
     spells = state.where(F.col("positive")).groupBy(*MATCH_KEY, "spell").agg(
-        F.min("captured_at").alias("opened_at"),
-        F.max(F.struct("captured_at", "next_at")).alias("last"),
+        F.min("at").alias("opened_at"),
+        F.max(F.struct("at", "next_at")).alias("last"),
         F.count(F.lit(1)).alias("crawls_open"),
         F.max("arbitrage").alias("peak_arbitrage"))
     closed_at = F.col("last.next_at")
     return spells.select(
         *MATCH_KEY, "opened_at", closed_at.alias("closed_at"),
         closed_at.isNull().alias("still_open"),
-        (F.unix_seconds(F.coalesce(closed_at, F.col("last.captured_at")))
-         - F.unix_seconds("opened_at")).alias("open_seconds"),
+        (F.unix_seconds(F.coalesce(closed_at, F.col("last.at"))) - F.unix_seconds("opened_at")).alias("open_seconds"),
         "crawls_open", "peak_arbitrage")

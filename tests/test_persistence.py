@@ -19,34 +19,26 @@ def margin(a, b):
 
 def brute_force_spells(rows):
     """rows: crawls (key, source, offer, captured_at, odds), each crawl once; keys end with the market code."""
-    offers, seen, left = defaultdict(set), defaultdict(list), defaultdict(list)
-    for key, source, offer, at, _ in rows:
-        seen[source, offer].append((at, key))
-        if key[3] is not None:
-            offers[key].add((source, offer))
-    for (source, _), visits in seen.items():
-        visits.sort(key=lambda v: v[0])
-        for (_, old), (at, new) in zip(visits, visits[1:]):
-            if new != old:
-                left[old].append((at, source))
+    crawls = defaultdict(dict)
+    for key, source, offer, at, odds in rows:
+        crawls[source, offer][at] = key, odds
+    instants, members = defaultdict(set), defaultdict(dict)
+    for offer, times in crawls.items():
+        for at, after in zip(sorted(times), [*sorted(times)[1:], None]):
+            instants[times[at][0]] |= {at, after} - {None}
+            members[times[at][0]][offer] = times
     result = {}
-    for key, members in offers.items():
-        sources = sorted({s for s, _ in members})
-        if len(members) != 2 or len(sources) != 2:
-            continue
-        timeline = defaultdict(dict)
-        for k, source, _, at, odds in rows:
-            if k == key:
-                timeline[at][source] = odds
-        for at, source in left[key]:
-            timeline[at][source] = None
-        current = {}
+    for key in instants:
         states = []
-        for at in sorted(timeline):
-            current.update(timeline[at])
-            if len(current) == 2:
-                m = margin(current[sources[0]], current[sources[1]])
-                states.append((at, m is not None and m > 0, m))
+        for at in sorted(instants[key]) if key[3] is not None else ():
+            standing = []
+            for (source, _), times in members[key].items():
+                known = [t for t in times if t <= at]
+                if known and times[max(known)][0] == key:
+                    standing.append((source, times[max(known)][1]))
+            pair = len(standing) == 2 and standing[0][0] != standing[1][0]
+            m = margin(*(odds for _, odds in sorted(standing, key=lambda s: s[0]))) if pair else None
+            states.append((at, m is not None and m > 0, m))
         spells = []
         for i, (at, positive, m) in enumerate(states):
             if positive and (i == 0 or not states[i - 1][1]):
@@ -89,3 +81,14 @@ def test_spell_ends_when_an_offer_changes_its_line(spark):
                                          "source STRING, matchId STRING, betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP")
     spell, = positive_spells(quotes).collect()
     assert (spell.line, spell.open_seconds, spell.crawls_open, spell.still_open) == ("2.5", 7200, 1, False)
+
+
+def test_market_that_a_second_offer_joins_for_a_while(spark):
+    def crawl(source, bet, line, hour):
+        return ("H", "A", line, "GOALS", source, "m", bet, [2.3, 2.2], dt.datetime(2026, 9, 1, hour))
+
+    rows = [crawl("book_a", "1", "2.5", 1), crawl("book_b", "2", "2.5", 2), crawl("book_b", "3", "2.5", 3), crawl("book_b", "3", "3.5", 5)]
+    quotes = spark.createDataFrame(rows, "participant1 STRING, participant2 STRING, line STRING, criteria STRING, "
+                                         "source STRING, matchId STRING, betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP")
+    spells = sorted((r.opened_at.hour, r.still_open) for r in positive_spells(quotes).collect())
+    assert spells == [(2, False), (5, True)]
