@@ -11,10 +11,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from oddsflow.plans import crawl, queries
+from oddsflow.plans import analysis, crawl, queries
 from oddsflow.session import build_session
 
-MODULES = (queries, crawl)
+MODULES = (queries, crawl, analysis)
 
 
 def available() -> dict:

@@ -45,6 +45,8 @@ BOOK_B_OFFERS_DDL = (
 
 MARKET_ALIASES_DDL = "source STRING, label STRING, criteria STRING"
 
+ALIAS_ENTRIES_DDL = "entry_id BIGINT, source STRING, name STRING, offer_type STRING, criteria STRING"
+
 BOOKMAKERS_DDL = (
     "source STRING, display_name STRING, feed_format STRING, link_prefix STRING, "
     "odds_unit STRING"
@@ -60,6 +62,7 @@ TABLE_DDL = {
     "book_a_offers": BOOK_A_OFFERS_DDL,
     "book_b_offers": BOOK_B_OFFERS_DDL,
     "market_aliases": MARKET_ALIASES_DDL,
+    "alias_entries": ALIAS_ENTRIES_DDL,
     "bookmakers": BOOKMAKERS_DDL,
     "events": EVENTS_DDL,
 }

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsflow.schemas import OPPORTUNITY_DDL, QUARANTINE_DDL, QUOTE_DDL
+from oddsflow.schemas import MARKET_ALIASES_DDL, OPPORTUNITY_DDL, QUARANTINE_DDL, QUOTE_DDL
 
 # Raw offers per file, as the crawler batches them.
 RAW_BATCH_SIZE = 50
@@ -79,3 +79,13 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_DDL).parquet(path)
+
+
+def write_aliases(aliases: DataFrame, path: str) -> None:
+    """Replace a stored alias table."""
+    aliases.select("source", "label", "criteria").write.mode("overwrite").parquet(path)
+
+
+def read_aliases(spark: SparkSession, path: str) -> DataFrame:
+    """A stored alias table; every job that takes aliases accepts it."""
+    return spark.read.schema(MARKET_ALIASES_DDL).parquet(path)

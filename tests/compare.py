@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["api_payloads", "book_a_offers", "book_b_offers", "market_aliases", "bookmakers", "events"]
+TABLES = ["api_payloads", "book_a_offers", "book_b_offers", "market_aliases", "bookmakers", "events", "alias_entries"]
 
 
 def canon(value, digits: int = 9):
