@@ -38,19 +38,20 @@ def row_to_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*sorted(columns)))
 
 
-def pack_json_arrays(ranked: DataFrame, columns: Sequence[str], per_line: int = 1000) -> DataFrame:
+def pack_json_arrays(ranked: DataFrame, columns: Sequence[str], per_line: int = 1000, by: Sequence[str] = ()) -> DataFrame:
     """Pack ranked rows into ``[obj, obj, ...]`` lines of at most ``per_line`` rows.
 
     ``bucket = floor((rank - 1) / per_line)``; each line lists its rows in rank
     order, so concatenating the lines in bucket order gives the whole snapshot.
-    A line's size is bounded by ``per_line``, never by the table.
+    A line's size is bounded by ``per_line``, never by the table.  Ranks may start
+    anew for each value of the columns ``by``, which are kept.
     """
     rows = ranked.select(
-        F.floor((F.col("rank") - 1) / F.lit(per_line)).cast("bigint").alias("bucket"),
+        *by, F.floor((F.col("rank") - 1) / F.lit(per_line)).cast("bigint").alias("bucket"),
         F.struct(F.col("rank"), row_to_json(columns).alias("json")).alias("item"))
-    packed = rows.groupBy("bucket").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    packed = rows.groupBy(*by, "bucket").agg(F.array_sort(F.collect_list("item")).alias("items"))
     body = F.array_join(F.transform("items", lambda x: x["json"]), ", ")
-    return packed.select("bucket", F.concat(F.lit("["), body, F.lit("]")).alias("json"))
+    return packed.select(*by, "bucket", F.concat(F.lit("["), body, F.lit("]")).alias("json"))
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:

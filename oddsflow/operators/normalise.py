@@ -27,7 +27,7 @@ QUOTE_COLUMNS = ["source", "matchId", "betId", "participant1", "participant2", "
 EVENT_QUOTE_COLUMNS = QUOTE_COLUMNS + ["betType", "hash"]
 
 # Offer columns carried through when present, for history and time-aware jobs.
-PASSTHROUGH = ["label", "startDate", "captured_at", "landed_at", "payload_id", "rawData"]
+PASSTHROUGH = ["label", "startDate", "captured_at", "landed_at", "payload_id", "run_day", "rawData"]
 
 
 def _passthrough(df: DataFrame) -> list[str]:

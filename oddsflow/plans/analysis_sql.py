@@ -1,12 +1,15 @@
-"""DuckDB SQL stating what queries of ``analysis`` return; the tests compare them row by row."""
+"""DuckDB SQL stating what the queries of ``analysis`` and the daily cycle return; the tests compare them row by row."""
 
 from __future__ import annotations
 
 from oddsflow.plans.reference_sql import (
+    CRAWL_A_BODY,
+    CRAWL_B_BODY,
     LATEST_CTE,
     LINKS_CTE,
     MATCH_KEY,
     OFFERS_CTE,
+    PAYLOAD_BASE_CTE,
     QUOTES_CTE,
     _instant,
     pairing_sql,
@@ -106,7 +109,20 @@ SELECT a.source AS over_source, a.matchId AS over_match_id, a.betId AS over_bet_
 FROM usable a JOIN usable b USING (participant1, participant2, kickoff, criteria)
 WHERE a.source <> b.source AND EXISTS (SELECT 1 FROM range(0, 500) r(n) WHERE n > a.o.line AND n < b.u.line)"""
 
+# Raw offers of all valid football details, without the listing and kick-off windows of the crawl jobs.
+EVERY_OFFER_CTE = (PAYLOAD_BASE_CTE + "," + CRAWL_A_BODY.split("    AND json_extract_string(k.body, '$.fixture.id') IN")[0] + "),"
+                   + CRAWL_B_BODY.split("    AND json_extract_string(k.body, '$.events[0].id') IN")[0] + ")")
+_DATED = "SELECT c.*, p.captured_at, CAST(NULL AS TIMESTAMPTZ) AS landed_at FROM {} c JOIN (SELECT DISTINCT payload_id, captured_at FROM api_payloads) p USING (payload_id)"
+
+DAILY_CRAWL_CYCLE_SQL = ("WITH " + EVERY_OFFER_CTE + f""",
+dated_a AS ({_DATED.format("crawl_a")}),
+dated_b AS ({_DATED.format("crawl_b")}),""" + QUOTES_CTE.replace("FROM book_a_offers", "FROM dated_a").replace("FROM book_b_offers", "FROM dated_b") + """,
+daily AS (SELECT *, CAST(timezone('UTC', captured_at) AS DATE) AS run_day FROM quotes),""" + LINKS_CTE + ","
+    + pairing_sql("SELECT * FROM daily", ["run_day", *MATCH_KEY]) + """
+SELECT run_day, participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls, arbitrage, sport FROM pairs""")
+
 ANALYSIS_SQL = {
+    "daily_crawl_cycle": DAILY_CRAWL_CYCLE_SQL,
     "bookmaker_alias_catalog": BOOKMAKER_ALIAS_CATALOG_SQL,
     "labels_matched_by_price": LABELS_MATCHED_BY_PRICE_SQL,
     "crawl_sessions": CRAWL_SESSIONS_SQL,
