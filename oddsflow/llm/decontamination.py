@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from oddsflow.llm.fm_index import PhraseIndex
 from oddsflow.llm.text_bytes import slices, utf8, word_hashes
+from oddsflow.session import reliable_checkpoint
 
 # Bytes as words see them: digits, letters and all of non-ASCII; A-Z lower-cased; the rest separates.
 LETTERS = np.zeros(256, np.uint8)
@@ -113,16 +114,16 @@ def _searching(windows):
 
 
 def _blocks(benchmark: DataFrame, most: int):
-    """The items in blocks of about ``most`` characters, streamed to the driver one after the other."""
-    ids, texts, held = [], [], 0
+    """The items in blocks of about ``most`` characters, streamed to the driver one after the other; one block at least."""
+    ids, texts, held, given = [], [], 0, False
     for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         held += len(row[1])
         if held >= most:
             yield ids, texts
-            ids, texts, held = [], [], 0
-    if ids:
+            ids, texts, held, given = [], [], 0, True
+    if ids or not given:
         yield ids, texts
 
 
@@ -142,24 +143,23 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``spans`` are the words to remove, ``[start, end)`` counted from 0; ``items`` the ids, as sorted
     text, of the items found; ``contaminated`` is true if at least ``percent`` of the words are hit.
 
-    Benchmark items are sent to the executors in blocks of ``block_chars``; the documents are searched
-    for every block in the same pass.  Null and empty texts have no words and no hits, items without
+    Benchmark items reach the executors in blocks of ``block_chars``.  Only one block is held at a time:
+    a larger benchmark costs one more pass over the documents, and a checkpoint, for each further block.
+    Null and empty texts have no words and no hits, items without
     words are never found, items without id count as hits but are not listed.  Columns of the added
     names are replaced; repeated rows are judged alike; an empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    names = [c for c in documents.columns if c not in ("n_words", "n_hit", "items", "spans", "contaminated")]
-    found, columns = documents.select(names), []
-    for number, (ids, texts) in enumerate(list(_blocks(benchmark, block_chars)) or [([], [])]):
+    spark, added = documents.sparkSession, ("n_words", "n_hit", "items", "spans", "contaminated")
+    own = F.struct(*(c for c in documents.columns if c not in added)).alias("document")
+    found, windows = documents.select(own, F.col("text").alias("searched")), None
+    for ids, texts in _blocks(benchmark, block_chars):
+        if windows:
+            found = reliable_checkpoint(found)
+            windows.destroy()
         windows = spark.sparkContext.broadcast(Windows(ids, texts, window))
-
-        column = f"_found{number}"
-        found = found.withColumn(column, _searching(windows)("text"))
-        columns.append(F.col(column))
-    spans = F.flatten(F.array(*[c["spans"] for c in columns]))
-    items = F.flatten(F.array(*[c["items"] for c in columns]))
-    return (found.withColumn("n_words", columns[0]["n_words"]).withColumn("spans", F.array_sort(spans))
-            .withColumn("n_hit", covered(F.col("spans")))
-            .withColumn("items", F.array_sort(F.array_distinct(items)))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
-            .select(*names, "n_words", "n_hit", "items", "spans", "contaminated"))
+        found = found.withColumn("now", _searching(windows)("searched"))
+        both = (lambda name: F.concat(name, f"now.{name}")) if "spans" in found.columns else (lambda name: F.col(f"now.{name}"))
+        found = found.select("document", "searched", F.col("now.n_words").alias("n_words"), both("spans").alias("spans"), both("items").alias("items"))
+    found = found.withColumn("spans", F.array_sort("spans")).withColumn("n_hit", covered(F.col("spans")))
+    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
+    return found.select("document.*", "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"), "spans", contaminated.alias("contaminated"))

@@ -63,7 +63,7 @@ class InvertedFiles:
         return total
 
 
-def _search(pivots: np.ndarray, k: int):
+def _search(pivots: np.ndarray, k: int, reranked: float):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
         if len(vectors) and len(queries):
@@ -74,7 +74,7 @@ def _search(pivots: np.ndarray, k: int):
             files = InvertedFiles(pivot_orders(distinct, pivots), len(pivots))
             norms = np.linalg.norm(distinct, axis=1)
             asked = matrix(queries.column("embedding"))
-            depth = min(len(distinct), max(RERANKED_LEAST, int(len(distinct) * RERANKED)))
+            depth = min(len(distinct), max(RERANKED_LEAST, int(len(distinct) * reranked)))
             for query, vector, ranks in zip(queries.column("vec_id").to_pylist(), asked, pivot_orders(asked, pivots)):
                 near = np.argpartition(-files.agreement(ranks), depth - 1)[:depth]
                 cosine = (distinct[near] * vector).sum(axis=1) / (norms[near] * np.sqrt((vector * vector).sum()))
@@ -91,13 +91,16 @@ def _search(pivots: np.ndarray, k: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, reranked: float = RERANKED) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each query, by cosine.
 
     Both tables hold ``(vec_id, embedding)``; a query is no neighbour of itself.  Ties go to the smaller
     id.  Vectors that are null, zero or hold null or non-finite components take no part, nor do those
     of another length than most.  An empty table gives an empty result.  Every vector is indexed; the
     queries meet all shards in blocks, and each pair of a block and a shard returns ``k`` rows a query.
+
+    ``reranked`` is the part of each shard that is ranked by exact cosine after the index has put it in
+    order.  More of it finds more of the true neighbours; 1 finds them all.
     """
     clean, asked = usable_vectors(vectors), usable_vectors(queries)
     lengths = clean.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
@@ -115,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     left = clean.withColumn("shard", part(shards)).withColumn("block", every(blocks))
     right = asked.withColumn("block", part(blocks)).withColumn("shard", every(shards))
     found = (left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-             .applyInArrow(_search(pivots, k), "query_id bigint, vec_id bigint, score double"))
+             .applyInArrow(_search(pivots, k, reranked), "query_id bigint, vec_id bigint, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

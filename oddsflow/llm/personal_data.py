@@ -61,12 +61,23 @@ def at_most_255(digits: str) -> bool:
     return len(digits) <= 3 and int(digits or 0) <= 255
 
 
+def holds_up(kind: str, found: str) -> bool:
+    """Whether the numbers in a find can be what they look like."""
+    if kind == "ip":
+        return all(at_most_255(part) for part in re.findall("[0-9]+", found))
+    digits = digits_in(found) if kind != "email" else ""
+    return kind == "email" or (9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits))
+
+
+def lookalikes(text: str) -> list[tuple[str, int, int]]:
+    """``(kind, start, end)`` of all pattern matches, by kind, then start, whatever their numbers are."""
+    numbers = (("ip", IP), ("card", CARD), ("phone", PHONE))
+    return [("email", a, b) for a, b in emails(text)] + [(kind, *m.span()) for kind, pattern in numbers for m in pattern.finditer(text)]
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
-    """``(kind, start, end)`` of all pattern matches, by kind, then start."""
-    out = [("email", a, b) for a, b in emails(text)]
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(at_most_255(p) for p in m[0].split("."))]
-    out += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := digits_in(m[0])) <= 19 and luhn(d)]
-    return out + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_in(m[0])) <= 15]
+    """``(kind, start, end)`` of all pattern matches that hold up, by kind, then start."""
+    return [s for s in lookalikes(text) if holds_up(s[0], text[s[1]:s[2]])]
 
 
 def characters(text: str) -> np.ndarray:
@@ -192,8 +203,25 @@ class Tagger:
         return grad
 
 
+def rewritten(kind: str, found: str, draw: np.random.Generator) -> str:
+    """The same data, written in a way that people use and the patterns miss."""
+    if kind == "email":
+        user, _, domain = found.partition("@")
+        dot = draw.choice([".", ".", " dot ", "[dot]", "(dot)"])
+        return user + draw.choice(["(at)", " (at) ", " at ", "[at]", " [at] "]) + domain.replace(".", dot)
+    if kind == "ip":
+        return found.replace(".", draw.choice([",", "[.]", " . "]))
+    if kind == "phone":
+        return draw.choice(["", "00", "+"]) + re.sub("[^0-9]+", draw.choice(["/", ".", " / "]), found[1:].strip()) if draw.random() < 0.7 else found[1:]
+    return draw.choice([".", "/", " - ", "  "]).join(re.findall(".{1,4}", digits_in(found)))
+
+
 def labelled_windows(texts: list[str], seed: int = 3, plain: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around pattern matches, half of them rewritten in ways the patterns miss, and windows without any."""
+    """Windows around what looks like personal data, most of it rewritten, and windows without any.
+
+    Numbers that fail their checks count as well: the network learns what such data look like, and the
+    checks follow later.
+    """
     draw = np.random.default_rng(seed)
     codes, labels = [], []
 
@@ -206,25 +234,22 @@ def labelled_windows(texts: list[str], seed: int = 3, plain: int = 3) -> tuple[n
         labels.append(mark)
 
     for text in texts:
-        spans = base_spans(text)
+        spans = [s for s in lookalikes(text) if s[0] == "email" or 7 <= len(digits_in(text[s[1]:s[2]])) <= 19 or s[0] == "ip"]
         for kind, a, b in spans:
-            old, new = text[a:b], text[a:b]
-            if draw.random() < 0.5:
-                new = {"email": old.replace("@", draw.choice(["(at)", " at ", "[at]"])), "ip": old.replace(".", ","), "phone": old.lstrip("+"),
-                       "card": ".".join(re.findall(".{1,4}", digits_in(old)))}[kind]
+            new = rewritten(kind, text[a:b], draw) if draw.random() < 0.7 else text[a:b]
             before = max(a - int(draw.integers(8, LEARNED - 24)), 0)
             around = text[before:a]
             if not any(x < a and y > before for _, x, y in spans if (x, y) != (a, b)):
-                tail = next((x for _, x, _ in sorted(spans, key=lambda s: s[1]) if x >= b), len(text))
+                tail = min((x for _, x, _ in spans if x >= b), default=len(text))
                 add(around + new + text[b:min(tail, b + LEARNED)], [(kind, len(around), len(around) + len(new))], 0)
-        tricky = [m.start() for m in re.finditer(r"[0-9@=]+", text)][:20]
+        tricky = [m.start() for m in re.finditer(r"[0-9@=]+|\bat\b", text)][:20]
         for start in [int(x) for x in draw.integers(0, len(text), plain)] + [max(x - int(draw.integers(5, 60)), 0) for x in tricky]:
             if not any(a < start + LEARNED and b > start for _, a, b in spans):
                 add(text, [], start)
     return np.array(codes).reshape(-1, LEARNED), np.array(labels).reshape(-1, LEARNED)
 
 
-def fit_tagger(texts: list[str], steps: int = 160, batch: int = 192, rate: float = 0.02, seed: int = 3) -> Tagger:
+def fit_tagger(texts: list[str], steps: int = 300, batch: int = 192, rate: float = 0.02, seed: int = 3) -> Tagger:
     """A tagger from the labelled windows of some texts, by Adam."""
     tagger, draw = Tagger(seed), np.random.default_rng(seed)
     codes, labels = labelled_windows(texts, seed)
@@ -246,7 +271,7 @@ def fit_tagger(texts: list[str], steps: int = 160, batch: int = 192, rate: float
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """Spans by the network alone.  Labels of all windows are put together before spans are read off."""
     codes = [characters(t) for t in texts]
-    sizes = np.array([len(c) for c in codes])
+    sizes = np.array([len(c) for c in codes], np.int64)
     step = WINDOW - 2 * MARGIN
     counts = np.maximum(-(-(sizes - 2 * MARGIN) // step), 1) * (sizes > 0)
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -273,23 +298,30 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int,
     return out
 
 
-AT = re.compile(r"@|\bat\b")
-LEAST_DIGITS = {"email": 0, "ip": 4, "card": 13, "phone": 9}
+# How far a find may reach: the data with any of the separators that people put between their parts.
+REACH = {
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]?(?:@|at)[)\]]? ?[A-Za-z0-9-]++(?:(?:\.|\[dot\]|\(dot\)| dot )[A-Za-z0-9-]++)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?: ?[\[(]?[.,][\])]? ?[0-9]{1,3}){3}(?![0-9])"),
+    "card": re.compile(r"(?<![0-9])[0-9](?:[ ./_-]{0,3}[0-9]){12,18}(?![0-9])"),
+    "phone": re.compile(r"(?<![0-9])\+?[0-9](?:[ ()./-]{0,3}[0-9]){8,14}(?![0-9])"),
+}
+AROUND = 100  # characters before and after a find in which its ends are looked for
 
 
 def added_spans(text: str, found: list[tuple[str, int, int]], base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The network's spans, widened to whole words, that hold what such data must and touch no pattern match."""
+    """The network's finds with exact ends, where their numbers hold up and no pattern match is touched.
+
+    Long numbers that the card pattern has refused are not searched for a part that would pass.
+    """
     out: list[tuple[str, int, int]] = []
+    if found:
+        base = base + [("card", *m.span()) for m in CARD.finditer(text) if len(digits_in(m[0])) >= 13]
     for kind, a, b in found:
-        while a < b and text[a].isspace():
-            a += 1
-        while b > a and text[b - 1].isspace():
-            b -= 1
-        low, high = max(a - 64, 0), min(b + 64, len(text))
-        a, b = low + len("".join(text[low:a].rpartition(" ")[:2])), b + len(text[b:high].partition(" ")[0]) if a < b else b
-        enough = len(digits_in(text[a:b])) >= LEAST_DIGITS[kind] and (kind != "email" or AT.search(text, a, b))
-        if a < b and enough and not any(x < b and y > a for _, x, y in base + out):
-            out.append((kind, a, b))
+        for match in REACH[kind].finditer(text, max(a - AROUND, 0), b + AROUND):
+            x, y = match.span()
+            free = not any(low < y and high > x for _, low, high in base + out)
+            if x < b and y > a and free and holds_up(kind, match[0]):
+                out.append((kind, x, y))
     return out
 
 

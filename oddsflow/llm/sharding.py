@@ -101,12 +101,12 @@ def shard_documents(documents: DataFrame, shards: int = 8, tolerance: float = 0.
     names are replaced.  Null texts count as one byte; repeated rows keep their number; an empty table
     gives an empty result.  Only the keys are read to find the boundaries.
     """
-    keyed = (documents.withColumn("text_key", hash_key(F.coalesce("text", F.lit(""))))
-             .withColumn("row_key", hash_key(F.col("doc_id"))))
-    keys = reliable_checkpoint(keyed.select("text_key", "row_key", text_bytes(F.col("text")).alias("size")))
+    own = F.struct(*(c for c in documents.columns if c not in ("shard", "slot"))).alias("document")  # no name can clash with ours
+    keyed = documents.select(own, hash_key(F.coalesce("text", F.lit(""))).alias("text_key"), hash_key(F.col("doc_id")).alias("row_key"))
+    keys = reliable_checkpoint(keyed.select("text_key", "row_key", text_bytes(F.col("document.text")).alias("size")))
     shard = F.lit(0)
     for text_key, row_key in find_splitters(keys, shards, tolerance):
         after = (F.col("text_key") > text_key) | ((F.col("text_key") == text_key) & (F.col("row_key") >= row_key))
         shard = shard + after.cast("int")
-    return running_total(keyed.withColumn("shard", shard), F.col("shard"), [F.col("text_key"), F.col("row_key")],
-                         F.lit(1), "slot").drop("text_key", "row_key")
+    placed = running_total(keyed.withColumn("shard", shard), F.col("shard"), [F.col("text_key"), F.col("row_key")], F.lit(1), "slot")
+    return placed.select("document.*", "shard", "slot")

@@ -127,6 +127,31 @@ def test_one_text_that_fills_the_table_is_split(spark):
     assert max(counts) - min(counts) <= 4
 
 
+def test_pipeline_stages_keep_the_users_columns_and_odd_rows(spark, rows, tmp_path):
+    import corpus_pipeline
+
+    own = ["items", "spans", "n_words", "text_key", "row_key", "size", "taken", "document", "contaminated"]
+    table = spark.createDataFrame([(i, t, "en", s) for i, t, s, *_ in rows], "doc_id bigint, text string, lang string, source string")
+    table = table.select("*", *(F.lit(name).alias(name) for name in own))
+    spark.createDataFrame([(1, rows[0][1])], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, table, str(tmp_path))
+        assert [c for c in left.columns if c not in ("shard", "slot")] == table.columns, name
+        kept = left.collect()
+        assert all(r[c] == c for r in kept for c in own), name
+        ids = {r.doc_id for r in kept}
+        texts = {i: t for i, t, *_ in rows}
+        if name == "language":
+            assert ids == {i for i, t in texts.items() if t and any(c.isalpha() for c in t)}
+        elif name == "near duplicates":
+            assert {r[0] for r in rows if not shingles(r[1])} <= ids and len(ids) < len(rows)
+        elif name == "benchmark decontamination":
+            assert 0 not in ids and {i for i, t in texts.items() if not t} <= ids
+        elif name == "shards":
+            assert len(kept) == len(rows)
+        assert stage(spark, table.limit(0), str(tmp_path)).count() == 0
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert near_duplicate_groups(none).count() == 0

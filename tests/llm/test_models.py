@@ -13,7 +13,7 @@ from oddsflow.llm.chat_format import conversation_digests, format_conversations,
 from oddsflow.llm.fm_index import PhraseIndex
 from oddsflow.llm.language import detect_language, fit_languages
 from oddsflow.llm.nearest import nearest_neighbours
-from oddsflow.llm.personal_data import Tagger, base_spans, find_personal_data, fit_tagger
+from oddsflow.llm.personal_data import Tagger, added_spans, base_spans, find_personal_data, fit_tagger, rewritten, tagged_spans
 from oddsflow.llm.quality import HALF, STRIDE, WIDTH, QualityNetwork, fit_quality, score_quality
 from oddsflow.llm.text_bytes import utf8
 from oddsflow.llm.token_counts import TokenCounter, count_tokens
@@ -176,3 +176,40 @@ def test_tagger_gradient_and_additions(spark):
     assert found[0] == found[1] == found[2] == []
     assert [(s.kind, s.added) for s in found[3]] == [("card", True)]
     assert sum(not s.added for s in found[4]) == 4
+
+
+def test_rewritten_data_of_unseen_documents_is_found(spark, data_root):
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("text RLIKE '[0-9]'")
+    texts = [r.text for r in documents.orderBy(F.xxhash64("doc_id")).select("text").collect()]
+    known, unseen = texts[:len(texts) * 6 // 10], texts[len(texts) * 6 // 10:]
+    tagger, draw, cases = fit_tagger(known), np.random.default_rng(9), []
+    for text in unseen:
+        for kind, a, b in base_spans(text)[:1]:
+            new, low = rewritten(kind, text[a:b], draw), max(a - 300, 0)
+            changed, want = text[low:a] + new + text[b:b + 300], (kind, a - low, a - low + len(new))
+            if not any(x < want[2] and y > want[1] for _, x, y in base_spans(changed)):
+                cases.append((changed, want))
+    found = [added_spans(text, spans, base_spans(text)) for (text, _), spans in zip(cases, tagged_spans(tagger, [t for t, _ in cases]))]
+    right = sum(want in spans for (_, want), spans in zip(cases, found))
+    assert len(cases) > 100 and right > 0.9 * len(cases) and right > 0.9 * sum(map(len, found))
+    # Nothing is added to texts that nobody has changed.
+    assert sum(len(added_spans(t, s, base_spans(t))) for t, s in zip(unseen, tagged_spans(tagger, unseen))) <= 2
+
+
+def test_index_finds_most_neighbours_and_all_of_them_at_full_depth(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((40, 16))
+    vectors = (centres[draw.integers(0, 40, 4000)] + draw.standard_normal((4000, 16)) * 0.6).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = {}
+    for query in range(0, 4000, 50):
+        cosine = unit @ unit[query]
+        cosine[query] = -2
+        exact[query] = set(np.argsort(-cosine)[:5].tolist())
+
+    def recall(part: float) -> float:
+        rows = nearest_neighbours(table, table.where("vec_id % 50 = 0"), reranked=part).collect()
+        return sum(r.vec_id in exact[r.query_id] for r in rows) / sum(map(len, exact.values()))
+
+    assert recall(0.25) >= 0.9 and recall(1.0) == 1.0
