@@ -41,17 +41,27 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which benchmark passages make up less than a twentieth."""
-    return find_contamination(docs, stored(spark, tables_dir, "benchmark")).where(~F.col("contaminated")).select(docs.columns)
+    """Documents of which benchmark passages make up less than a twentieth.
+
+    Null and empty texts have no passages and stay; repeated rows are judged alike.
+    """
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return find_contamination(whole, stored(spark, tables_dir, "benchmark")).where(~F.col("contaminated")).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them.
+
+    Null and empty texts have no words to take and go; a null source is a source like any other.
+    """
     return mixed_documents(docs)
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their ``shard`` and ``slot``, in shards of equal bytes."""
+    """Documents with their ``shard`` and ``slot``, in shards of equal bytes.
+
+    Null texts count as one byte; equal texts share a shard where that keeps the shards equal.
+    """
     return shard_documents(docs)
 
 
