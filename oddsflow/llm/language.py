@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oddsflow.llm.text_bytes import slices, utf8
 
 UNKNOWN = "und"
-BLOCK = 512  # a text is parsed in blocks of so many bytes, all at the same time
+BLOCK = 4096  # longer texts are parsed in blocks of so many bytes, all at the same time; each begins a phrase
 
 # Bytes of lower-cased text that count: a-z and all of non-ASCII; the rest is one space between words.
 SPACE = 32
@@ -67,7 +67,7 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 class LanguageModel:
-    """One automaton per language as a table: the next state after each byte, and whether a phrase ended."""
+    """One automaton per language as a table: the next state after each byte, and whether it begins a phrase."""
 
     def __init__(self, samples: dict[str, bytes]):
         """``samples`` holds letters and single spaces as made by ``letters_only``."""
@@ -75,19 +75,19 @@ class LanguageModel:
         seen = sorted({b for text in samples.values() for b in text})
         self.number = np.zeros(256, np.uint8)  # 0 stands for bytes in no sample
         self.number[seen] = np.arange(1, len(seen) + 1)
-        self.width = len(seen) + 2  # the last column pads blocks that have ended
+        self.width = len(seen) + 1
         self.tables = [self._table(samples[x]) for x in self.languages]
 
     def _table(self, text: bytes) -> np.ndarray:
+        """Rows are states, and one more for where no phrase is open: every byte then begins one."""
         follow = suffix_automaton(text)
-        start = np.full(self.width, 1, np.int32)  # no match even from the start: a phrase of its own
+        start = np.full(self.width, len(follow) * self.width * 2 + 1, np.int32)  # an unseen byte is a phrase of its own
         for c, state in follow[0].items():
             start[self.number[c]] = state * self.width * 2 + 1
-        table = np.tile(start, (len(follow), 1))
+        table = np.tile(start, (len(follow) + 1, 1))
         for state, steps in enumerate(follow):
             for c, after in steps.items():
                 table[state, self.number[c]] = after * self.width * 2
-        table[:, -1] = 0
         return table.ravel()
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -104,13 +104,13 @@ class LanguageModel:
         counts = np.zeros((len(blocks), len(self.tables)))
         steps = [codes[first[:n] + i] for i, n in enumerate(open_at) if n]
         for language, table in enumerate(self.tables):
-            state, ended = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
+            state, begun = np.full(len(owner), len(table) - self.width, np.int32), np.zeros(len(owner), np.int32)
             for step in steps:
                 n = len(step)
                 after = table[state[:n] + step]
-                ended[:n] += after & 1
+                begun[:n] += after & 1
                 state[:n] = after >> 1
-            counts[:, language] = np.bincount(owner, ended, len(blocks))
+            counts[:, language] = np.bincount(owner, begun, len(blocks))
         return counts
 
     def predict(self, texts: pa.Array) -> pa.Array:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from oddsflow.llm.chat_format import conversation_digests, format_conversations, read_back
 from oddsflow.llm.fm_index import PhraseIndex
-from oddsflow.llm.language import detect_language, fit_languages
+from oddsflow.llm.labelled import labelled_sample
+from oddsflow.llm.language import BLOCK, LanguageModel, detect_language, fit_languages, letters_only
 from oddsflow.llm.nearest import nearest_neighbours
 from oddsflow.llm.personal_data import Tagger, added_spans, base_spans, find_personal_data, fit_tagger, rewritten, tagged_spans
 from oddsflow.llm.quality import HALF, STRIDE, WIDTH, QualityNetwork, fit_quality, score_quality
@@ -78,6 +79,32 @@ def test_quality_network_learns_and_its_gradient_is_right(spark):
         fresh.weights[name][at] += 1e-3
 
 
+def test_phrase_counts_equal_a_plain_parse():
+    known = {"low": " ".join(sentences("abcdefgh", 3, 1)), "high": " ".join(sentences("mnopqrsté", 3, 2))}
+    texts = [*sentences("abcdxyz", 10, 3), *sentences("mnoé漢", 10, 4), "", "x", "é", "zz a"]
+    data, offsets = letters_only(pa.array(texts))
+    samples = {name: letters_only(pa.array([text]))[0].tobytes() for name, text in known.items()}
+    got = LanguageModel(samples).phrases(data, offsets)
+    for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
+        text = data[a:b].tobytes()
+        assert len(text) < BLOCK
+        for j, name in enumerate(sorted(samples)):
+            count, at = 0, 0
+            while at < len(text):
+                size = 1
+                while at + size < len(text) and text[at:at + size + 1] in samples[name]:
+                    size += 1
+                count, at = count + 1, at + size
+            assert got[i, j] == count, (texts[i], name)
+
+
+def test_sample_takes_the_lowest_hashes_of_each_label(spark):
+    table = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 'rare', 'usual') AS label", "string(id) AS text")
+    rows = labelled_sample(table.select("doc_id", "label"), table.select("doc_id", "text"), 40)
+    first = table.withColumn("n", F.expr("row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id))")).where("n <= 40")
+    assert sorted(r["text"] for r in rows) == sorted(r.text for r in first.collect()) and len(rows) == 80
+
+
 def plain_score(network: QualityNetwork, text: str) -> float:
     """One text, window by window."""
     w, data = network.weights, text.encode()
