@@ -22,7 +22,8 @@ def labelled_sample(labels: DataFrame, texts: DataFrame, per_label: int) -> list
     counts = labels.groupBy("label").agg((F.lit(2.0 * per_label + 100) / F.count(F.lit(1))).alias("_share"))
     low = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 < F.col("_share")
     best = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labels.join(counts, "label").where(low).drop("_share")
+    # The counts have one row per label, fewer than the sample that is broadcast below.
+    picked = (labels.join(F.broadcast(counts), "label").where(low).drop("_share")
               .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= per_label))
     rows = texts.where("text IS NOT NULL").join(F.broadcast(picked), "doc_id").select("text", "label", "_place")
     return sorted(rows.collect(), key=lambda r: (str(r["label"]), r["_place"], r["text"]))
