@@ -12,6 +12,7 @@ from oddsflow.plans.reference_sql import (
     PAYLOAD_BASE_CTE,
     QUOTES_CTE,
     _instant,
+    _margin,
     pairing_sql,
 )
 
@@ -121,7 +122,24 @@ daily AS (SELECT *, CAST(timezone('UTC', captured_at) AS DATE) AS run_day FROM q
     + pairing_sql("SELECT * FROM daily", ["run_day", *MATCH_KEY]) + """
 SELECT run_day, participant1, participant2, line, criteria, grouped_odds, sources, matchIds, urls, arbitrage, sport FROM pairs""")
 
+STREAM_QUOTE_PAIRING_SQL = "WITH " + QUOTES_CTE + """,
+pool AS (
+  SELECT DISTINCT source, matchId, betId, captured_at, participant1, participant2, line, criteria, odds FROM quotes
+  WHERE criteria IS NOT NULL AND landed_at - captured_at <= INTERVAL 72 HOUR
+),
+met AS (
+  SELECT q.*, o.matchId AS other_match_id, o.betId AS other_bet_id, o.captured_at AS other_captured_at, o.odds AS other_odds,
+         row_number() OVER (PARTITION BY q.source, q.matchId, q.betId, q.captured_at ORDER BY o.captured_at DESC, o.matchId, o.betId) AS place
+  FROM pool q JOIN pool o ON o.criteria = q.criteria AND o.source <> q.source AND o.captured_at <= q.captured_at
+    AND o.captured_at >= q.captured_at - INTERVAL 24 HOUR AND o.participant1 IS NOT DISTINCT FROM q.participant1
+    AND o.participant2 IS NOT DISTINCT FROM q.participant2 AND o.line IS NOT DISTINCT FROM q.line
+)
+SELECT source, matchId, betId, captured_at, participant1, participant2, line, criteria, other_match_id, other_bet_id, other_captured_at,
+       CASE WHEN source = 'book_a' THEN """ + _margin("odds", "other_odds") + " ELSE " + _margin("other_odds", "odds") + """ END AS arbitrage
+FROM met WHERE place = 1"""
+
 ANALYSIS_SQL = {
+    "stream_quote_pairing": STREAM_QUOTE_PAIRING_SQL,
     "daily_crawl_cycle": DAILY_CRAWL_CYCLE_SQL,
     "bookmaker_alias_catalog": BOOKMAKER_ALIAS_CATALOG_SQL,
     "labels_matched_by_price": LABELS_MATCHED_BY_PRICE_SQL,
