@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsflow.operators import backtest, crosswalk, labels, middles, reports, sessions, value
+from oddsflow.feeds import feed_of
+from oddsflow.operators import backtest, crosswalk, labels, middles, reports, results, sessions, value
 from oddsflow.operators.aliases import alias_catalog
 from oddsflow.operators.history import latest_per_offer
 from oddsflow.operators.matching import find_opportunities
@@ -16,6 +17,7 @@ from oddsflow.plans import queries
 from oddsflow.session import fresh_run_dir
 from oddsflow.sources import sinks
 from oddsflow.sources import tables as T
+from oddsflow.sources.payloads import feed_rows, parse_feed
 
 
 def bookmaker_alias_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +89,10 @@ def over_under_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [middles.over_under_offers(latest_per_offer(quotes, carry=carry), source)
              for quotes, source in ((queries.quotes_a(spark, tables_dir), FIXTURE_SOURCE), (queries.quotes_b(spark, tables_dir), EVENT_SOURCE))]
     return middles.find_middles(parts[0].unionByName(parts[1]))
+
+
+def match_result_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best home, draw and away price of every match that both bookmakers price, and their margin."""
+    payloads = T.api_payloads(spark, tables_dir)
+    parts = [results.result_prices(parse_feed(feed_rows(payloads, source, "detail"), source), feed_of(source)) for source in (FIXTURE_SOURCE, EVENT_SOURCE)]
+    return results.result_arbitrage(parts[0].unionByName(parts[1]))

@@ -10,6 +10,7 @@ from oddsflow.plans.reference_sql import (
     MATCH_KEY,
     OFFERS_CTE,
     PAYLOAD_BASE_CTE,
+    QUARANTINE_CTE,
     QUOTES_CTE,
     _instant,
     _margin,
@@ -138,7 +139,46 @@ SELECT source, matchId, betId, captured_at, participant1, participant2, line, cr
        CASE WHEN source = 'book_a' THEN """ + _margin("odds", "other_odds") + " ELSE " + _margin("other_odds", "odds") + """ END AS arbitrage
 FROM met WHERE place = 1"""
 
+MATCH_RESULT_ARBITRAGE_SQL = "WITH " + QUARANTINE_CTE + """,
+details AS (
+  SELECT source, payload_id, captured_at, body,
+         CASE WHEN source = 'book_a' THEN json_extract_string(body, '$.fixture.participants[0].name.value') ELSE json_extract_string(body, '$.events[0].homeName') END AS home,
+         CASE WHEN source = 'book_a' THEN json_extract_string(body, '$.fixture.participants[1].name.value') ELSE json_extract_string(body, '$.events[0].awayName') END AS away,
+         CASE WHEN source = 'book_a' THEN json_extract_string(body, '$.fixture.startDate') ELSE json_extract_string(body, '$.events[0].start') END AS start,
+         CASE WHEN source = 'book_a' THEN json_extract_string(body, '$.fixture.sport.name.value') ELSE json_extract_string(body, '$.events[0].sport') END AS sport,
+         CASE WHEN source = 'book_a' THEN json_extract(body, '$.fixture.optionMarkets[*]') ELSE json_extract(body, '$.betOffers[*]') END AS markets
+  FROM quarantine WHERE kind = 'detail' AND reason IS NULL
+),
+each_market AS (SELECT *, unnest(markets) AS m, generate_subscripts(markets, 1) AS pos FROM details WHERE lower(sport) = 'football'),
+three_options AS (
+  SELECT *, """ + _instant("start") + """ AS kickoff,
+    CASE WHEN source = 'book_a'
+         THEN list_transform(json_extract(m, '$.options[*]'), lambda o: struct_pack(name := json_extract_string(o, '$.name.value'), price := TRY_CAST(json_extract_string(o, '$.price.odds') AS DOUBLE)))
+         ELSE list_transform(json_extract(m, '$.outcomes[*]'), lambda o: struct_pack(name := json_extract_string(o, '$.englishLabel'), price := TRY_CAST(json_extract_string(o, '$.odds') AS DOUBLE) / 1000))
+    END AS options,
+    CASE WHEN source = 'book_a' THEN [home, 'X', away] ELSE ['1', 'X', '2'] END AS names
+  FROM each_market
+  WHERE CASE WHEN source = 'book_a' THEN json_extract_string(m, '$.name.value') = 'Match Result' ELSE json_extract_string(m, '$.criterion.englishLabel') = 'Full Time' END
+),
+result_prices AS (
+  SELECT source, home, away, kickoff, list_transform(names, lambda n: list_filter(options, lambda o: o.name = n)[1].price) AS prices,
+         row_number() OVER (PARTITION BY source, home, away, kickoff ORDER BY captured_at DESC, payload_id, pos DESC) AS place
+  FROM three_options
+  WHERE kickoff IS NOT NULL AND len(options) = 3 AND len(list_distinct(names)) = 3
+    AND len(list_filter(names, lambda n: len(list_filter(options, lambda o: o.name = n AND o.price > 0)) = 1)) = 3
+),
+best AS (
+  SELECT home, away, kickoff, count(*) AS books, max(prices[1]) AS h, max(prices[2]) AS d, max(prices[3]) AS a,
+         list(struct_pack(source := source, prices := prices) ORDER BY source) AS every
+  FROM result_prices WHERE place = 1 GROUP BY ALL
+)
+SELECT home AS participant1, away AS participant2, kickoff, h AS home_price, list_filter(every, lambda e: e.prices[1] = h)[1].source AS home_source,
+       d AS draw_price, list_filter(every, lambda e: e.prices[2] = d)[1].source AS draw_source,
+       a AS away_price, list_filter(every, lambda e: e.prices[3] = a)[1].source AS away_source, 100 * (1 - 1 / h - 1 / d - 1 / a) AS margin
+FROM best WHERE books = 2"""
+
 ANALYSIS_SQL = {
+    "match_result_arbitrage": MATCH_RESULT_ARBITRAGE_SQL,
     "stream_quote_pairing": STREAM_QUOTE_PAIRING_SQL,
     "daily_crawl_cycle": DAILY_CRAWL_CYCLE_SQL,
     "bookmaker_alias_catalog": BOOKMAKER_ALIAS_CATALOG_SQL,
