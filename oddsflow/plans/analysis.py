@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsflow.feeds import feed_of
-from oddsflow.operators import backtest, crosswalk, labels, middles, reports, results, sessions, value
+from oddsflow.operators import backtest, crosswalk, labels, leaders, middles, reports, results, sessions, value
 from oddsflow.operators.aliases import alias_catalog
 from oddsflow.operators.history import latest_per_offer
 from oddsflow.operators.matching import find_opportunities
@@ -96,3 +96,8 @@ def match_result_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = T.api_payloads(spark, tables_dir)
     parts = [results.result_prices(parse_feed(feed_rows(payloads, source, "detail"), source), feed_of(source)) for source in (FIXTURE_SOURCE, EVENT_SOURCE)]
     return results.result_arbitrage(parts[0].unionByName(parts[1]))
+
+
+def price_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how soon the other bookmaker follows each bookmaker's price moves, per market code."""
+    return leaders.price_leaders(queries.quotes(spark, tables_dir))

@@ -177,7 +177,36 @@ SELECT home AS participant1, away AS participant2, kickoff, h AS home_price, lis
        a AS away_price, list_filter(every, lambda e: e.prices[3] = a)[1].source AS away_source, 100 * (1 - 1 / h - 1 / d - 1 / a) AS margin
 FROM best WHERE books = 2"""
 
+PRICE_LEADERS_SQL = "WITH " + QUOTES_CTE + """,
+usable AS (
+  SELECT DISTINCT source, matchId, betId, participant1, participant2, """ + _instant("startDate") + """ AS kickoff, criteria, line, captured_at,
+         odds[2] / (odds[1] + odds[2]) AS chance
+  FROM quotes WHERE criteria IS NOT NULL AND len(odds) = 2 AND odds[1] > 0 AND odds[2] > 0
+),
+series AS (
+  SELECT *, lag(chance) OVER w AS before FROM usable WHERE kickoff IS NOT NULL
+  WINDOW w AS (PARTITION BY source, matchId, betId, participant1, participant2, kickoff, criteria, line ORDER BY captured_at)
+),
+moves AS (SELECT *, round(chance - before, 9) AS move FROM series WHERE abs(round(chance - before, 9)) >= 0.02),
+cases AS (
+  SELECT m.source, m.criteria, m.matchId, m.betId, m.captured_at, m.move, o.source AS s, o.matchId AS om, o.betId AS ob,
+         arg_max(o.chance, o.captured_at) FILTER (o.captured_at <= m.captured_at) AS old,
+         arg_min(o.chance, o.captured_at) FILTER (o.captured_at > m.captured_at) AS new,
+         min(o.captured_at) FILTER (o.captured_at > m.captured_at) AS new_at
+  FROM moves m JOIN series o ON o.source <> m.source AND o.criteria = m.criteria AND o.kickoff = m.kickoff AND o.line IS NOT DISTINCT FROM m.line
+    AND o.participant1 IS NOT DISTINCT FROM m.participant1 AND o.participant2 IS NOT DISTINCT FROM m.participant2
+  GROUP BY ALL
+),
+judged AS (
+  SELECT *, abs(round(new - old, 9)) >= 0.02 AND sign(round(new - old, 9)) = sign(move) AS followed
+  FROM cases WHERE old IS NOT NULL AND new IS NOT NULL
+)
+SELECT criteria, source, count(*) AS cases, count(*) FILTER (followed) AS followed, count(*) FILTER (followed) / count(*) AS follow_rate,
+       avg((epoch_us(new_at) - epoch_us(captured_at)) / 1e6) FILTER (followed) AS avg_delay_seconds
+FROM judged GROUP BY criteria, source"""
+
 ANALYSIS_SQL = {
+    "price_leaders": PRICE_LEADERS_SQL,
     "match_result_arbitrage": MATCH_RESULT_ARBITRAGE_SQL,
     "stream_quote_pairing": STREAM_QUOTE_PAIRING_SQL,
     "daily_crawl_cycle": DAILY_CRAWL_CYCLE_SQL,
