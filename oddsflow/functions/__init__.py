@@ -1,25 +1 @@
-"""Native Column expressions shared by the operators (no Python UDFs)."""
-
-from oddsflow.functions.odds import (
-    arbitrage_margin,
-    overround,
-    scale_thousandths,
-    two_positive_prices,
-    unusable_prices,
-)
-from oddsflow.functions.text import (
-    event_line_key,
-    event_market_label,
-    first_line_number,
-    fixture_line_key,
-    numeric_line_key,
-    template_team_names,
-)
-from oddsflow.functions.time import parse_instant, seconds_between, utc_date
-
-__all__ = [
-    "arbitrage_margin", "overround", "scale_thousandths", "two_positive_prices",
-    "unusable_prices", "event_line_key", "event_market_label", "first_line_number",
-    "fixture_line_key", "numeric_line_key", "template_team_names", "parse_instant",
-    "seconds_between", "utc_date",
-]
+"""Column expressions for text, prices and times."""
