@@ -48,8 +48,8 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
 
 
 def bookmaker_tags(versions: DataFrame) -> list[str]:
-    """The bookmakers present, ascending."""
-    return [r.source for r in versions.select("source").distinct().orderBy("source").collect()]
+    """The bookmakers present, ascending; without any, a blank one, so that no versions give no alerts."""
+    return [r.source for r in versions.select("source").distinct().orderBy("source").collect()] or [""]
 
 
 def market_states(versions: DataFrame, sources: list[str]) -> DataFrame:

@@ -5,6 +5,10 @@ those that any of its offers belongs or ever belonged to; for these alone the sw
 arrivals runs again, and markets that have had their alert stay silent.  The result is the
 same however the arrivals are cut into batches.  All steps are joins and aggregations, so a
 pairing that holds a large share of all offers is spread like any other.
+
+Three tables are kept: quotes in slices by fixture, and, in slices by team pairing, the offers
+that ever belonged to a market and the alerts.  A batch reads only the slices that hold its own
+fixtures and the markets these can have changed.
 """
 
 from __future__ import annotations
@@ -17,13 +21,18 @@ from pyspark.sql import functions as F
 from oddsflow.operators.alerts import first_alerts
 from oddsflow.operators.history import OFFER_KEY
 from oddsflow.schemas import MATCH_KEY
-from oddsflow.streaming.incremental import path_exists
+from oddsflow.session import reliable_checkpoint
+from oddsflow.streaming.keyed_table import BATCHES_PER_WHOLE, add_batch, read_batch, read_rows, same_slices, sliced
 from oddsflow.streaming.sources import quote_stream
 
+FIXTURE, TEAMS = ["source", "matchId"], ["participant1", "participant2"]
+
 QUOTE_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "
-             "betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP")
+             "betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP, slice INT")
+MEMBER_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "
+              "betId STRING, slice INT")
 ALERT_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, alert_at TIMESTAMP, "
-             "arbitrage DOUBLE, sources ARRAY<STRING>, matchIds ARRAY<STRING>")
+             "arbitrage DOUBLE, sources ARRAY<STRING>, matchIds ARRAY<STRING>, slice INT")
 
 
 def matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str = "left_semi") -> DataFrame:
@@ -35,42 +44,53 @@ def matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str = "lef
     return rows.join(other, same, how)
 
 
-def new_alerts(history: DataFrame, landed: DataFrame, alerted: DataFrame, threshold: float) -> DataFrame:
-    """Alerts that the ``landed`` quotes (already part of ``history``) give rise to."""
+def market_members(quotes: DataFrame) -> DataFrame:
+    """Each market with the offers that ever belonged to it."""
+    return sliced(quotes.where("criteria IS NOT NULL").select(*MATCH_KEY, *OFFER_KEY).distinct(), TEAMS)
+
+
+def new_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, alerted: DataFrame,
+               threshold: float) -> DataFrame:
+    """Alerts that the ``landed`` quotes (already part of ``history`` and ``members``) give rise to."""
     offer, market = list(OFFER_KEY), list(MATCH_KEY)
-    touched = matching(history, landed, offer).where("criteria IS NOT NULL").select(*market).distinct()
-    silent = matching(touched, alerted, market, "left_anti")
-    members = matching(history, silent, market).select(*offer).distinct()
-    return matching(first_alerts(matching(history, members, offer), threshold), silent, market)
+    own = matching(same_slices(history, landed), landed, offer).where("criteria IS NOT NULL")
+    touched = reliable_checkpoint(sliced(own.select(*market).distinct(), TEAMS))
+    silent = matching(touched, same_slices(alerted, touched), market, "left_anti")
+    offers = matching(same_slices(members, touched), silent, market).select(*offer).distinct()
+    offers = reliable_checkpoint(sliced(offers, FIXTURE))
+    found = first_alerts(matching(same_slices(history, offers), offers, offer), threshold)
+    return sliced(matching(found, silent, market), TEAMS)
 
 
-def run_alerts(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str,
-               threshold: float = 0.0) -> None:
-    """Emit first-time alerts for every newly landed offer file.
+def add_quotes(spark: SparkSession, quotes: DataFrame, batch_id: int, work_root: str, threshold: float = 0.0,
+               batches_per_whole: int = BATCHES_PER_WHOLE) -> None:
+    """Store one batch of quotes and the alerts it gives rise to.
 
-    A batch writes only folders of its own number, so a batch that is run again replaces itself.
+    A batch that runs again sees the alerts of earlier batches only, and so gives its own once more.
     """
-    history_root, alert_root = os.path.join(work_root, "history"), os.path.join(work_root, "alerts")
+    history_root, member_root, alert_root = (os.path.join(work_root, t) for t in ("history", "members", "alerts"))
+    add_batch(spark, sliced(quotes, FIXTURE), history_root, QUOTE_DDL, batch_id,
+              lambda rows: rows.drop("batch").distinct(), batches_per_whole)
+    landed = read_batch(spark, history_root, QUOTE_DDL, batch_id)
+    add_batch(spark, market_members(landed), member_root, MEMBER_DDL, batch_id, market_members, batches_per_whole)
+    earlier = read_rows(spark, alert_root, ALERT_DDL).where(F.col("batch") < batch_id)
+    alerts = new_alerts(landed, read_rows(spark, history_root, QUOTE_DDL), read_rows(spark, member_root, MEMBER_DDL),
+                        earlier, threshold)
+    add_batch(spark, alerts, alert_root, ALERT_DDL, batch_id, lambda rows: rows, batches_per_whole)
 
-    def track(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(history_root, f"batch={batch_id}"))
-        history = spark.read.schema(f"{QUOTE_DDL}, batch BIGINT").parquet(history_root).where(F.col("batch") <= batch_id)
-        before = read_alerts(spark, work_root, batch_id)
-        (new_alerts(history.drop("batch"), history.where(F.col("batch") == batch_id), before, threshold)
-         .write.mode("overwrite").parquet(os.path.join(alert_root, f"batch={batch_id}")))
 
+def run_alerts(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str,
+               threshold: float = 0.0) -> None:
+    """Emit first-time alerts for every newly landed offer file."""
     quotes = quote_stream(spark, landing_root, aliases).select(
         *[F.col(c) for c in ("participant1", "participant2", "line", "criteria", "source")],
         F.col("matchId").cast("string").alias("matchId"), F.col("betId").cast("string").alias("betId"),
         F.col("odds").cast("array<double>").alias("odds"), "captured_at", "landed_at")
-    (quotes.writeStream.foreachBatch(track).option("checkpointLocation", os.path.join(work_root, "checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
+    (quotes.writeStream.foreachBatch(lambda batch, batch_id: add_quotes(spark, batch, batch_id, work_root, threshold))
+     .option("checkpointLocation", os.path.join(work_root, "checkpoint")).trigger(availableNow=True)
+     .start().awaitTermination())
 
 
-def read_alerts(spark: SparkSession, work_root: str, before: int | None = None) -> DataFrame:
-    """All alerts so far, or those of batches ``before`` a given one."""
-    path = os.path.join(work_root, "alerts")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ALERT_DDL)
-    stored = spark.read.schema(f"{ALERT_DDL}, batch BIGINT").parquet(path)
-    return (stored if before is None else stored.where(F.col("batch") < before)).drop("batch")
+def read_alerts(spark: SparkSession, work_root: str) -> DataFrame:
+    """All alerts so far."""
+    return read_rows(spark, os.path.join(work_root, "alerts"), ALERT_DDL).drop("batch", "slice")

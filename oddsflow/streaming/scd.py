@@ -4,7 +4,8 @@ Two keyed tables are kept: every distinct crawl of every offer, and the versions
 them (one row per run of unchanged odds).  Each micro-batch adds its crawls and derives the
 versions anew for just the offers in it, so a newer crawl with a changed price closes the open
 version, and a late crawl takes its place by capture time.  Of an offer's versions those of
-its newest batch hold.
+its newest batch hold.  Crawls are stored in slices by fixture, and a batch reads only the
+slices of its own fixtures.
 """
 
 from __future__ import annotations
@@ -16,32 +17,38 @@ from pyspark.sql import functions as F
 
 from oddsflow.operators.history import OFFER_KEY, crawls, odds_versions
 from oddsflow.streaming.alerts import matching
-from oddsflow.streaming.keyed_table import BATCHES_PER_WHOLE, add_batch, read_rows
+from oddsflow.streaming.keyed_table import BATCHES_PER_WHOLE, add_batch, read_batch, read_rows, same_slices, sliced
 from oddsflow.streaming.sources import quote_stream
 
-CRAWL_DDL = "source STRING, matchId STRING, betId STRING, captured_at TIMESTAMP, odds ARRAY<DOUBLE>"
+CRAWL_DDL = "source STRING, matchId STRING, betId STRING, captured_at TIMESTAMP, odds ARRAY<DOUBLE>, slice INT"
 VERSION_COLUMNS = ["source", "matchId", "betId", "valid_from", "valid_to", "odds", "crawls"]
 VERSION_DDL = ("source STRING, matchId STRING, betId STRING, valid_from TIMESTAMP, "
                "valid_to TIMESTAMP, odds ARRAY<DOUBLE>, crawls BIGINT")
 
 
+def sliced_crawls(quotes: DataFrame) -> DataFrame:
+    return sliced(crawls(quotes), ["source", "matchId"])
+
+
 def newest_versions(rows: DataFrame) -> DataFrame:
     newest = F.max("batch").over(Window.partitionBy(*OFFER_KEY))
     return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).select(*VERSION_COLUMNS)
 
 
-def run_history(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str,
-                batches_per_whole: int = BATCHES_PER_WHOLE) -> None:
-    """Fold every newly landed offer file into the price history."""
+def add_crawls(spark: SparkSession, quotes: DataFrame, batch_id: int, work_root: str,
+               batches_per_whole: int = BATCHES_PER_WHOLE) -> None:
+    """Store one batch of quotes and the new versions of its offers."""
     crawl_root, version_root = os.path.join(work_root, "crawls"), os.path.join(work_root, "versions")
+    add_batch(spark, sliced_crawls(quotes), crawl_root, CRAWL_DDL, batch_id, sliced_crawls, batches_per_whole)
+    touched = read_batch(spark, crawl_root, CRAWL_DDL, batch_id)
+    seen = matching(same_slices(read_rows(spark, crawl_root, CRAWL_DDL), touched), touched, OFFER_KEY)
+    add_batch(spark, odds_versions(seen), version_root, VERSION_DDL, batch_id, newest_versions, batches_per_whole)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        add_batch(spark, crawls(batch), crawl_root, CRAWL_DDL, batch_id, crawls, batches_per_whole)
-        touched = spark.read.schema(CRAWL_DDL).parquet(os.path.join(crawl_root, "batches", f"batch={batch_id}"))
-        seen = matching(read_rows(spark, crawl_root, CRAWL_DDL), touched, OFFER_KEY)
-        add_batch(spark, odds_versions(seen), version_root, VERSION_DDL, batch_id, newest_versions, batches_per_whole)
 
-    query = (quote_stream(spark, landing_root, aliases).writeStream.foreachBatch(merge)
+def run_history(spark: SparkSession, landing_root: str, aliases: DataFrame, work_root: str) -> None:
+    """Fold every newly landed offer file into the price history."""
+    query = (quote_stream(spark, landing_root, aliases)
+             .writeStream.foreachBatch(lambda batch, batch_id: add_crawls(spark, batch, batch_id, work_root))
              .option("checkpointLocation", os.path.join(work_root, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()

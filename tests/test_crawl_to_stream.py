@@ -1,18 +1,22 @@
 """Jobs that hand data to each other: crawls to incremental runs, archives, alerts in batches."""
 
-import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from oddsflow.operators.alerts import first_alerts
 from oddsflow.operators.components import connected_components
+from oddsflow.operators.history import odds_versions
 from oddsflow.plans import crawl, queries
 from oddsflow.schemas import MATCH_KEY
 from oddsflow.sources import tables as T
-from oddsflow.streaming.alerts import new_alerts
+from oddsflow.streaming.alerts import add_quotes, read_alerts
 from oddsflow.streaming.incremental import read_runs, run_incremental
+from oddsflow.streaming.keyed_table import sliced
+from oddsflow.streaming.scd import VERSION_COLUMNS, add_crawls, read_history
 
 
 def test_crawled_offers_feed_incremental_runs(spark, data_root, scratch_dir):
@@ -41,23 +45,35 @@ def test_rerun_of_a_snapshot_replaces_only_its_rows(spark, data_root, scratch_di
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_alerts_do_not_depend_on_the_batches(spark, data_root, folder):
+def test_alerts_do_not_depend_on_the_batches(spark, data_root, scratch_dir, folder):
     quotes = queries.quotes(spark, os.path.join(data_root, folder)).where("landed_at IS NOT NULL").cache()
     low, high = quotes.selectExpr("min(unix_micros(landed_at))", "max(unix_micros(landed_at))").first()
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    seen, alerts = quotes.limit(0), first_alerts(quotes).limit(0)
-    for part in (1, 2, 3):
-        upto = F.lit(epoch + dt.timedelta(microseconds=low + (high - low) * part // 3))
-        history = quotes.where(F.col("landed_at") <= upto)
-        landed = matching_not(history, seen)
-        alerts = spark.createDataFrame(alerts.unionByName(new_alerts(history, landed, alerts, 0.0)).collect(), alerts.schema)
-        seen = history
-    assert sorted(map(str, alerts.collect())) == sorted(map(str, first_alerts(quotes).collect()))
+    part = F.least(F.floor((F.unix_micros("landed_at") - low) * 3 / (high - low)), F.lit(2))
+    for batch_id in (0, 1, 1, 2):  # the second batch runs twice, as after a stop
+        add_quotes(spark, quotes.where(part == batch_id), batch_id, scratch_dir, batches_per_whole=2)
+    alerts = read_alerts(spark, scratch_dir)
+    assert spark_rows(alerts, alerts.columns) == spark_rows(first_alerts(quotes), alerts.columns)
 
 
-def matching_not(history, seen):
-    latest = seen.agg(F.max("landed_at")).first()[0]
-    return history if latest is None else history.where(F.col("landed_at") > F.lit(latest))
+def test_a_small_batch_opens_only_its_own_slices(spark, data_root, scratch_dir):
+    quotes = queries.quotes(spark, os.path.join(data_root, "sf0.001")).where("landed_at IS NOT NULL").cache()
+    alert_root, price_root = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "prices")
+    add_quotes(spark, quotes, 0, alert_root)
+    add_crawls(spark, quotes, 0, price_root)
+    # One offer of a fixture that shares no market with others comes again.
+    again = quotes.where("criteria IS NULL").orderBy("matchId", "betId", "captured_at").limit(1)
+    again = spark.createDataFrame(again.collect(), again.schema)
+    own = f"slice={sliced(again, ['source', 'matchId']).first().slice}"
+    others = [f for table in (f"{alert_root}/history", f"{price_root}/crawls")
+              for f in glob.glob(f"{table}/batches/batch=0/slice=*/*.parquet") if own not in f.split(os.sep)]
+    for name in others:  # made unreadable for the test: whoever opens one of these fails
+        with open(name, "wb") as file:
+            file.write(b"damaged")
+    add_quotes(spark, again, 1, alert_root)
+    add_crawls(spark, again, 1, price_root)
+    assert len(others) > 60
+    versions = read_history(spark, price_root)
+    assert spark_rows(versions, VERSION_COLUMNS) == spark_rows(odds_versions(quotes), VERSION_COLUMNS)
 
 
 def test_long_chain_of_names_is_one_component(spark):
