@@ -4,8 +4,9 @@ Each source's documents form one long stream of words in a seeded order, cut int
 blocks of equal size.  The mix has as many blocks as all sources together; Sainte-Laguë
 apportionment gives blocks to sources one by one, always to the highest quotient
 ``target / (2 * blocks so far + 1)``, so any stretch of the sequence is close to the
-target shares and each output shard gets its own whole-number quota.  A source's blocks
-are then taken from its stream in order, starting again when the stream ends.
+target shares and each output shard gets its own whole-number quota.  Each shard then draws its
+quota of blocks from the source's seeded stream, where the shard before it stopped; the stream
+starts again when it ends.
 """
 
 from __future__ import annotations
@@ -82,10 +83,10 @@ def block_quotas(targets: DataFrame, block: int, shards: int) -> DataFrame:
 
 def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3,
                 block: int = 64, shards: int = 8, seed: int = 17) -> DataFrame:
-    """Add ``size, source_size, target, taken`` to each document: how many of its words the mix takes.
+    """Add ``size, source_size, target, taken, shard_words`` to each document: how many of its words the mix takes.
 
-    ``taken`` counts repeats: a source above its own size is gone through again from the start.  A
-    source's taken words differ from its target by less than a block, and no document is taken more
+    ``shard_words`` holds the words that go to each shard, ``taken`` their sum.  Both count
+    repeats: a source above its own size is gone through again from the start.  A source's taken words differ from its target by less than a block, and no document is taken more
     than ``max_repeats`` times.  The same rows and seed give the same mix.
 
     Columns of these names are replaced.  A null source is a source of its own; null and empty texts
@@ -95,19 +96,28 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_re
     sized = documents.withColumn("size", word_count(F.col("text"))).withColumn("_key", key)
     sources = sized.groupBy("_key", "source").agg(F.sum("size").alias("source_size")).drop("_key")
     targets = source_targets(sources, weights, max_repeats)
-    quotas = block_quotas(targets, block, shards).groupBy("source").agg(F.sum("quota").alias("_blocks"))
-    plan = (targets.join(quotas.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
+    so_far = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    quotas = (block_quotas(targets, block, shards).withColumn("_blocks", so_far).groupBy(F.col("source").alias("_source"))
+              .agg(F.array_sort(F.collect_list("_blocks")).alias("_blocks")))
+    words = F.transform("_blocks", lambda blocks: F.least(blocks * block, F.col("source_size") * max_repeats))
+    plan = (targets.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left")
             .withColumn("_key", key)
-            .select("_key", "source_size", "target",
-                    F.least(F.coalesce("_blocks", F.lit(0)) * block, F.col("source_size") * max_repeats).alias("_words")))
+            .select("_key", "source_size", "target", F.coalesce(words, F.array().cast("array<bigint>")).alias("_stops")))
     placed = running_total(sized, F.col("_key"), [F.col("doc_id"), F.col("size")], F.col("size"), "_passed", seed)
-    rest = F.when(F.col("source_size") > 0, F.col("_words") % F.col("source_size")).otherwise(0)
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("_words") / F.col("source_size"))).otherwise(0)
-    last_round = F.least(F.greatest(rest - F.col("_passed"), F.lit(0)), F.col("size"))
-    own = [c for c in placed.columns if c not in ("source_size", "target", "taken")]
+
+    def taken_before(stop: Column) -> Column:
+        """The document's words among the first ``stop`` words of its source's stream."""
+        last_round = F.least(F.greatest(stop % F.col("source_size") - F.col("_passed"), F.lit(0)), F.col("size"))
+        whole_rounds = F.floor(stop / F.col("source_size")) * F.col("size")
+        return F.when(F.col("source_size") > 0, whole_rounds + last_round).otherwise(0).cast("bigint")
+
+    own = [c for c in placed.columns if c not in ("source_size", "target", "taken", "shard_words")]
+    per_shard = F.transform("_stops", lambda stop, shard: taken_before(stop) - taken_before(
+        F.coalesce(F.get("_stops", shard - 1), F.lit(0))))
     return (placed.select(own).join(plan, "_key")
-            .withColumn("taken", (rounds * F.col("size") + last_round).cast("bigint"))
-            .drop("_key", "_words", "_passed"))
+            .withColumn("taken", taken_before(F.coalesce(F.array_max("_stops"), F.lit(0))))
+            .withColumn("shard_words", per_shard)
+            .drop("_key", "_stops", "_passed"))
 
 
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:

@@ -30,7 +30,7 @@ def stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix weighted 5 : 2 : 1 takes of every document."""
     documents = stored(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken", "shard_words", "source")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsflow.llm.decontamination import find_contamination
-from oddsflow.llm.mixing import mix_sources, mixed_documents
+from oddsflow.llm.mixing import block_quotas, mix_sources, mixed_documents
 from oddsflow.llm.near_duplicates import near_duplicate_groups
 from oddsflow.llm.sharding import shard_documents, text_bytes
 
@@ -110,6 +110,29 @@ def test_mix_meets_its_targets(documents):
     assert mixed_documents(documents, block=4).columns == documents.columns
 
 
+def test_every_shard_of_the_mix_gets_its_quota(documents):
+    sizes = mix_sources(documents, block=4).select("source", "source_size", "target").distinct()
+    quotas = {(r.source, r.shard): r.quota for r in block_quotas(sizes, 4, 3).collect()}
+    got = {}
+    for r in mix_sources(documents, block=4, shards=3).collect():
+        assert sum(r.shard_words) == r.taken and min(r.shard_words) >= 0
+        for shard, words in enumerate(r.shard_words, 1):
+            got[r.source, shard] = got.get((r.source, shard), 0) + words
+    # The last shard ends where a source would be taken more than three times.
+    full = {r.source: 3 * r.source_size for r in sizes.collect()}
+    for (source, shard), quota in quotas.items():
+        before = sum(quotas[source, s] for s in range(1, shard))
+        assert got[source, shard] == min((before + quota) * 4, full[source]) - min(before * 4, full[source])
+
+    # Highest quotients, one block at a time, give the same quotas.
+    rows = sorted(sizes.collect(), key=lambda r: (r.source is None, r.source or ""))
+    seats, held = round(sum(r.target for r in rows) / 4), [0] * len(rows)
+    for _ in range(seats):
+        best = max(range(len(rows)), key=lambda i: (rows[i].target / (2 * held[i] + 1), -i))
+        held[best] += 1
+    assert held == [sum(quotas[r.source, s] for s in (1, 2, 3)) for r in rows]
+
+
 def test_shards_hold_equal_bytes(documents):
     sized = documents.select("doc_id", "text", text_bytes(F.col("text")).alias("bytes"))
     rows = shard_documents(sized, shards=4).collect()
