@@ -31,6 +31,12 @@ def map_market(df: DataFrame, aliases: DataFrame, source: str,
             .drop("alias_label"))
 
 
+def map_markets(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``map_market`` for rows of several bookmakers at once, replacing their ``criteria``."""
+    lookup = aliases.groupBy("source", "label").agg(F.min("criteria").alias("criteria"))
+    return df.drop("criteria").join(lookup, ["source", "label"], "left")
+
+
 def link_prefixes(bookmakers: DataFrame) -> DataFrame:
     """``(source, link_prefix)``, one row per bookmaker."""
     return (bookmakers.groupBy(F.col("source").alias("link_source"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from oddsflow.feeds import feed_of
 from oddsflow.operators import backtest, crosswalk, labels, leaders, middles, reports, results, sessions, value
 from oddsflow.operators.aliases import alias_catalog
+from oddsflow.operators.dimensions import map_markets
 from oddsflow.operators.history import latest_per_offer
-from oddsflow.operators.matching import find_opportunities
-from oddsflow.operators.normalise import EVENT_SOURCE, FIXTURE_SOURCE, all_quotes
+from oddsflow.operators.matching import group_quotes, mapped_only, score_pairs
+from oddsflow.operators.normalise import EVENT_SOURCE, FIXTURE_SOURCE
 from oddsflow.plans import queries
 from oddsflow.session import fresh_run_dir
 from oddsflow.sources import sinks
@@ -50,21 +51,21 @@ def labels_matched_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alias_switch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pairs of offers a switch from ``market_aliases`` to the full catalog keeps, loses or gains."""
-    book_a, book_b = T.book_a_offers(spark, tables_dir), T.book_b_offers(spark, tables_dir)
+    # An offer's latest crawl is the same under both tables, so it is found once and then looked up in each.
+    latest = queries.latest_quotes(spark, tables_dir, carry=("label",))
 
-    def pairs(aliases: DataFrame, name: str) -> DataFrame:
-        latest = latest_per_offer(all_quotes(book_a, book_b, aliases))
-        # The pairing keeps match ids; here each stands for the whole offer.
-        offer = latest.withColumn("matchId", F.to_json(F.struct("matchId", "betId")))
+    def pairs(quotes: DataFrame, name: str) -> DataFrame:
+        # The pairing keeps match ids; here each stands for the whole offer, and links are of no use.
+        offer = mapped_only(quotes).withColumns({"matchId": F.to_json(F.struct("matchId", "betId")), "url": F.lit(None).cast("string")})
         ids = [F.from_json(F.get("matchIds", i), "matchId string, betId string").alias(s) for i, s in enumerate("ab")]
-        return (find_opportunities(offer, T.bookmakers(spark, tables_dir), ranked=False)
+        return (score_pairs(group_quotes(offer))
                 .select(*ids, F.col("criteria").alias(f"{name}_criteria"), F.col("arbitrage").alias(f"{name}_arbitrage"))
                 .selectExpr("a.matchId AS a_match_id", "a.betId AS a_bet_id", "b.matchId AS b_match_id", "b.betId AS b_bet_id",
                             f"{name}_criteria", f"{name}_arbitrage"))
 
     key = ["a_match_id", "a_bet_id", "b_match_id", "b_bet_id"]
-    both = (pairs(T.market_aliases(spark, tables_dir), "old")
-            .join(pairs(alias_catalog(T.read_table(spark, tables_dir, "alias_entries")), "new"), key, "full"))
+    catalog = alias_catalog(T.read_table(spark, tables_dir, "alias_entries"))
+    both = pairs(latest, "old").join(pairs(map_markets(latest, catalog), "new"), key, "full")
     change = F.when(F.col("new_criteria").isNull(), "lost").when(F.col("old_criteria").isNull(), "gained").otherwise("kept")
     return both.select(*key, "old_criteria", "new_criteria", change.alias("change"), F.coalesce("old_arbitrage", "new_arbitrage").alias("arbitrage"))
 

@@ -155,3 +155,10 @@ def test_jobs_read_the_stored_catalog_in_place_of_the_alias_table(spark, data_ro
     run_normalise(T.book_a_offers(spark, path), aliases, scratch_dir + "/quotes", "book_a")
     mapped = sinks.read_quotes(spark, scratch_dir + "/quotes").where("criteria IS NOT NULL").count()
     assert mapped > queries.quotes_a(spark, path).where("criteria IS NOT NULL").count()
+
+
+def test_alias_switch_needs_no_event_links(spark, data_root, scratch_dir):
+    whole = os.path.join(data_root, "sf0.001")
+    for name in ("book_a_offers", "book_b_offers", "market_aliases", "alias_entries"):
+        os.symlink(f"{whole}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    assert {r.change for r in analysis.alias_switch_report(spark, scratch_dir).collect()} <= {"kept", "lost", "gained"}
