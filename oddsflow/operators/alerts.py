@@ -7,8 +7,8 @@ time.  A market's members at ``L`` are the versions with its key valid at
 ``L``; it is an opportunity when exactly two bookmakers have one member each.
 
 Per market, a sweep over enter/leave events keeps, per bookmaker, a running
-member count and a running sum of member ids.  Whenever a bookmaker has exactly
-one member, that sum *is* the member's id, so the two members' prices are
+member count and the exclusive or of its members' ids.  Whenever a bookmaker has
+exactly one member, that value *is* the member's id, so the two members' prices are
 looked up by id and scored without ever collecting a market's history.  All
 windows are per offer or per market and are streamed in sorted order.
 """
@@ -23,8 +23,6 @@ from oddsflow.operators.history import OFFER_KEY
 from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
 
-ID_TYPE = "decimal(38,0)"
-
 
 def offer_versions(quotes: DataFrame) -> DataFrame:
     """Per offer, its current quote over arrival-time intervals ``[valid_from, valid_to)``.
@@ -44,7 +42,7 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
         F.lead("landed_at").over(by_arrival).alias("valid_to"),
         *[F.col(f"cur.{k}").alias(k) for k in MATCH_KEY], F.col("cur.odds").alias("odds"))
     return reliable_checkpoint(versions.where(F.col("criteria").isNotNull())
-                               .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE)))
+                               .withColumn("vid", F.monotonically_increasing_id()))
 
 
 def bookmaker_tags(versions: DataFrame) -> list[str]:
@@ -52,48 +50,49 @@ def bookmaker_tags(versions: DataFrame) -> list[str]:
     return [r.source for r in versions.select("source").distinct().orderBy("source").collect()] or [""]
 
 
-def market_states(versions: DataFrame, sources: list[str]) -> DataFrame:
-    """Per market and change instant: each bookmaker's member count and member-id sum."""
-    enter = versions.select(*MATCH_KEY, "source", "vid", F.col("valid_from").alias("at"),
-                            F.lit(1).alias("sign"))
-    leave = (versions.where(F.col("valid_to").isNotNull())
-             .select(*MATCH_KEY, "source", "vid", F.col("valid_to").alias("at"), F.lit(-1).alias("sign")))
-    events = enter.unionByName(leave)
+def paired_instants(versions: DataFrame) -> DataFrame:
+    """The change instants at which a market is an opportunity: exactly two bookmakers have one member each.
+
+    ``x`` and ``y`` are the members' ids, in the order of their sources.  ``place`` numbers all
+    change instants of the market, and ``next_at`` is the one that follows, null after the last.
+    """
+    changes = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("sign")),
+                      F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("sign")))
+    events = (versions.select(*MATCH_KEY, "source", "vid", F.inline(changes))
+              .where((F.col("sign") == 1) | F.col("at").isNotNull()))
+    sources = bookmaker_tags(versions)
     deltas = []
     for i, s in enumerate(sources):
         mine = F.col("source") == F.lit(s)
-        deltas += [F.sum(F.when(mine, F.col("sign")).otherwise(0)).alias(f"dn{i}"),
-                   F.sum(F.when(mine, F.col("sign") * F.col("vid")).otherwise(0)).cast(ID_TYPE).alias(f"dv{i}")]
+        deltas += [F.sum(F.when(mine, F.col("sign")).otherwise(0)).alias(f"n{i}"),
+                   F.bit_xor(F.when(mine, F.col("vid")).otherwise(0)).alias(f"v{i}")]
     per_instant = events.groupBy(*MATCH_KEY, "at").agg(*deltas)
-    upto = Window.partitionBy(*MATCH_KEY).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    books = F.array(*[
-        F.struct(F.lit(s).alias("source"), F.sum(f"dn{i}").over(upto).alias("n"),
-                 F.sum(f"dv{i}").over(upto).cast(ID_TYPE).alias("vid"))
-        for i, s in enumerate(sources)])
-    return per_instant.select(*MATCH_KEY, "at", books.alias("books"))
+    market = Window.partitionBy(*MATCH_KEY).orderBy("at")
+    upto = market.rowsBetween(Window.unboundedPreceding, 0)
+    books = F.array(*[F.struct(F.sum(f"n{i}").over(upto).alias("n"), F.bit_xor(f"v{i}").over(upto).alias("vid"))
+                      for i in range(len(sources))])
+    states = per_instant.select(*MATCH_KEY, "at", F.lead("at").over(market).alias("next_at"),
+                                F.row_number().over(market).alias("place"), books.alias("books"))
+    single = F.filter("books", lambda b: b["n"] == 1)
+    return (states.where((F.size(single) == 2) & F.forall("books", lambda b: b["n"] <= 1))
+            .select(*MATCH_KEY, "at", "next_at", "place", F.get(single, 0)["vid"].alias("x"), F.get(single, 1)["vid"].alias("y")))
 
 
 def first_alerts(quotes: DataFrame, threshold: float = 0.0) -> DataFrame:
     """One row per market whose flagship margin ever exceeds ``threshold``, at its first such instant.
 
     A market qualifies at an instant when exactly two bookmakers have one member
-    each and no other bookmaker has any; whenever a bookmaker has exactly one
-    member its id sum is that member's id.
+    each and no other bookmaker has any.
     """
     versions = offer_versions(quotes)
-    states = market_states(versions, bookmaker_tags(versions))
-    single = F.filter("books", lambda b: b["n"] == 1)
-    states = (states.where((F.size(single) == 2) & F.forall("books", lambda b: b["n"] <= 1))
-              .select(*MATCH_KEY, "at", F.get(single, 0).alias("x"), F.get(single, 1).alias("y")))
-    members = versions.select("vid", "matchId", "odds")
-    a = members.select(F.col("vid").alias("vx"), F.col("matchId").alias("mx"), F.col("odds").alias("ox"))
-    b = members.select(F.col("vid").alias("vy"), F.col("matchId").alias("my"), F.col("odds").alias("oy"))
-    scored = (states.join(a, F.col("x.vid") == F.col("vx")).join(b, F.col("y.vid") == F.col("vy"))
+    # There are as many members as versions: too many to broadcast, whatever their estimated size.
+    member = lambda n: versions.select(F.col("vid").alias(n), F.col("source").alias(f"s{n}"), F.col("matchId").alias(f"m{n}"),
+                                       F.col("odds").alias(f"o{n}")).hint("merge")
+    scored = (paired_instants(versions).select(*MATCH_KEY, "at", "x", "y").join(member("x"), "x").join(member("y"), "y")
               .withColumn("arbitrage", arbitrage_margin(F.col("ox"), F.col("oy")))
               .where(F.col("arbitrage") > F.lit(threshold)))
     first = scored.groupBy(*MATCH_KEY).agg(
-        F.min(F.struct("at", "arbitrage", F.col("x.source").alias("sx"), F.col("y.source").alias("sy"),
-                       "mx", "my")).alias("hit"))
+        F.min(F.struct("at", "arbitrage", "sx", "sy", "mx", "my")).alias("hit"))
     return first.select(
         *MATCH_KEY, F.col("hit.at").alias("alert_at"), F.col("hit.arbitrage").alias("arbitrage"),
         F.array("hit.sx", "hit.sy").alias("sources"),

@@ -13,37 +13,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsflow.functions.odds import arbitrage_margin
-from oddsflow.operators.alerts import ID_TYPE, bookmaker_tags, market_states
+from oddsflow.operators.alerts import paired_instants
 from oddsflow.operators.history import standing_quotes
 from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
 
 
-def market_margins(quotes: DataFrame) -> DataFrame:
-    """The flagship margin of each market at each of its instants, null where it is no opportunity."""
+def positive_instants(quotes: DataFrame) -> DataFrame:
+    """The instants at which a market has a positive flagship margin, with their place among all of its instants."""
     # Checkpointed, so that the ids are the same for every use.
     standing = reliable_checkpoint(standing_quotes(quotes, [*MATCH_KEY, "odds"]).where(F.col("criteria").isNotNull())
-                                   .withColumn("vid", F.monotonically_increasing_id().cast(ID_TYPE)))
-    single = F.filter("books", lambda b: b["n"] == 1)
-    pair = F.when((F.size(single) == 2) & F.forall("books", lambda b: b["n"] <= 1), single)
-    states = (market_states(standing, bookmaker_tags(standing))
-              .select(*MATCH_KEY, "at", F.get(pair, 0)["vid"].alias("x"), F.get(pair, 1)["vid"].alias("y")))
-    odds = lambda vid, name: standing.select(F.col("vid").alias(vid), F.col("odds").alias(name))
-    return (states.join(odds("x", "odds1"), "x", "left").join(odds("y", "odds2"), "y", "left")
-            .select(*MATCH_KEY, "at", arbitrage_margin(F.col("odds1"), F.col("odds2")).alias("arbitrage")))
+                                   .withColumn("vid", F.monotonically_increasing_id()))
+    # There are as many prices as crawls: too many to broadcast, whatever their estimated size.
+    odds = lambda vid, name: standing.select(F.col("vid").alias(vid), F.col("odds").alias(name)).hint("merge")
+    return (paired_instants(standing).join(odds("x", "odds1"), "x").join(odds("y", "odds2"), "y")
+            .select(*MATCH_KEY, "at", "next_at", "place", arbitrage_margin(F.col("odds1"), F.col("odds2")).alias("arbitrage"))
+            .where(F.col("arbitrage") > 0))
 
 
 def positive_spells(quotes: DataFrame) -> DataFrame:
     """One row per spell of positive margin, per market."""
-    market = Window.partitionBy(*MATCH_KEY).orderBy("at")
-    state = (market_margins(quotes)
-             .withColumn("positive", F.coalesce(F.col("arbitrage") > 0, F.lit(False)))
-             .withColumn("prev_positive", F.lag("positive").over(market))
-             .withColumn("next_at", F.lead("at").over(market))
-             .withColumn("starts", F.when(F.col("positive") & ~F.coalesce("prev_positive", F.lit(False)), 1)
-                         .otherwise(0))
-             .withColumn("spell", F.sum("starts").over(market.rowsBetween(Window.unboundedPreceding, 0))))
-    spells = state.where(F.col("positive")).groupBy(*MATCH_KEY, "spell").agg(
+    # Within a spell the places follow each other, so they keep their distance to the row number.
+    number = F.row_number().over(Window.partitionBy(*MATCH_KEY).orderBy("at"))
+    state = positive_instants(quotes).withColumn("spell", F.col("place") - number)
+    spells = state.groupBy(*MATCH_KEY, "spell").agg(
         F.min("at").alias("opened_at"),
         F.max(F.struct("at", "next_at")).alias("last"),
         F.count(F.lit(1)).alias("crawls_open"),

@@ -92,3 +92,8 @@ def test_market_that_a_second_offer_joins_for_a_while(spark):
                                          "source STRING, matchId STRING, betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP")
     spells = sorted((r.opened_at.hour, r.still_open) for r in positive_spells(quotes).collect())
     assert spells == [(2, False), (5, True)]
+
+
+def test_standing_prices_are_never_broadcast(spark, data_root):
+    spells = queries.opportunity_persistence(spark, os.path.join(data_root, "sf0.001"))
+    assert "BroadcastHashJoin" not in spells._jdf.queryExecution().executedPlan().toString()
