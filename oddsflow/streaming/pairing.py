@@ -35,15 +35,18 @@ PAIR_DDL = ("source STRING, matchId STRING, betId STRING, captured_at TIMESTAMP,
 def with_partners(quotes: DataFrame, reach: dt.timedelta = REACH) -> DataFrame:
     """Each quote that has a partner, with the partner and the flagship margin of the two.
 
-    Of several quotes captured at the same time the one with the smallest ids is the partner.
+    Of several quotes captured at the same time the one with the smallest ids is the partner.  A market's quotes
+    are brought together and sorted once, for all steps; there, repeated quotes are neighbours.
     """
-    once = quotes.dropDuplicates([*OFFER_KEY, "captured_at"])
-    place = F.row_number().over(Window.partitionBy(*MATCH_KEY, "source", "captured_at").orderBy("matchId", "betId"))
-    so_far = Window.partitionBy(*MATCH_KEY).orderBy("captured_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    own = F.when(F.col("place") == 1, F.struct("captured_at", "matchId", "betId", "odds"))
+    market = Window.partitionBy(*MATCH_KEY)
+    together, ids = market.orderBy("captured_at", "source", "matchId", "betId"), F.struct("captured_at", "source", "matchId", "betId")
+    once = (quotes.withColumn("before", F.lag(ids).over(together)).where(~F.col("before").eqNullSafe(ids))
+            .withColumn("leads", ~F.struct("before.captured_at", "before.source").eqNullSafe(F.struct("captured_at", "source"))))
+    so_far = market.orderBy("captured_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.when(F.col("leads"), F.struct("captured_at", "matchId", "betId", "odds"))
     latest = [F.max(F.when(F.col("source") == source, own)).over(so_far) for source in SOURCES]
     first = F.col("source") == SOURCES[0]
-    rows = (once.withColumn("place", place).withColumn("other", F.when(first, latest[1]).otherwise(latest[0]))
+    rows = (once.withColumn("other", F.when(first, latest[1]).otherwise(latest[0]))
             .where(F.col("other.captured_at") >= F.col("captured_at") - F.lit(reach)))
     margin = F.when(first, arbitrage_margin(F.col("odds"), F.col("other.odds"))).otherwise(arbitrage_margin(F.col("other.odds"), F.col("odds")))
     return rows.select(*OFFER_KEY, "captured_at", *MATCH_KEY, F.col("other.matchId").alias("other_match_id"), F.col("other.betId").alias("other_bet_id"),

@@ -1,5 +1,6 @@
 """Pairs of a stream of offers don't depend on how the files arrive, and each is emitted once."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -29,3 +30,10 @@ def test_arrivals_in_parts_and_replays_give_the_same_pairs(spark, data_root, scr
         pairing.finish(spark, work)
     got, want = spark_rows(pairing.read_pairs(spark, work)), spark_rows(pairing.stream_quote_pairing(spark, path))
     assert got == want and sum(got.values()) > emitted, diff(got, want)
+
+
+def test_a_market_is_brought_together_and_sorted_once(spark):
+    # Made up for the test.
+    row = ("book_a", "1", "1", dt.datetime(2026, 9, 1), "H", "A", "[2.5, 2.5]", "GOALS_OU", [2.0, 1.9])
+    plan = pairing.with_partners(spark.createDataFrame([row], pairing.QUOTE_DDL))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
