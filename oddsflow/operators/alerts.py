@@ -31,10 +31,10 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
     are stable for every later use.
     """
     payload = F.struct("captured_at", *MATCH_KEY, "odds")
-    per_instant = quotes.groupBy(*OFFER_KEY, "landed_at").agg(F.max(payload).alias("q"))
     by_arrival = Window.partitionBy(*OFFER_KEY).orderBy("landed_at")
-    current = per_instant.withColumn(
-        "cur", F.max("q").over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)))
+    # Quotes that land together see the same current one, so only the first of them can differ from its predecessor.
+    current = quotes.withColumn("cur", F.max(payload).over(
+        by_arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     changed = current.withColumn("prev", F.lag("cur").over(by_arrival)).where(
         F.col("prev").isNull() | ~F.col("cur").eqNullSafe(F.col("prev")))
     versions = changed.select(
@@ -58,7 +58,9 @@ def paired_instants(versions: DataFrame) -> DataFrame:
     """
     changes = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("sign")),
                       F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("sign")))
-    events = (versions.select(*MATCH_KEY, "source", "vid", F.inline(changes))
+    # Each market is brought together once, for the sums per instant and the running ones.
+    events = (versions.select(*MATCH_KEY, "source", "vid", "valid_from", "valid_to").repartition(*MATCH_KEY)
+              .select(*MATCH_KEY, "source", "vid", F.inline(changes))
               .where((F.col("sign") == 1) | F.col("at").isNotNull()))
     sources = bookmaker_tags(versions)
     deltas = []

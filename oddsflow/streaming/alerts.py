@@ -2,13 +2,14 @@
 
 Every micro-batch is added to a stored quote history.  The markets it can have changed are
 those that any of its offers belongs or ever belonged to; for these alone the sweep over
-arrivals runs again, and markets that have had their alert stay silent.  The result is the
-same however the arrivals are cut into batches.  All steps are joins and aggregations, so a
-pairing that holds a large share of all offers is spread like any other.
+arrivals runs again, and markets that have had their alert stay silent.  A batch that is large
+beside the history changes most markets: finding them would move more than it saves, so the
+sweep then takes the whole history, in which unchanged markets give no new alert.  The result
+is the same however the arrivals are cut into batches.
 
 Three tables are kept: quotes in slices by fixture, and, in slices by team pairing, the offers
-that ever belonged to a market and the alerts.  A batch reads only the slices that hold its own
-fixtures and the markets these can have changed.
+that ever belonged to a market and the alerts.  A small batch reads only the slices that hold its
+own fixtures and the markets these can have changed.
 """
 
 from __future__ import annotations
@@ -22,11 +23,22 @@ from oddsflow.operators.alerts import first_alerts
 from oddsflow.operators.history import OFFER_KEY
 from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
-from oddsflow.streaming.keyed_table import BATCHES_PER_WHOLE, add_batch, read_batch, read_rows, same_slices, sliced
+from oddsflow.streaming.keyed_table import (
+    BATCHES_PER_WHOLE,
+    add_batch,
+    batch_share,
+    read_batch,
+    read_rows,
+    same_slices,
+    sliced,
+)
 from oddsflow.streaming.sources import quote_stream
 
 FIXTURE, TEAMS = ["source", "matchId"], ["participant1", "participant2"]
 
+# A batch with a larger share of the stored quotes sweeps the whole history.
+SMALL_SHARE = 0.1
+
 QUOTE_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "
              "betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP, slice INT")
 MEMBER_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "
@@ -44,14 +56,19 @@ def matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str = "lef
     return rows.join(other, same, how)
 
 
+def memberships(quotes: DataFrame) -> DataFrame:
+    """The market and the offer of each mapped quote."""
+    return sliced(quotes.where("criteria IS NOT NULL").select(*MATCH_KEY, *OFFER_KEY), TEAMS)
+
+
 def market_members(quotes: DataFrame) -> DataFrame:
     """Each market with the offers that ever belonged to it."""
-    return sliced(quotes.where("criteria IS NOT NULL").select(*MATCH_KEY, *OFFER_KEY).distinct(), TEAMS)
+    return memberships(quotes).distinct()
 
 
-def new_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, alerted: DataFrame,
-               threshold: float) -> DataFrame:
-    """Alerts that the ``landed`` quotes (already part of ``history`` and ``members``) give rise to."""
+def changed_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, alerted: DataFrame,
+                   threshold: float) -> DataFrame:
+    """Alerts of the markets that the ``landed`` quotes can have changed."""
     offer, market = list(OFFER_KEY), list(MATCH_KEY)
     own = matching(same_slices(history, landed), landed, offer).where("criteria IS NOT NULL")
     touched = reliable_checkpoint(sliced(own.select(*market).distinct(), TEAMS))
@@ -59,11 +76,19 @@ def new_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, alerte
     offers = matching(same_slices(members, touched), silent, market).select(*offer).distinct()
     offers = reliable_checkpoint(sliced(offers, FIXTURE))
     found = first_alerts(matching(same_slices(history, offers), offers, offer), threshold)
-    return sliced(matching(found, silent, market), TEAMS)
+    return matching(found, silent, market)
+
+
+def new_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, alerted: DataFrame,
+               threshold: float, small: bool = True) -> DataFrame:
+    """Alerts that the ``landed`` quotes (already part of ``history`` and ``members``) give rise to."""
+    if small:
+        return sliced(changed_alerts(landed, history, members, alerted, threshold), TEAMS)
+    return sliced(matching(first_alerts(history, threshold), alerted, list(MATCH_KEY), "left_anti"), TEAMS)
 
 
 def add_quotes(spark: SparkSession, quotes: DataFrame, batch_id: int, work_root: str, threshold: float = 0.0,
-               batches_per_whole: int = BATCHES_PER_WHOLE) -> None:
+               batches_per_whole: int = BATCHES_PER_WHOLE, small_share: float = SMALL_SHARE) -> None:
     """Store one batch of quotes and the alerts it gives rise to.
 
     A batch that runs again sees the alerts of earlier batches only, and so gives its own once more.
@@ -72,10 +97,10 @@ def add_quotes(spark: SparkSession, quotes: DataFrame, batch_id: int, work_root:
     add_batch(spark, sliced(quotes, FIXTURE), history_root, QUOTE_DDL, batch_id,
               lambda rows: rows.drop("batch").distinct(), batches_per_whole)
     landed = read_batch(spark, history_root, QUOTE_DDL, batch_id)
-    add_batch(spark, market_members(landed), member_root, MEMBER_DDL, batch_id, market_members, batches_per_whole)
+    add_batch(spark, memberships(landed), member_root, MEMBER_DDL, batch_id, market_members, batches_per_whole)
     earlier = read_rows(spark, alert_root, ALERT_DDL).where(F.col("batch") < batch_id)
     alerts = new_alerts(landed, read_rows(spark, history_root, QUOTE_DDL), read_rows(spark, member_root, MEMBER_DDL),
-                        earlier, threshold)
+                        earlier, threshold, batch_share(spark, history_root, batch_id) <= small_share)
     add_batch(spark, alerts, alert_root, ALERT_DDL, batch_id, lambda rows: rows, batches_per_whole)
 
 

@@ -52,6 +52,17 @@ def newest_whole(spark: SparkSession, root: str) -> int:
     return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=-1)
 
 
+def batch_share(spark: SparkSession, root: str, batch_id: int) -> float:
+    """The share of a stored table that one batch brought, in bytes or files, whichever is less; no file is opened."""
+    def stored(folder: str) -> tuple[int, int]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+        return found.getLength(), found.getFileCount()
+
+    own, whole = stored(os.path.join(root, "batches", f"batch={batch_id}")), stored(root)
+    return min(part / max(total, 1) for part, total in zip(own, whole))
+
+
 def read_rows(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """All stored rows, not yet reduced, with the ``batch`` that they came with."""
     whole, batches = newest_whole(spark, root), os.path.join(root, "batches")

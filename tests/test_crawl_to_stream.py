@@ -1,5 +1,6 @@
 """Jobs that hand data to each other: crawls to incremental runs, archives, alerts in batches."""
 
+import datetime as dt
 import glob
 import os
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from oddsflow.operators.alerts import first_alerts
+from oddsflow.operators.alerts import first_alerts, paired_instants
 from oddsflow.operators.components import connected_components
 from oddsflow.operators.history import odds_versions
 from oddsflow.plans import crawl, queries
@@ -44,6 +45,31 @@ def test_rerun_of_a_snapshot_replaces_only_its_rows(spark, data_root, scratch_di
     assert len(before) == 2 and sorted(count().values()) == [before[max(before)]]
 
 
+QUOTES = ("source STRING, matchId STRING, betId STRING, participant1 STRING, participant2 STRING, line STRING, "
+          "criteria STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP")
+
+
+def test_a_market_is_brought_together_once(spark):
+    versions = spark.createDataFrame([], f"{QUOTES}, vid BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP")
+    plan = paired_instants(versions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("small_share", [0.0, 1.0])
+def test_small_and_large_batches_give_the_same_alerts(spark, scratch_dir, small_share):
+    t = [dt.datetime(2026, 9, 1, h) for h in range(4)]
+    old, new = ("H", None, "[2.5, 2.5]", "GOALS_OU"), ("H2", "A2", "[2.5, 2.5]", "GOALS_OU")
+    first = [("book_a", "1", "1", *old, [2.3, 1.65], t[0], t[0]), ("book_b", "2", "2", *old, [2.0, 1.9], t[0], t[0]),
+             ("book_a", "3", "3", *new, [2.3, 1.65], t[0], t[1]), ("book_b", "4", "4", *new, [2.0, 1.9], t[0], t[1]),
+             ("book_b", "5", "5", *new, [2.0, 1.9], t[0], t[1])]
+    # Once the third of its offers has moved to another market, the second market has a pair.
+    second = [("book_b", "5", "5", "H3", "A3", "[2.5, 2.5]", "GOALS_OU", [2.0, 1.9], t[2], t[2]),
+              ("book_a", "1", "1", *old, [2.4, 1.65], t[2], t[2])]
+    for batch_id, rows in enumerate((first, second)):
+        add_quotes(spark, spark.createDataFrame(rows, QUOTES), batch_id, scratch_dir, small_share=small_share)
+    assert sorted((r.participant1, r.alert_at) for r in read_alerts(spark, scratch_dir).collect()) == [("H", t[0]), ("H2", t[2])]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_alerts_do_not_depend_on_the_batches(spark, data_root, scratch_dir, folder):
     quotes = queries.quotes(spark, os.path.join(data_root, folder)).where("landed_at IS NOT NULL").cache()
