@@ -25,6 +25,7 @@ from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
 from oddsflow.streaming.keyed_table import (
     BATCHES_PER_WHOLE,
+    SMALL_SHARE,
     add_batch,
     batch_share,
     read_batch,
@@ -36,9 +37,6 @@ from oddsflow.streaming.sources import quote_stream
 
 FIXTURE, TEAMS = ["source", "matchId"], ["participant1", "participant2"]
 
-# A batch with a larger share of the stored quotes sweeps the whole history.
-SMALL_SHARE = 0.1
-
 QUOTE_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "
              "betId STRING, odds ARRAY<DOUBLE>, captured_at TIMESTAMP, landed_at TIMESTAMP, slice INT")
 MEMBER_DDL = ("participant1 STRING, participant2 STRING, line STRING, criteria STRING, source STRING, matchId STRING, "

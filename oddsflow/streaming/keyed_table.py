@@ -23,6 +23,9 @@ from oddsflow.streaming.incremental import path_exists
 BATCHES_PER_WHOLE = 20
 SLICES = 64
 
+# A batch with a larger share of a stored table concerns most of it: choosing rows first would move more than it saves.
+SMALL_SHARE = 0.1
+
 
 def sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``slice``: rows alike in ``keys`` share one of ``SLICES`` parts of a table."""
