@@ -25,6 +25,13 @@ def test_raw_batches_hold_at_most_50_offers_per_file(spark, scratch_dir):
     assert spark.read.json(os.path.join(scratch_dir, "source=book_a")).count() == 130
 
 
+def test_a_raw_batch_is_one_file(spark, scratch_dir):
+    rows = [a_offer(f"2:{i}", i, "H", "A", "Total Goals", [("Over 2,5", 2.0), ("Under 2,5", 1.8)]) for i in range(5)]
+    sinks.write_raw_batches(book_a(spark, rows).coalesce(1), scratch_dir, "book_a", batch_size=2)
+    names = [n for n in os.listdir(os.path.join(scratch_dir, "source=book_a")) if "SUCCESS" not in n]
+    assert len(names) == 3 and all(n.endswith(".json") for n in names)
+
+
 def test_write_quotes_replaces_only_its_source_even_when_empty(spark, scratch_dir):
     q = fixture_quotes(book_a(spark, [a_offer("2:1", 1, "H", "A", "Total Goals",
                                               [("Over 2,5", 2.0), ("Under 2,5", 1.8)])]),
