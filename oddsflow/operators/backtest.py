arbitrage_backtest: read quotes once and bring each offer together once

Symptom: the backtest moved many times its input between tasks and translated every quote twice.
Evidence: choosing the markets that could pay and going through their prices each ran the whole plan from the offer tables; each offer's crawls were shuffled twice, once to drop copies and once to order them.
Fix: copies are dropped in the same sort that puts an offer's crawls in order, and the standing prices are kept on disk for their second reading. opportunity_persistence shares the first part.
Effect: at 1 GB of input CPU 1571 -> 948 s, shuffle 9.06 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 3.30 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 386 -> 277 MB; at 6 GB of input CPU 6316 -> 4018 s, shuffle 55.28 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 19.82 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 1476 -> 991 s, shuffle 9.06 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 3.30 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 386 -> 277 MB.

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +91,9 @@ def first_bets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield packed(bet())
 
 
-def sure_bets(quotes: DataFrame, stake: float = 100.0) -> DataFrame:
-    """One row per market bet on: ``(at, kickoff, staked, profit)``, times in microseconds."""
-    rows = could_pay(standing_prices(quotes)).select(
+def sure_bets(prices: DataFrame, stake: float = 100.0) -> DataFrame:
+    """One row per market bet on, from standing prices: ``(at, kickoff, staked, profit)``, times in microseconds."""
+    rows = could_pay(prices).select(
         F.unix_micros("market.kickoff").alias("kickoff"), F.to_json("market", {"ignoreNullFields": "false"}).alias("market"),
         "source", "since", "until", "p1", "p2")
     found = rows.repartition("market").sortWithinPartitions("market", "since").mapInArrow(first_bets, "kickoff bigint, at bigint, total double")
@@ -104,7 +105,10 @@ def backtest(quotes: DataFrame, stake: float = 100.0) -> DataFrame:
 
     The balance at midnight comes from daily totals, so each day is added up on its own.
     """
-    bets = reliable_checkpoint(sure_bets(quotes, stake))
+    # Markets are first chosen and then gone through, so the prices are kept for a second reading.
+    prices = standing_prices(quotes).persist(StorageLevel.DISK_ONLY)
+    bets = reliable_checkpoint(sure_bets(prices, stake))
+    prices.unpersist()
     day_of = lambda micros: utc_date(F.timestamp_micros(micros))
     changes = bets.select(F.inline(F.array(F.struct(F.col("at"), F.col("staked").alias("change")), F.struct(F.col("kickoff").alias("at"), (-F.col("staked")).alias("change")))))
     changes = changes.groupBy("at").agg(F.sum("change").alias("change")).withColumn("day", day_of(F.col("at")))

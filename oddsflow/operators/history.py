@@ -44,11 +44,16 @@ def crawls(quotes: DataFrame) -> DataFrame:
 def standing_quotes(quotes: DataFrame, columns: list[str]) -> DataFrame:
     """Each crawl of an offer with the time in which it stands: ``[valid_from, valid_to)``.
 
-    ``valid_to`` is the offer's next crawl, null for its latest one.
+    ``valid_to`` is the offer's next crawl, null for its latest one.  Of rows with equal
+    ``captured_at`` the one with the smallest ``columns`` counts.
     """
-    rows = quotes.groupBy(*OFFER_KEY, "captured_at").agg(F.min(F.struct(*columns)).alias("q"))
-    return rows.select(*OFFER_KEY, F.col("captured_at").alias("valid_from"),
-                       F.lead("captured_at").over(_offer_window()).alias("valid_to"), *(F.col(f"q.{c}").alias(c) for c in columns))
+    # Each offer is brought together and sorted once; a crawl's smallest row comes last, before the next crawl.
+    rows = quotes.select(*OFFER_KEY, "captured_at", F.struct(*columns).alias("q"))
+    in_order = Window.partitionBy(*OFFER_KEY).orderBy("captured_at", F.desc("q"))
+    rows = rows.withColumn("next", F.lead(F.struct("captured_at")).over(in_order))
+    return (rows.where(F.col("next").isNull() | ~F.col("next.captured_at").eqNullSafe(F.col("captured_at")))
+            .select(*OFFER_KEY, F.col("captured_at").alias("valid_from"), F.col("next.captured_at").alias("valid_to"),
+                    *(F.col(f"q.{c}").alias(c) for c in columns)))
 
 
 def _offer_window() -> Window:

@@ -121,6 +121,21 @@ def test_backtest_forgets_withdrawn_prices_and_carries_money_over(spark):
     assert got == [(1, 1, 25.0, 100.0), (2, 1, 25.0, 200.0)]
 
 
+def test_backtest_reads_each_quote_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    at = dt.datetime(2026, 9, 1, 12)
+    rows = [(source, "m", str(i), "H", str(i), "[Yes, No]", "BTTS", odds, "2026-09-03T12:00:00Z", at)
+            for i in range(20) for source, odds in (("book_a", [2.5, 1.5]), ("book_b", [1.5, 2.5]))]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "source string, matchId string, betId string, participant1 string, "
+                                  "participant2 string, line string, criteria string, odds array<double>, startDate string, captured_at timestamp")
+    assert [r.bets for r in backtest(table).collect()] == [20] and seen.value == len(rows)
+
+
 @SCALES
 def test_value_bets_equal_bisection(spark, data_root, scale):
     path, markets = os.path.join(data_root, scale), defaultdict(list)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from compare import spark_rows
-from oddsflow.operators.history import odds_versions
+from oddsflow.operators.history import odds_versions, standing_quotes
 from oddsflow.streaming.keyed_table import read_batch
 from oddsflow.streaming.scd import VERSION_COLUMNS, VERSION_DDL, add_crawls, crawls_of_changed_offers, read_history
 
@@ -36,3 +36,17 @@ def test_a_large_batch_moves_the_stored_crawls_once(spark):
     plan = versions._jdf.queryExecution().sparkPlan().toString()
     executed = versions._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and executed.count("Exchange hashpartitioning") == 1
+
+
+def test_standing_quotes_count_a_crawl_once_whatever_its_copies_and_gaps(spark):
+    hour = lambda h: dt.datetime(2026, 9, 1, h)
+    rows = [("a", "m", "1", hour(1), "x", [2.0]), ("a", "m", "1", hour(1), "x", [2.0]), ("a", "m", "1", hour(1), None, [9.0]),
+            ("a", "m", "1", hour(3), "x", None), ("a", "m", "1", None, "x", [3.0]), ("a", "m", "1", None, "x", [3.0]),
+            ("a", None, None, hour(2), "y", [1.0]), ("a", None, None, hour(2), "y", [1.0]), ("b", "m", "1", None, "z", [])]
+    table = spark.createDataFrame(rows, "source string, matchId string, betId string, captured_at timestamp, line string, odds array<double>")
+    standing = standing_quotes(table, ["line", "odds"])
+    assert standing._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert standing.columns == ["source", "matchId", "betId", "valid_from", "valid_to", "line", "odds"]
+    assert sorted(map(tuple, standing.collect()), key=str) == sorted([
+        ("a", "m", "1", None, hour(1), "x", [3.0]), ("a", "m", "1", hour(1), hour(3), None, [9.0]), ("a", "m", "1", hour(3), None, "x", None),
+        ("a", None, None, hour(2), None, "y", [1.0]), ("b", "m", "1", None, None, "z", [])], key=str)
