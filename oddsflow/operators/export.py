@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 
 from oddsflow.session import reliable_checkpoint
 
-ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Add a dense 1..n ``rank`` following ``order``.  Checkpoints the sorted rows.
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Add a dense 1..n ``rank`` following ``order``.  Checkpoints the sorted rows."""
+    Ranks start anew for each value of the columns ``by``, which are never null and which ``order`` begins with.
+    """
     ordered = reliable_checkpoint(df.orderBy(*order))
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), ROW_INDEX_BITS)
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_offset") + in_part + F.lit(1)).cast("bigint"))
+    counts = tagged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), [*by, "_part"])
+            .withColumn(rank_col, (F.col("_offset") + F.col("_row") + F.lit(1)).cast("bigint"))
             .drop("_part", "_row", "_offset"))
 
 

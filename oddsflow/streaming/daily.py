@@ -23,7 +23,7 @@ from oddsflow.feeds import EVENT, FIXTURE, feed_of
 from oddsflow.functions.time import utc_date
 from oddsflow.operators import extract
 from oddsflow.operators.export import global_rank, pack_json_arrays
-from oddsflow.operators.matching import OPPORTUNITY_COLUMNS, find_opportunities, rank_order
+from oddsflow.operators.matching import OPPORTUNITY_COLUMNS, find_opportunities, mapped_only, rank_order
 from oddsflow.operators.normalise import EVENT_SOURCE, FIXTURE_SOURCE, event_quotes, fixture_quotes, union_quotes
 from oddsflow.schemas import MATCH_KEY, OPPORTUNITY_DDL, RAW_OFFER_A_DDL, RAW_OFFER_B_DDL
 from oddsflow.session import fresh_run_dir
@@ -52,14 +52,15 @@ def store_crawl(responses: DataFrame, work_root: str, batch: int) -> None:
 
 
 def quotes_of_days(spark: SparkSession, aliases: DataFrame, work_root: str, days: list[dt.date]) -> DataFrame:
-    """Quotes from all stored raw offers of the days; a response delivered again counts once."""
+    """Mapped quotes from all stored raw offers of the days; a response delivered again counts once."""
     parts = []
     for source in SOURCES:
         feed = feed_of(source)
         raw = (spark.read.schema(f"{RAW_DDL[feed]}, captured_at TIMESTAMP, batch BIGINT, run_day DATE")
                .json(source_folder(os.path.join(work_root, "raw"), source))
-               .where(F.col("run_day").isin(days)).dropDuplicates(["payload_id", "betId"]))
-        parts.append((fixture_quotes if feed == FIXTURE else event_quotes)(raw, aliases, source).drop("rawData"))
+               .where(F.col("run_day").isin(days)))
+        quotes = mapped_only((fixture_quotes if feed == FIXTURE else event_quotes)(raw, aliases, source).drop("rawData"))
+        parts.append(quotes.dropDuplicates(["payload_id", "betId"]))
     return union_quotes(*parts)
 
 
@@ -69,14 +70,14 @@ def run_days(spark: SparkSession, aliases: DataFrame, bookmakers: DataFrame, wor
         return
     found = find_opportunities(quotes_of_days(spark, aliases, work_root, days), bookmakers, ["run_day", *MATCH_KEY], ranked=False)
     every_day = spark.createDataFrame([(day,) for day in days], "run_day DATE")
+    # Each day ends with a blank row.  Sorting goes through the rows twice, so they are kept for that.
+    found = found.unionByName(every_day, allowMissingColumns=True).persist(StorageLevel.DISK_ONLY)
+    ranked = global_rank(found, [F.col("run_day"), F.col("sport").isNull(), *rank_order()], by=["run_day"])
+    found.unpersist()
     replace = {"partitionOverwriteMode": "dynamic"}
-    (found.unionByName(every_day, allowMissingColumns=True)
-     .write.mode("overwrite").options(**replace).partitionBy("run_day").parquet(os.path.join(work_root, "snapshots")))
-    ranked = global_rank(read_days(spark, work_root).where(F.col("run_day").isin(days)), [F.col("run_day"), *rank_order()])
-    before = ranked.groupBy("run_day").agg((F.min("rank") - 1).alias("before"))
-    ranked = ranked.join(before, "run_day").withColumn("rank", F.col("rank") - F.col("before"))
-    lines = every_day.join(pack_json_arrays(ranked, OPPORTUNITY_COLUMNS, ROWS_PER_LINE, ["run_day"]), "run_day", "left")
-    (lines.select("run_day", F.coalesce("json", F.lit("[]")).alias("json"))
+    (ranked.drop("rank").write.mode("overwrite").options(**replace).partitionBy("run_day").parquet(os.path.join(work_root, "snapshots")))
+    packed = pack_json_arrays(ranked.where("sport IS NOT NULL"), OPPORTUNITY_COLUMNS, ROWS_PER_LINE, ["run_day"])
+    (every_day.join(packed, "run_day", "left").select("run_day", F.coalesce("json", F.lit("[]")).alias("json"))
      .write.mode("overwrite").options(**replace).partitionBy("run_day").text(os.path.join(work_root, "exports")))
 
 

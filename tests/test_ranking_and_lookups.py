@@ -25,6 +25,18 @@ def test_global_rank_is_dense_and_ordered_across_partitions(spark):
     assert [(r["id"], r["v"]) for r in got] == expected
 
 
+def test_ranks_start_anew_for_each_day_also_within_and_across_partitions(spark):
+    values = [(day, i) for day, n in ((1, 2000), (2, 1), (3, 0), (4, 700), (5, 3)) for i in range(n)]
+    df = spark.createDataFrame(values, "day INT, v INT").repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(df, [F.col("day"), F.col("v").desc()], by=["day"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    last = {day: max(v for d, v in values if d == day) for day, _ in values}
+    assert len(ranked) == len(values) and all(r["rank"] == last[r.day] - r.v + 1 for r in ranked)
+
+
 def test_packed_lines_hold_at_most_per_line_rows(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(95)], "id INT, v DOUBLE").repartition(5)
     ranked = global_rank(df, [F.col("v").asc()])
