@@ -24,9 +24,10 @@ from oddsflow.schemas import MATCH_KEY
 from oddsflow.session import reliable_checkpoint
 
 
-def offer_versions(quotes: DataFrame) -> DataFrame:
+def offer_versions(quotes: DataFrame, since: int | None = None) -> DataFrame:
     """Per offer, its current quote over arrival-time intervals ``[valid_from, valid_to)``.
 
+    With ``since`` (an instant in microseconds), those that ended before it are left out.
     Returned rows carry a unique ``vid``; the result is checkpointed so the ids
     are stable for every later use.
     """
@@ -41,6 +42,8 @@ def offer_versions(quotes: DataFrame) -> DataFrame:
         *OFFER_KEY, F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(by_arrival).alias("valid_to"),
         *[F.col(f"cur.{k}").alias(k) for k in MATCH_KEY], F.col("cur.odds").alias("odds"))
+    if since is not None:
+        versions = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.timestamp_micros(F.lit(since))))
     return reliable_checkpoint(versions.where(F.col("criteria").isNotNull())
                                .withColumn("vid", F.monotonically_increasing_id()))
 
@@ -80,17 +83,20 @@ def paired_instants(versions: DataFrame) -> DataFrame:
             .select(*MATCH_KEY, "at", "next_at", "place", F.get(single, 0)["vid"].alias("x"), F.get(single, 1)["vid"].alias("y")))
 
 
-def first_alerts(quotes: DataFrame, threshold: float = 0.0) -> DataFrame:
+def first_alerts(quotes: DataFrame, threshold: float = 0.0, since: int | None = None) -> DataFrame:
     """One row per market whose flagship margin ever exceeds ``threshold``, at its first such instant.
 
     A market qualifies at an instant when exactly two bookmakers have one member
-    each and no other bookmaker has any.
+    each and no other bookmaker has any.  With ``since`` (in microseconds), only instants from then on count.
     """
-    versions = offer_versions(quotes)
+    versions = offer_versions(quotes, since)
+    instants = paired_instants(versions).select(*MATCH_KEY, "at", "x", "y")
+    if since is not None:
+        instants = instants.where(F.col("at") >= F.timestamp_micros(F.lit(since)))
     # There are as many members as versions: too many to broadcast, whatever their estimated size.
     member = lambda n: versions.select(F.col("vid").alias(n), F.col("source").alias(f"s{n}"), F.col("matchId").alias(f"m{n}"),
                                        F.col("odds").alias(f"o{n}")).hint("merge")
-    scored = (paired_instants(versions).select(*MATCH_KEY, "at", "x", "y").join(member("x"), "x").join(member("y"), "y")
+    scored = (instants.join(member("x"), "x").join(member("y"), "y")
               .withColumn("arbitrage", arbitrage_margin(F.col("ox"), F.col("oy")))
               .where(F.col("arbitrage") > F.lit(threshold)))
     first = scored.groupBy(*MATCH_KEY).agg(

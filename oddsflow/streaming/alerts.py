@@ -4,8 +4,9 @@ Every micro-batch is added to a stored quote history.  The markets it can have c
 those that any of its offers belongs or ever belonged to; for these alone the sweep over
 arrivals runs again, and markets that have had their alert stay silent.  A batch that is large
 beside the history changes most markets: finding them would move more than it saves, so the
-sweep then takes the whole history, in which unchanged markets give no new alert.  The result
-is the same however the arrivals are cut into batches.
+sweep then takes the whole history, from the batch's first arrival on: what stood before that
+has been looked at with earlier batches.  The result is the same however the arrivals are cut
+into batches.  A job keeps its threshold; another one needs a new work folder.
 
 Three tables are kept: quotes in slices by fixture, and, in slices by team pairing, the offers
 that ever belonged to a market and the alerts.  A small batch reads only the slices that hold its
@@ -77,12 +78,19 @@ def changed_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, al
     return matching(found, silent, market)
 
 
+def first_arrival(landed: DataFrame) -> int | None:
+    """When the first of the ``landed`` quotes arrived, in microseconds; null if that is unknown for any."""
+    first = landed.agg(F.min(F.struct(F.unix_micros("landed_at").alias("at"))).alias("first")).first().first
+    return first and first.at
+
+
 def new_alerts(landed: DataFrame, history: DataFrame, members: DataFrame, alerted: DataFrame,
                threshold: float, small: bool = True) -> DataFrame:
     """Alerts that the ``landed`` quotes (already part of ``history`` and ``members``) give rise to."""
     if small:
         return sliced(changed_alerts(landed, history, members, alerted, threshold), TEAMS)
-    return sliced(matching(first_alerts(history, threshold), alerted, list(MATCH_KEY), "left_anti"), TEAMS)
+    found = first_alerts(history, threshold, first_arrival(landed))
+    return sliced(matching(found, alerted, list(MATCH_KEY), "left_anti"), TEAMS)
 
 
 def add_quotes(spark: SparkSession, quotes: DataFrame, batch_id: int, work_root: str, threshold: float = 0.0,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from oddsflow.operators.alerts import first_alerts, paired_instants
+from oddsflow.operators.alerts import first_alerts, offer_versions, paired_instants
 from oddsflow.operators.components import connected_components
 from oddsflow.operators.history import odds_versions
 from oddsflow.plans import crawl, queries
@@ -70,6 +70,28 @@ def test_small_and_large_batches_give_the_same_alerts(spark, scratch_dir, small_
     assert sorted((r.participant1, r.alert_at) for r in read_alerts(spark, scratch_dir).collect()) == [("H", t[0]), ("H2", t[2])]
 
 
+@pytest.mark.parametrize("small_share", [0.0, 1.0])
+def test_a_batch_may_bring_earlier_arrivals(spark, scratch_dir, small_share):
+    t = [dt.datetime(2026, 9, 1, h) for h in range(5)]
+    pair, late = (None, "A", "[2.5, 2.5]", "GOALS_OU"), ("H2", "A2", None, "GOALS_OU")
+    first = [("book_a", "1", None, *pair, [2.3, 1.65], t[0], t[0]), ("book_a", "1", None, *pair, [2.3, 1.65], t[0], t[0]),
+             ("book_a", "3", "3", *late, [2.3, 1.65], t[0], t[1]), ("book_a", "3", "3", *late, [1.1, 1.1], t[3], t[3])]
+    # The first row arrived while the price of its market that has ended since still stood.
+    second = [("book_b", "4", "4", *late, [2.0, 1.9], t[0], t[2]), ("book_b", "2", "2", *pair, [2.0, 1.9], t[4], t[4])]
+    for batch_id, rows in enumerate((first, second)):
+        add_quotes(spark, spark.createDataFrame(rows, QUOTES), batch_id, scratch_dir, small_share=small_share)
+    assert {(r.participant2, r.alert_at) for r in read_alerts(spark, scratch_dir).collect()} == {("A", t[4]), ("A2", t[2])}
+
+
+def test_quotes_that_ended_before_a_batch_are_not_swept_again(spark):
+    t = [dt.datetime(2026, 9, 1, h, tzinfo=dt.timezone.utc) for h in range(4)]
+    rows = [("book_a", "1", "1", "H", "A", "[2.5, 2.5]", "GOALS_OU", [2.0 + h, 1.65], t[h], t[h]) for h in range(4)]
+    quotes = spark.createDataFrame(rows, QUOTES)
+    left = lambda since: sorted(r.odds[0] for r in offer_versions(quotes, since).collect())
+    assert left(None) == [2.0, 3.0, 4.0, 5.0]
+    assert left(int(t[2].timestamp()) * 1_000_000) == [3.0, 4.0, 5.0]  # the second ends at that very instant
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_alerts_do_not_depend_on_the_batches(spark, data_root, scratch_dir, folder):
     quotes = queries.quotes(spark, os.path.join(data_root, folder)).where("landed_at IS NOT NULL").cache()
